@@ -91,13 +91,23 @@ def chi2_survival(stat: float, dof: float) -> float | None:
     return _gamma_q(dof / 2.0, stat / 2.0)
 
 
-@F.pandas_udf("double")
-def chi2_pvalue(stat: pd.Series, dof: pd.Series) -> pd.Series:
-    """Chi-square p-value per row; NULL where the statistic is NULL."""
+def _chi2_batch(stat: pd.Series, dof: pd.Series) -> pd.Series:
     out = [chi2_survival(s, d) if pd.notna(s) and pd.notna(d) else None for s, d in zip(stat, dof)]
     return pd.Series(out, dtype="float64")
 
 
+_CHI2_UDF = None
+
+
+def chi2_pvalue(stat: Column, dof: Column) -> Column:
+    """Chi-square p-value per row (a vectorised pandas UDF); NULL where the
+    statistic is NULL."""
+    global _CHI2_UDF
+    if _CHI2_UDF is None:
+        _CHI2_UDF = F.pandas_udf(_chi2_batch, "double")
+    return _CHI2_UDF(stat, dof)
+
+
 def drift_category(p: Column) -> Column:
     return (
         F.when(p < DRIFT_THRESHOLD, F.lit("DRIFT"))
