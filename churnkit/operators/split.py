@@ -85,13 +85,14 @@ def train_test_split(df: DataFrame, key: str = "CustomerID", test_size: float =
 
 
 def balanced_split(df: DataFrame, key: str = "CustomerID", label: str = "Churn", test_size: float = TEST_SIZE,
-                   seed: int = SEED, strict: bool = False) -> DataFrame:
+                   seed: int = SEED, strict: bool = False, cv: int | None = None) -> DataFrame:
     """Undersampled split with equal class sizes.
 
     With m the smaller class size and k = floor(m * (1 - test_size)), each
     class gives hash-order positions [0, k) to train and [k, m] to test: the
     larger class gives one extra test row, as the original flow does. With
-    ``strict`` the test slice is [k, m).
+    ``strict`` the test slice is [k, m). With ``cv``, training rows also get
+    ``fold`` = class position mod cv.
     """
     labelled = df.where(col(label).isNotNull())
     units, cols = _units(labelled, key, seed)
@@ -100,16 +101,21 @@ def balanced_split(df: DataFrame, key: str = "CustomerID", label: str = "Churn",
     k = balanced_train_count(m, test_size)
     hi = m if strict else m + 1
     ranked = exclusive_offsets(units, "_h", [key], "_n", partition_cols=[label])
-    parts = ranked.select(
-        *[col(c) for c in cols],
-        F.explode(
-            F.array(
-                F.struct(F.lit("train").alias("split"), overlap(F.lit(0), F.lit(k), F.col("start"), F.col("_n")).alias("_m")),
-                F.struct(F.lit("test").alias("split"), overlap(F.lit(k), F.lit(hi), F.col("start"), F.col("_n")).alias("_m")),
-            )
-        ).alias("_p"),
-    ).select(*[col(c) for c in cols], "_p.split", "_p._m").where("_m > 0")
-    return expand_counts(parts, "_m").drop("_m").withColumn("min_subset", F.lit(m).cast("bigint"))
+    keep = [col(c) for c in cols]
+    n_train = overlap(F.lit(0), F.lit(k), F.col("start"), F.col("_n"))
+    n_test = overlap(F.lit(k), F.lit(hi), F.col("start"), F.col("_n"))
+    train = ranked.select(*keep, "start", n_train.alias("_m")).where("_m > 0")
+    if cv:
+        train = expand_counts(train, "_m", "start", "_pos")
+        fold = F.pmod(F.col("_pos"), F.lit(cv)).cast("int")
+    else:
+        train = expand_counts(train, "_m")
+        fold = F.lit(None).cast("int")
+    train = train.select(*keep, F.lit("train").alias("split"), fold.alias("fold"))
+    test = expand_counts(ranked.select(*keep, n_test.alias("_m")).where("_m > 0"), "_m")
+    test = test.select(*keep, F.lit("test").alias("split"), F.lit(None).cast("int").alias("fold"))
+    out = train.unionByName(test).withColumn("min_subset", F.lit(m).cast("bigint"))
+    return out if cv else out.drop("fold")
 
 
 # ---------------------------------------------------------------- jobs
