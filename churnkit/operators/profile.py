@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -146,16 +148,73 @@ def corr_to_target(df: DataFrame, target: str = "Churn", exclude: tuple = ("Cust
     return out if enough else out.limit(0)
 
 
+def _pair_moments(columns: list[str]):
+    """Per-partition pairwise moments: k*k small rows per partition.
+
+    For every ordered pair (a, b), over rows where both are present: count,
+    sums of a, a^2 and a*b, and the min and max of a. Arrays are row-major
+    k x k, vectorised with NumPy inside the task.
+    """
+    import numpy as np
+
+    k = len(columns)
+
+    def run(batches):
+        n = np.zeros((k, k)); sa = np.zeros((k, k)); saa = np.zeros((k, k)); sab = np.zeros((k, k))
+        mn = np.full((k, k), np.inf); mx = np.full((k, k), -np.inf)
+        for pdf in batches:
+            x = pdf[columns].to_numpy(dtype="float64", na_value=np.nan)
+            m = ~np.isnan(x)
+            xz = np.where(m, x, 0.0)
+            mf = m.astype("float64")
+            n += mf.T @ mf
+            sa += xz.T @ mf
+            saa += (xz * xz).T @ mf
+            sab += xz.T @ xz
+            both = m[:, :, None] & m[:, None, :]
+            mn = np.minimum(mn, np.where(both, x[:, :, None], np.inf).min(axis=0, initial=np.inf))
+            mx = np.maximum(mx, np.where(both, x[:, :, None], -np.inf).max(axis=0, initial=-np.inf))
+        yield pd.DataFrame({"pos": np.arange(k * k), "n": n.ravel(), "sa": sa.ravel(), "saa": saa.ravel(), "sab": sab.ravel(),
+                            "mn": mn.ravel(), "mx": mx.ravel()})
+
+    return run
+
+
 def corr_matrix(df: DataFrame, exclude: tuple = ("CustomerID",)) -> DataFrame:
+    """Pearson r for every ordered pair of numeric columns, pairwise complete.
+
+    One scan: each task reduces its rows to k x k moment matrices with NumPy,
+    and a grouped sum over the k*k cells (a few kilobytes per task) combines
+    them. A side that is constant over the complete pairs gives NULL.
+    """
     columns = numeric_columns(df, exclude)
-    structs = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            structs.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), pearson(present(df, a).cast("double"), present(df, b).cast("double")).alias("r")))
-    upper = df.agg(F.array(*structs).alias("x")).select(F.explode("x").alias("s")).select("s.*")
-    diag_fixed = upper.select("a", "b", F.when((F.col("a") == F.col("b")) & F.col("r").isNotNull(), F.lit(1.0)).otherwise(F.col("r")).alias("r"))
-    mirrored = diag_fixed.where("a != b").select(F.col("b").alias("a"), F.col("a").alias("b"), "r")
-    return diag_fixed.unionByName(mirrored)
+    k = len(columns)
+    clean = df.select(*[present(df, c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
+    names = [f"c{i}" for i in range(k)]
+    parts = clean.mapInPandas(_pair_moments(names), "pos long, n double, sa double, saa double, sab double, mn double, mx double")
+    cells = parts.groupBy("pos").agg(
+        F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("saa").alias("saa"), F.sum("sab").alias("sab"),
+        F.min("mn").alias("mn"), F.max("mx").alias("mx"),
+    )
+    # Cell (i, j) holds a = column i over rows where j is present; its mirror
+    # (j, i) holds the other side of the same pairs.
+    mirror = cells.select(
+        ((F.col("pos") % k) * k + F.floor(F.col("pos") / k)).cast("long").alias("pos"),
+        F.col("sa").alias("sb"), F.col("saa").alias("sbb"), F.col("mn").alias("mnb"), F.col("mx").alias("mxb"),
+    )
+    joined = cells.join(mirror, "pos")
+    n = F.col("n")
+    sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
+    syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
+    sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
+    constant = (F.col("mn") == F.col("mx")) | (F.col("mnb") == F.col("mxb"))
+    r = F.when((n >= 2) & ~constant, F.least(F.greatest(sxy / F.sqrt(sxx * syy), F.lit(-1.0)), F.lit(1.0)))
+    names_df = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)], "i long, name string")
+    out = joined.select((F.floor(F.col("pos") / k)).cast("long").alias("i"), (F.col("pos") % k).cast("long").alias("j"),
+                        F.when(F.floor(F.col("pos") / k) == F.col("pos") % k, F.when(r.isNotNull(), F.lit(1.0))).otherwise(r).alias("r"))
+    a = F.broadcast(names_df.select(F.col("i"), F.col("name").alias("a")))
+    b = F.broadcast(names_df.select(F.col("i").alias("j"), F.col("name").alias("b")))
+    return out.join(a, "i").join(b, "j").select("a", "b", "r")
 
 
 def select_correlated(df: DataFrame, target: str = "Churn", threshold: float = 0.05, exclude: tuple = ("CustomerID",)) -> DataFrame:
