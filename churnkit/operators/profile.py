@@ -358,13 +358,23 @@ def describe_by_class(df: DataFrame, label: str = "Churn", threshold: float = 0.
 # ---------------------------------------------------------------- full profiles
 
 
-def _top_values(df: DataFrame, k: int) -> DataFrame:
-    """(column, rank, text, n): the k most frequent present values per column."""
-    vc = long_values(df, df.columns).groupBy("column", "value").agg(F.count("*").alias("n"))
+def _value_counts_all(df: DataFrame) -> DataFrame:
+    """(column, value, n) over every column, values as text."""
+    return long_values(df, df.columns).groupBy("column", "value").agg(F.count("*").alias("n"))
+
+
+def _top_values(vc: DataFrame, k: int) -> DataFrame:
+    """(column, value, n, rank): the k most frequent present values per column."""
     w = Window.partitionBy("column").orderBy(F.desc("n"), "value")
     return vc.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
+def _distinct_counts(vc: DataFrame) -> DataFrame:
+    """(column, n_distinct) from the value counts, without a distinct aggregate
+    per column (text of a value is one-to-one with the value)."""
+    return vc.groupBy("column").agg(F.count("*").alias("n_distinct"))
+
+
 def _column_stats(df: DataFrame) -> DataFrame:
     fields = df.schema.fields
     structs = []
@@ -380,7 +390,7 @@ def _column_stats(df: DataFrame) -> DataFrame:
         structs.append(
             F.struct(
                 F.lit(c).alias("column"), F.lit(simple_type(f.dataType)).alias("spark_type"), F.count("*").alias("n"),
-                F.count_if(is_missing(df, c)).alias("n_null"), F.count_distinct(present(df, c)).alias("n_distinct"), *nums,
+                F.count_if(is_missing(df, c)).alias("n_null"), *nums,
             )
         )
     return df.agg(F.array(*structs).alias("a")).select(F.posexplode("a").alias("position", "s")).select("position", "s.*")
@@ -388,8 +398,9 @@ def _column_stats(df: DataFrame) -> DataFrame:
 
 def profile(df: DataFrame, k: int = 5) -> DataFrame:
     """Exact per-column profile with the k most frequent values as text."""
-    stats = _column_stats(df)
-    tops = _top_values(df, k).groupBy("column").agg(F.sort_array(F.collect_list(F.struct("rank", "value"))).alias("t"))
+    vc = _value_counts_all(df)
+    stats = _column_stats(df).join(_distinct_counts(vc), "column", "left").withColumn("n_distinct", F.coalesce("n_distinct", F.lit(0)))
+    tops = _top_values(vc, k).groupBy("column").agg(F.sort_array(F.collect_list(F.struct("rank", "value"))).alias("t"))
     tops = tops.select("column", F.transform("t", lambda x: x["value"]).alias("frequent"))
     return stats.join(tops, "column", "left").select(
         "column", "n", "n_null", "spark_type", "n_distinct", "mean", "std", "min", "max", "q25", "q50", "q75",
@@ -400,8 +411,9 @@ def profile(df: DataFrame, k: int = 5) -> DataFrame:
 def explore(df: DataFrame, label: str = "Churn") -> DataFrame:
     """One row per column: type, completeness, cardinality, numeric summary,
     top value and correlation with the label."""
-    stats = _column_stats(df)
-    tops = _top_values(df, 1).select("column", F.col("value").alias("top"), F.col("n").alias("top_freq"))
+    vc = _value_counts_all(df)
+    stats = _column_stats(df).join(_distinct_counts(vc), "column", "left").withColumn("n_distinct", F.coalesce("n_distinct", F.lit(0)))
+    tops = _top_values(vc, 1).select("column", F.col("value").alias("top"), F.col("n").alias("top_freq"))
     nums = numeric_columns(df)
     corr = correlations_with(df, label, nums).select("column", F.col("r").alias("corr_churn")) if label in df.columns else None
     out = stats.join(tops, "column", "left")
