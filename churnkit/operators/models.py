@@ -77,6 +77,19 @@ def point_label(point: dict) -> str:
 # ---------------------------------------------------------------- data
 
 
+# Tree fits run many small jobs; partitions this size keep tasks busy at
+# scale without paying per-task overhead on small tables.
+ROWS_PER_PARTITION = 500_000
+
+
+def sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """Merge partitions (no shuffle) so each holds about ``rows_per_partition`` rows."""
+    import math
+
+    target = max(1, math.ceil(df.count() / rows_per_partition))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
+
+
 def reliable(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in the shared checkpoint folder.
 
@@ -98,7 +111,7 @@ def prepared_training_rows(spark: SparkSession, root: str, spec: DatasetSpec = E
         rows = balanced_folds(raw, spec, cv)
     else:
         rows = split_with_folds(raw, key=spec.key, label=spec.label, cv=cv)
-    rows = reliable(rows)
+    rows = sized(reliable(rows))
     median_rows = rows.where("split = 'train'") if fit_on == "train" else raw
     prep = Preparation.for_spec(spec).fit_parts(median_rows, raw)
     data = prep.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
@@ -224,7 +237,7 @@ def grid_search_table(spark: SparkSession, root: str, family: str = "DecisionTre
 def fit_pipeline(spark: SparkSession, root: str, classifier, fit_on: str = "train", train_only: bool = True) -> tuple[PipelineModel, DataFrame]:
     """Preparation plus a classifier as one PipelineModel; returns it and the split rows."""
     raw = read_table(spark, root, ECOM.table)
-    rows = reliable(split_with_folds(raw, cv=None)) if train_only else raw.withColumn("split", F.lit("train"))
+    rows = sized(reliable(split_with_folds(raw, cv=None))) if train_only else raw.withColumn("split", F.lit("train"))
     median_rows = rows.where("split = 'train'") if fit_on == "train" else raw
     prep = Preparation.for_spec(ECOM).fit_parts(median_rows, raw)
     train = prep.transform(rows.where("split = 'train'"))

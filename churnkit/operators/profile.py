@@ -363,10 +363,18 @@ def _value_counts_all(df: DataFrame) -> DataFrame:
     return long_values(df, df.columns).groupBy("column", "value").agg(F.count("*").alias("n"))
 
 
-def _top_values(vc: DataFrame, k: int) -> DataFrame:
-    """(column, value, n, rank): the k most frequent present values per column."""
-    w = Window.partitionBy("column").orderBy(F.desc("n"), "value")
-    return vc.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+def _top_values(vc: DataFrame, k: int, buckets: int = 64) -> DataFrame:
+    """(column, value, n, rank): the k most frequent present values per column.
+
+    Two stages, so no task sorts every distinct value of a column: the top k
+    inside each hash bucket of values, then the top k of those per column
+    (at most buckets * k rows per column).
+    """
+    order = [F.desc("n"), F.col("value")]
+    local = Window.partitionBy("column", "_b").orderBy(*order)
+    firsts = vc.withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(buckets))).withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+    w = Window.partitionBy("column").orderBy(*order)
+    return firsts.drop("_b", "_r").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
 def _distinct_counts(vc: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def labelled(log: DataFrame) -> DataFrame:
 
     Adds ``actual`` (the label) and ``routed`` (2 for at most 13 keys, else 1).
     """
-    first = first_per_request(log)
+    first = first_per_request(log.select("request_id", "ts", "log_id", "prediction", "record"))
     v = R.parse(F.col("record"))
     out = first.select(
         "request_id", "prediction", R.label_from_record(v, "Churn").alias("actual"), R.route_dataset(R.key_count(v)).alias("routed"),
@@ -68,7 +68,7 @@ def labelled(log: DataFrame) -> DataFrame:
 def ecom_sides(log: DataFrame, cutoff: str = DRIFT_CUTOFF) -> DataFrame:
     """E-commerce records (objects of more than 13 keys), first per request,
     with their variant and side: reference before ``cutoff``, target after."""
-    first = first_per_request(log)
+    first = first_per_request(log.select("request_id", "ts", "log_id", "prediction", "record"))
     v = R.parse(F.col("record"))
     out = first.select("request_id", "ts", "prediction", v.alias("v"), R.key_count(v).alias("_k"))
     side = F.when(F.col("ts") < F.lit(cutoff).cast("timestamp"), F.lit("reference")).otherwise(F.lit("target"))
