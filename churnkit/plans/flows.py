@@ -138,7 +138,9 @@ def record_run_job(spark: SparkSession, root: str) -> DataFrame:
     grids = {"DecisionTreeClassifier": models.FAMILIES["DecisionTreeClassifier"][1]}
     runs = run_experiments(spark, root, store, ["DecisionTreeClassifier"], ("accuracy",), (False,), grids)
     ids = [r["run_id"] for r in runs]
-    return store.runs().where(F.col("run_id").isin(ids))
+    return store.runs().where(F.col("run_id").isin(ids)).select(
+        "run_id", "run_name", "status", "lifecycle_stage", "params", "metrics", "start_time", "end_time", "model_uri"
+    )
 
 
 def train_and_promote_job(spark: SparkSession, root: str) -> DataFrame:

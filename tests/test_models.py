@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
@@ -72,3 +74,41 @@ def test_drift_sensitivity_flags_the_perturbed_feature(spark, sf001):
     rows = {r["column"]: r for r in flows.drift_sensitivity_job(spark, sf001).collect()}
     assert rows["Gender"]["test"] == "chi2" and rows["prediction"]["test"] == "ks"
     assert rows["Gender"]["category"] == "DRIFT"
+
+
+def test_balanced_training_sizes(spark, sf001):
+    import math
+
+    raw = read_table(spark, sf001, ECOM.table)
+    m = min(r["count"] for r in raw.groupBy("Churn").count().collect())
+    k = math.floor(m * 4 / 5)
+    data, _ = models.prepared_training_rows(spark, sf001, cv=2, balance=True)
+    n_train, n_test = models.split_sizes(data)
+    assert (n_train, n_test) == (2 * k, 2 * (m - k) + 1)
+    folds = {(r["Churn"], r["fold"]): r["count"] for r in data.where("split = 'train'").groupBy("Churn", "fold").count().collect()}
+    for label in (0, 1):
+        assert abs(folds[(label, 0)] - folds[(label, 1)]) <= 1
+    data.unpersist()
+
+
+def test_train_and_promote_records_three_runs(spark, sf001):
+    out = flows.train_and_promote_job(spark, sf001).collect()
+    assert sorted(r["estimator"] for r in out) == sorted(models.SCORERS)
+    assert len({r["run_id"] for r in out}) == 3 and all(len(r["run_id"]) == 32 for r in out)
+    n = read_table(spark, sf001, ECOM.table).count()
+    assert all(r["n_test"] == math.ceil(n / 5) and r["n_train"] == n - r["n_test"] for r in out)
+    assert all(0.0 <= r["test_accuracy"] <= 1.0 and 0.0 <= r["test_balanced_accuracy"] <= 1.0 for r in out)
+
+
+def test_record_run_appends_a_complete_row(spark, sf001):
+    rows = flows.record_run_job(spark, sf001).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert len(r["run_id"]) == 32 and r["run_id"] == r["run_id"].lower()
+    assert r["run_name"] == "classifier DecisionTreeClassifier, estimator accuracy"
+    assert {"classifier", "estimator", "dataset", "cv", "test_size", "balance", "max_depth", "min_samples_leaf"} <= set(r["params"])
+    assert r["params"]["balance"] == "False" and r["params"]["dataset"] == "1"
+    assert 0 <= r["metrics"]["test_accuracy_score"] <= 1 and r["metrics"]["duration"] > 0
+    assert (r["status"], r["lifecycle_stage"]) == ("FINISHED", "active")
+    past = {x["run_id"] for x in read_table(spark, sf001, "experiment_runs").select("run_id").collect()}
+    assert r["run_id"] not in past
