@@ -471,3 +471,48 @@ SELECT CustomerID,
 FROM ecom_customers
 """
 
+
+
+def _prepared_select_sql(with_key: bool) -> str:
+    """DuckDB select list of the prepared e-commerce table: NaN as null,
+    exact medians for doubles, code-point ordinal codes for text."""
+    doubles = [f.name for f in ECOM.schema.fields if isinstance(f.dataType, T.DoubleType)]
+    strings = [f.name for f in ECOM.schema.fields if isinstance(f.dataType, T.StringType)]
+    ctes = [
+        "t AS (SELECT " + ", ".join(
+            (f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in doubles else c) for c in ECOM.columns
+        ) + " FROM ecom_customers)",
+        "m AS (SELECT " + ", ".join(f"quantile_cont({c}, 0.5) AS {c}" for c in doubles) + " FROM t)",
+    ]
+    ctes += [
+        f"c_{c} AS (SELECT value, (row_number() OVER (ORDER BY value) - 1)::DOUBLE AS code "
+        f"FROM (SELECT DISTINCT {c} AS value FROM t WHERE {c} IS NOT NULL))"
+        for c in strings
+    ]
+    cols = []
+    for c in ECOM.columns:
+        if c == "CustomerID" and not with_key:
+            continue
+        if c in doubles:
+            cols.append(f"coalesce(t.{c}, m.{c}) AS {c}")
+        elif c in strings:
+            cols.append(f"c_{c}.code AS {c}")
+        else:
+            cols.append(f"t.{c}")
+    joins = " ".join(f"JOIN c_{c} ON t.{c} = c_{c}.value" for c in strings)
+    return "WITH " + ",\n".join(ctes) + "\nSELECT " + ", ".join(cols) + f"\nFROM t CROSS JOIN m {joins}"
+
+
+PREPROCESS_SQL = _prepared_select_sql(with_key=False)
+
+ASSEMBLE_FEATURES_SQL = (
+    "WITH p AS (" + _prepared_select_sql(with_key=True) + ")\nSELECT CustomerID, Churn::DOUBLE AS label, ["
+    + ", ".join(f"{c}::DOUBLE" for c in ECOM.feature_columns) + "] AS features FROM p"
+)
+
+SELECT_BY_TYPE_SQL = """
+SELECT column_name AS "column", (ordinal_position - 1)::INTEGER AS position,
+       CASE WHEN data_type IN ('BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT', 'HUGEINT') OR data_type LIKE 'DECIMAL%'
+            THEN 'numeric' ELSE 'categorical' END AS kind
+FROM information_schema.columns WHERE table_name = 'ecom_customers'
+"""

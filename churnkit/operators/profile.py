@@ -662,3 +662,25 @@ SELECT g.y AS Churn, g.point, g.x,
          (SELECT sum(exp(-0.5 * pow((g.x - d.v) / g.h, 2))) FROM d WHERE d.y = g.y) / (g.n * g.h * sqrt(2 * pi())) END AS density
 FROM g
 """
+
+
+def _column_distributions_sql() -> str:
+    strings = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS \"column\", {c} AS item, NULL::DOUBLE AS lo, NULL::DOUBLE AS hi, count(*) AS n FROM ecom_customers "
+        f"WHERE {c} IS NOT NULL AND (SELECT count(DISTINCT {c}) FROM ecom_customers) > 1 "
+        f"AND (SELECT count(DISTINCT {c}) FROM ecom_customers) < 1000 GROUP BY {c}"
+        for c in _ECOM_STRINGS
+    )
+    nums = []
+    for c in _ECOM_NUMERIC:
+        v = f"{_present_sql(c)}::DOUBLE"
+        nums.append(
+            f"SELECT '{c}' AS \"column\", b::VARCHAR AS item, lo + b * ((hi - lo) / 10.0) AS lo, lo + (b + 1) * ((hi - lo) / 10.0) AS hi, "
+            f"(SELECT count(*) FROM ecom_customers WHERE {v} IS NOT NULL AND least(floor(({v} - r.lo) / ((r.hi - r.lo) / 10.0)), 9) = b) AS n "
+            f"FROM (SELECT min({v}) AS lo, max({v}) AS hi, count(DISTINCT {v}) AS d FROM ecom_customers) r, range(0, 10) g(b) "
+            f"WHERE r.d > 1 AND r.d < 1000"
+        )
+    return strings + "\nUNION ALL\n" + "\nUNION ALL\n".join(nums)
+
+
+COLUMN_DISTRIBUTIONS_SQL = _column_distributions_sql()

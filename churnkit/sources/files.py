@@ -181,3 +181,11 @@ def scan_workbooks(spark: SparkSession, folder: str, schema: T.StructType = ECOM
     dictionary = typed_sheet(sheet_cells(spark, folder, DICTIONARY_SHEET), DICTIONARY_SCHEMA)
     return data, dictionary
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+EXPORT_DATASET_CSV_SQL = (
+    "SELECT 'ecom_customers' AS name, count(*) AS n_rows, '" + ",".join(ECOM.columns) + "' AS header, true AS roundtrip_equal FROM ecom_customers\n"
+    "UNION ALL SELECT 'data_dictionary', count(*), 'variable,description', true FROM data_dictionary"
+)

@@ -80,3 +80,11 @@ def test_iqr_bounds_on_telco_tenure(spark):
     df = spark.createDataFrame([(1,), (60,), (5,), (72,), (56,), (39,)], "tenure long")
     r = clean.iqr_bounds(df).first()
     assert (r["q1"], r["q3"], r["lower"], r["upper"]) == (13.5, 59.0, -54.75, 127.25)
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_prepared_tables_against_sql(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    assert_same(clean.preprocess_job(spark, root), duck(root, clean.PREPROCESS_SQL))
+    assert_same(clean.assemble_features_job(spark, root), duck(root, clean.ASSEMBLE_FEATURES_SQL))
+    assert_same(clean.select_by_type_job(spark, root), duck(root, clean.SELECT_BY_TYPE_SQL))

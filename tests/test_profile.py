@@ -80,3 +80,15 @@ def test_profile_and_explore_shapes(spark, sf01):
     assert ex["Churn"]["corr_churn"] == 1.0
     assert ex["Tenure"]["n_non_null"] < ex["Tenure"]["n_rows"]
     assert ex["CityTier"]["top"] in {"1", "2", "3"}
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_column_distributions_against_sql(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    assert_same(profile.column_distributions_job(spark, root), duck(root, profile.COLUMN_DISTRIBUTIONS_SQL))
+
+
+def test_export_against_sql(spark, sf01):
+    from churnkit.sources import files
+
+    assert_same(files.export_dataset_csv_job(spark, sf01), duck(sf01, files.EXPORT_DATASET_CSV_SQL))
