@@ -114,7 +114,12 @@ def append_batch(table_dir: str, batch: DataFrame, batch_id: int) -> None:
     rows = with_dataset(first_per_request(batch))
     earlier = _existing(spark, table_dir, before=batch_id)
     if earlier is not None:
-        rows = rows.join(earlier.select("request_id").distinct(), "request_id", "left_anti")
+        # Only ids inside this batch's range can match: the range filter is
+        # pushed to the Parquet scan and skips row groups of older batches.
+        lo, hi = rows.agg(F.min("request_id"), F.max("request_id")).first()
+        if lo is not None:
+            seen = earlier.where(F.col("request_id").between(lo, hi)).select("request_id").distinct()
+            rows = rows.join(seen, "request_id", "left_anti")
     (
         rows.select("request_id", "ts", "log_id", "dataset", "model_version", "fallback", "prediction", "record")
         .write.mode("overwrite")
