@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnkit.functions.columns import col, is_floating, is_missing, is_numeric, numeric_columns, present, seeded_hash, string_columns
+from churnkit.functions.columns import col, is_missing, is_numeric, numeric_columns, present, seeded_hash, string_columns
 from churnkit.spec import ECOM, ID_COLUMNS, TELCO, read_table
 
 # Codes tables up to this many (column, value) pairs are inlined as map

@@ -9,14 +9,12 @@ predictions, so tuning for three scorers costs one set of fits.
 from __future__ import annotations
 
 import itertools
-import time
 from multiprocessing.pool import ThreadPool
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -324,13 +322,3 @@ def persist_model_job(spark: SparkSession, root: str) -> DataFrame:
     return both.select("CustomerID", "prediction_saved", F.col("prediction").alias("prediction_loaded")).withColumn(
         "same", F.col("prediction_saved") == F.col("prediction_loaded")
     )
-
-
-def timed(fn, *args, **kwargs):
-    start = time.time()
-    out = fn(*args, **kwargs)
-    return out, time.time() - start
-
-
-def probability_of_churn(scored: DataFrame) -> DataFrame:
-    return scored.withColumn("p_churn", vector_to_array("probability")[1])

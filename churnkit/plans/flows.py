@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from churnkit.functions import records as R
 from churnkit.operators import drift, models
-from churnkit.operators.runs import MODEL_NAME, ModelStore, best_runs
+from churnkit.operators.runs import ModelStore, best_runs
 from churnkit.operators.split import head
 from churnkit.operators.stages import Preparation
 from churnkit.session import new_work_dir
@@ -244,8 +244,3 @@ def check_log_drift_job(spark: SparkSession, root: str, n: int = 300) -> DataFra
     out.write.mode("overwrite").parquet(f"{folder}/report")
     return spark.read.parquet(f"{folder}/report")
 
-
-__all__ = [
-    "record_run_job", "train_and_promote_job", "experiment_sweep_job", "evaluate_promoted_model_job", "reference_sample_job",
-    "drift_sensitivity_job", "check_log_drift_job", "MODEL_NAME",
-]

@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 
 from churnkit.functions import records as R
 from churnkit.operators.requests import REQUESTS_SCHEMA, categories_for, field_problems, target_dataset
-from churnkit.operators.runs import VERSIONS_SCHEMA
 from churnkit.operators.stages import Preparation
 from churnkit.session import new_work_dir
 from churnkit.sources.prediction_log import LOG_SCHEMA
@@ -238,8 +237,6 @@ def log_status_stream_job(spark: SparkSession, root: str) -> DataFrame:
     return log_status_stream(spark, root, new_work_dir(spark, "log-status"))
 
 
-__all__ = ["VERSIONS_SCHEMA"]
-
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 

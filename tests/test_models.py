@@ -1,6 +1,5 @@
 import math
 
-import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
