@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.functions.columns import col, is_missing, is_numeric, numeric_columns, present, seeded_hash, string_columns
+from churnkit.plans.quantiles import quantiles_dict
 from churnkit.spec import ECOM, ID_COLUMNS, TELCO, read_table
 
 # Codes tables up to this many (column, value) pairs are inlined as map
@@ -54,17 +55,26 @@ def encode_label(df: DataFrame, label: str = "Churn") -> DataFrame:
     return df.withColumn(label, coded)
 
 
+def present_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column, value) for every non-missing numeric cell, as doubles."""
+    cells = [F.struct(F.lit(c).alias("column"), present(df, c).cast("double").alias("value")) for c in columns]
+    return df.select(F.explode(F.array(*cells)).alias("s")).select("s.column", "s.value").where(F.col("value").isNotNull())
+
+
 def median_fill_values(df: DataFrame, columns: list[str]) -> dict[str, dict]:
-    """Per column: missing count, present count and exact median (one job)."""
+    """Per column: missing count, present count and exact median.
+
+    The medians come from the distributed exact quantile plan, so no task
+    holds every distinct value of a column.
+    """
+    if not columns:
+        return {}
     aggs = []
     for c in columns:
-        aggs += [
-            F.count_if(is_missing(df, c)).alias(f"m_{c}"),
-            F.count(present(df, c)).alias(f"n_{c}"),
-            F.median(present(df, c).cast("double")).alias(f"q_{c}"),
-        ]
+        aggs += [F.count_if(is_missing(df, c)).alias(f"m_{c}"), F.count(present(df, c)).alias(f"n_{c}")]
     row = df.agg(*aggs).first()
-    return {c: {"n_missing": row[f"m_{c}"], "n_present": row[f"n_{c}"], "median": row[f"q_{c}"]} for c in columns}
+    medians = quantiles_dict(present_values(df, columns), columns, [0.5])
+    return {c: {"n_missing": row[f"m_{c}"], "n_present": row[f"n_{c}"], "median": medians[c][0]} for c in columns}
 
 
 def impute_median(df: DataFrame, columns: list[str] | None = None, fills: dict | None = None) -> DataFrame:
@@ -89,11 +99,8 @@ def impute_median(df: DataFrame, columns: list[str] | None = None, fills: dict |
 
 def quantile_bounds(df: DataFrame, columns: list[str], lo_p: float, hi_p: float, whisker: float = 1.5) -> DataFrame:
     """(column, q_lo, q_hi, lower, upper) with interpolated exact quantiles."""
-    aggs = [F.percentile(present(df, c).cast("double"), F.array(F.lit(lo_p), F.lit(hi_p))).alias(c) for c in columns]
-    wide = df.agg(*aggs)
-    stacked = wide.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), col(c).alias("q")) for c in columns])).alias("s")
-    ).select("s.column", F.col("s.q")[0].alias("q1"), F.col("s.q")[1].alias("q3"))
+    q = quantiles_dict(present_values(df, columns), columns, [lo_p, hi_p])
+    stacked = df.sparkSession.createDataFrame([(c, q[c][0], q[c][1]) for c in columns], "column string, q1 double, q3 double")
     iqr = F.col("q3") - F.col("q1")
     return stacked.select(
         "column", "q1", "q3", (F.col("q1") - whisker * iqr).alias("lower"), (F.col("q3") + whisker * iqr).alias("upper")
@@ -124,8 +131,9 @@ def outlier_bounds(df: DataFrame, column: str = "Tenure", lo_p: float = 0.05, hi
     """Median fill value, then the whisker bounds of the filled column."""
     median = median_fill_values(df, [column])[column]["median"]
     filled = F.coalesce(present(df, column).cast("double"), F.lit(median).cast("double"))
-    q = df.agg(F.percentile(filled, F.array(F.lit(lo_p), F.lit(hi_p))).alias("q")).first()["q"]
-    if q is None or q[0] is None:
+    long = df.select(F.lit(column).alias("column"), filled.alias("value")).where(F.col("value").isNotNull())
+    q = quantiles_dict(long, [column], [lo_p, hi_p])[column]
+    if q[0] is None:
         return median, None, None
     spread = q[1] - q[0]
     return median, q[0] - 1.5 * spread, q[1] + 1.5 * spread
