@@ -44,20 +44,34 @@ def long_text(df: DataFrame, fields: list[str]) -> DataFrame:
     return df.select("side", F.explode(F.array(*cells)).alias("s")).select("s.field", "side", "s.value").where(F.col("value").isNotNull())
 
 
-def ks_test(long: DataFrame, fields: list[str] | None = None) -> DataFrame:
+def ks_test(long: DataFrame, fields: list[str] | None = None, buckets: int = 256, accuracy: int = 10000) -> DataFrame:
     """(field, n_reference, n_target, statistic, p_value), exact.
 
-    Counts per (field, value) are accumulated in value order inside each
-    field; D is the largest gap between the two empirical distributions.
+    Counts per (field, value) and side are accumulated in value order. So
+    that no task holds every distinct value of a field, values are split into
+    ordered buckets by sketch cut points; bucket totals give running offsets
+    (at most fields x buckets rows, broadcast), and each bucket accumulates
+    its own rows in parallel. D is the largest gap between the two empirical
+    distribution functions over all distinct values.
     """
     counts = long.groupBy("field", "value").agg(
         F.count_if(F.col("side") == REFERENCE).alias("r"), F.count_if(F.col("side") == TARGET).alias("t")
     )
-    upto = Window.partitionBy("field").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("field")
-    cum = counts.select(
-        "field", F.sum("r").over(upto).alias("cr"), F.sum("t").over(upto).alias("ct"),
-        F.sum("r").over(whole).alias("nr"), F.sum("t").over(whole).alias("nt"),
+    cut_probs = [i / buckets for i in range(1, buckets)]
+    stats = counts.groupBy("field").agg(
+        F.sum("r").alias("nr"), F.sum("t").alias("nt"),
+        F.array_sort(F.array_distinct(F.percentile_approx("value", cut_probs, accuracy))).alias("cuts"),
+    )
+    # One row per field: a schema-bounded broadcast.
+    bucketed = counts.join(F.broadcast(stats), "field").withColumn("b", F.size(F.filter("cuts", lambda x: x < F.col("value")))).drop("cuts")
+    totals = bucketed.groupBy("field", "b").agg(F.sum("r").alias("br"), F.sum("t").alias("bt"))
+    before = Window.partitionBy("field").orderBy("b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "field", "b", F.coalesce(F.sum("br").over(before), F.lit(0)).alias("or"), F.coalesce(F.sum("bt").over(before), F.lit(0)).alias("ot")
+    )
+    upto = Window.partitionBy("field", "b").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    cum = bucketed.join(F.broadcast(offsets), ["field", "b"]).select(
+        "field", "nr", "nt", (F.col("or") + F.sum("r").over(upto)).alias("cr"), (F.col("ot") + F.sum("t").over(upto)).alias("ct")
     )
     gap = F.abs(F.try_divide(F.col("ct").cast("double"), F.col("nt")) - F.try_divide(F.col("cr").cast("double"), F.col("nr")))
     per_field = cum.groupBy("field").agg(F.first("nr").alias("n_reference"), F.first("nt").alias("n_target"), F.max(gap).alias("d"))
