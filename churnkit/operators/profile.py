@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.functions.columns import col, is_missing, is_numeric, numeric_columns, pearson, present, simple_type, string_columns
+from churnkit.plans.quantiles import exact_quantiles
 from churnkit.spec import ECOM, TELCO, read_table
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -101,20 +102,39 @@ def null_patterns(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- summaries
 
 
-def _numeric_summary(df: DataFrame, c: str, group_safe: bool = True) -> list[Column]:
+_KEY_SEP = "\u001f"
+
+
+def quartiles(df: DataFrame, columns: list[str], group: str | None = None) -> DataFrame:
+    """(column[, group], q25, q50, q75): exact interpolated quartiles of the
+    present values, from the distributed quantile plan (no single buffer)."""
+    key = (lambda c: F.concat(col(group).cast("string"), F.lit(_KEY_SEP), F.lit(c))) if group else (lambda c: F.lit(c))
+    source = df.where(col(group).isNotNull()) if group else df
+    cells = [F.struct(key(c).alias("column"), present(df, c).cast("double").alias("value")) for c in columns]
+    long = source.select(F.explode(F.array(*cells)).alias("s")).select("s.column", "s.value").where(F.col("value").isNotNull())
+    q = exact_quantiles(long, list(QUARTILES))
+    wide = q.groupBy("column").agg(*[F.max(F.when(F.col("p") == p, F.col("q"))).alias(n) for p, n in zip(QUARTILES, ("q25", "q50", "q75"))])
+    if not group:
+        return wide
+    parts = F.split(F.col("column"), _KEY_SEP, 2)
+    gtype = df.schema[group].dataType.simpleString()
+    return wide.select(parts[1].alias("column"), parts[0].cast(gtype).alias(group), "q25", "q50", "q75")
+
+
+def _numeric_summary(df: DataFrame, c: str) -> list[Column]:
     v = present(df, c).cast("double")
-    q = F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
-    return [
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"),
-        q[0].alias("q25"), q[1].alias("q50"), q[2].alias("q75"), F.max(v).alias("max"),
-    ]
+    return [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")]
+
+
+_SUMMARY = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 
 def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     if columns is None:
         columns = numeric_columns(df)
     structs = [F.struct(F.lit(c).alias("column"), *_numeric_summary(df, c)) for c in columns]
-    return df.agg(F.array(*structs).alias("a")).select(F.explode("a").alias("s")).select("s.*")
+    base = df.agg(F.array(*structs).alias("a")).select(F.explode("a").alias("s")).select("s.*")
+    return base.join(quartiles(df, columns), "column", "left").select("column", *_SUMMARY)
 
 
 def describe_categorical(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -352,7 +372,8 @@ def describe_by_class(df: DataFrame, label: str = "Churn", threshold: float = 0.
     chosen = [c for c in numeric_columns(df, exclude) if c in chosen]
     structs = [F.struct(F.lit(c).alias("column"), *_numeric_summary(df, c)) for c in chosen]
     grouped = df.where(col(label).isNotNull()).groupBy(col(label)).agg(F.array(*structs).alias("a"))
-    return grouped.select(col(label), F.explode("a").alias("s")).select(col(label), "s.*")
+    base = grouped.select(col(label), F.explode("a").alias("s")).select(col(label), "s.*")
+    return base.join(quartiles(df, chosen, label), ["column", label], "left").select(col(label), "column", *_SUMMARY)
 
 
 # ---------------------------------------------------------------- full profiles
@@ -390,18 +411,17 @@ def _column_stats(df: DataFrame) -> DataFrame:
         c = f.name
         if is_numeric(f.dataType):
             v = present(df, c).cast("double")
-            q = F.percentile(v, F.array(*[F.lit(p) for p in QUARTILES]))
-            nums = [F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max"),
-                    q[0].alias("q25"), q[1].alias("q50"), q[2].alias("q75")]
+            nums = [F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"), F.min(v).alias("min"), F.max(v).alias("max")]
         else:
-            nums = [F.lit(None).cast("double").alias(x) for x in ("mean", "std", "min", "max", "q25", "q50", "q75")]
+            nums = [F.lit(None).cast("double").alias(x) for x in ("mean", "std", "min", "max")]
         structs.append(
             F.struct(
                 F.lit(c).alias("column"), F.lit(simple_type(f.dataType)).alias("spark_type"), F.count("*").alias("n"),
                 F.count_if(is_missing(df, c)).alias("n_null"), *nums,
             )
         )
-    return df.agg(F.array(*structs).alias("a")).select(F.posexplode("a").alias("position", "s")).select("position", "s.*")
+    stats = df.agg(F.array(*structs).alias("a")).select(F.posexplode("a").alias("position", "s")).select("position", "s.*")
+    return stats.join(quartiles(df, numeric_columns(df)), "column", "left")
 
 
 def profile(df: DataFrame, k: int = 5) -> DataFrame:

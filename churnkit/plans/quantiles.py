@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantiles(long: DataFrame, probs: list[float], buckets: int = 256, accuracy: int = 10000) -> DataFrame:
+def exact_quantiles(long: DataFrame, probs: list[float], buckets: int = 128, accuracy: int = 1000) -> DataFrame:
     """(column, p, n, q) for non-null (column, value) rows; columns without
     values give no rows."""
     vc = long.groupBy("column", "value").agg(F.count("*").alias("c"))
