@@ -44,7 +44,39 @@ def long_text(df: DataFrame, fields: list[str]) -> DataFrame:
     return df.select("side", F.explode(F.array(*cells)).alias("s")).select("s.field", "side", "s.value").where(F.col("value").isNotNull())
 
 
-def ks_test(long: DataFrame, fields: list[str] | None = None, buckets: int = 256, accuracy: int = 10000) -> DataFrame:
+# Fields with at most this many distinct values accumulate in one window task
+# each; wider fields take the bucketed plan.
+SMALL_DISTINCT = 1_000_000
+
+
+def _ks_finish(per_field: DataFrame, fields: list[str] | None, spark: SparkSession) -> DataFrame:
+    out = per_field.select(
+        "field", F.col("n_reference").cast("bigint"), F.col("n_target").cast("bigint"),
+        F.when((F.col("n_reference") > 0) & (F.col("n_target") > 0), F.col("d")).alias("statistic"),
+    )
+    out = out.withColumn("p_value", ks_pvalue(F.col("statistic"), F.col("n_reference"), F.col("n_target")))
+    if fields:
+        out = _all_fields(spark, fields).join(out, "field", "left").select(
+            "field", F.coalesce("n_reference", F.lit(0)).cast("bigint").alias("n_reference"),
+            F.coalesce("n_target", F.lit(0)).cast("bigint").alias("n_target"), "statistic", "p_value",
+        )
+    return out
+
+
+def _ks_from_window(counts: DataFrame, fields: list[str] | None, spark: SparkSession) -> DataFrame:
+    upto = Window.partitionBy("field").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("field")
+    cum = counts.select(
+        "field", F.sum("r").over(upto).alias("cr"), F.sum("t").over(upto).alias("ct"),
+        F.sum("r").over(whole).alias("nr"), F.sum("t").over(whole).alias("nt"),
+    )
+    gap = F.abs(F.try_divide(F.col("ct").cast("double"), F.col("nt")) - F.try_divide(F.col("cr").cast("double"), F.col("nr")))
+    per_field = cum.groupBy("field").agg(F.first("nr").alias("n_reference"), F.first("nt").alias("n_target"), F.max(gap).alias("d"))
+    return _ks_finish(per_field, fields, spark)
+
+
+def ks_test(long: DataFrame, fields: list[str] | None = None, buckets: int = 128, accuracy: int = 1000,
+            small_distinct: int = SMALL_DISTINCT) -> DataFrame:
     """(field, n_reference, n_target, statistic, p_value), exact.
 
     Counts per (field, value) and side are accumulated in value order. So
@@ -57,6 +89,9 @@ def ks_test(long: DataFrame, fields: list[str] | None = None, buckets: int = 256
     counts = long.groupBy("field", "value").agg(
         F.count_if(F.col("side") == REFERENCE).alias("r"), F.count_if(F.col("side") == TARGET).alias("t")
     )
+    widest = counts.groupBy("field").count().agg(F.max("count")).first()[0] or 0
+    if widest <= small_distinct:
+        return _ks_from_window(counts, fields, long.sparkSession)
     cut_probs = [i / buckets for i in range(1, buckets)]
     stats = counts.groupBy("field").agg(
         F.sum("r").alias("nr"), F.sum("t").alias("nt"),
@@ -75,17 +110,7 @@ def ks_test(long: DataFrame, fields: list[str] | None = None, buckets: int = 256
     )
     gap = F.abs(F.try_divide(F.col("ct").cast("double"), F.col("nt")) - F.try_divide(F.col("cr").cast("double"), F.col("nr")))
     per_field = cum.groupBy("field").agg(F.first("nr").alias("n_reference"), F.first("nt").alias("n_target"), F.max(gap).alias("d"))
-    out = per_field.select(
-        "field", F.col("n_reference").cast("bigint"), F.col("n_target").cast("bigint"),
-        F.when((F.col("n_reference") > 0) & (F.col("n_target") > 0), F.col("d")).alias("statistic"),
-    )
-    out = out.withColumn("p_value", ks_pvalue(F.col("statistic"), F.col("n_reference"), F.col("n_target")))
-    if fields:
-        out = _all_fields(long.sparkSession, fields).join(out, "field", "left").select(
-            "field", F.coalesce("n_reference", F.lit(0)).cast("bigint").alias("n_reference"),
-            F.coalesce("n_target", F.lit(0)).cast("bigint").alias("n_target"), "statistic", "p_value",
-        )
-    return out
+    return _ks_finish(per_field, fields, long.sparkSession)
 
 
 def ks_sketch(long: DataFrame, points: int = 1000, accuracy: int = 10000) -> DataFrame:

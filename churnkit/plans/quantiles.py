@@ -20,9 +20,31 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def exact_quantiles(long: DataFrame, probs: list[float], buckets: int = 128, accuracy: int = 1000) -> DataFrame:
+# Columns with at most this many distinct values are summarised by one grouped
+# ``percentile`` aggregate (each task holds one column's distinct values);
+# larger ones take the bucketed plan.
+SMALL_DISTINCT = 1_000_000
+
+
+def exact_quantiles(long: DataFrame, probs: list[float], buckets: int = 128, accuracy: int = 1000,
+                    small_distinct: int = SMALL_DISTINCT) -> DataFrame:
     """(column, p, n, q) for non-null (column, value) rows; columns without
-    values give no rows."""
+    values give no rows. The plan per column is chosen by its checked
+    (approximate) number of distinct values."""
+    sizes = long.groupBy("column").agg(F.approx_count_distinct("value", 0.05).alias("d")).collect()
+    big = [r["column"] for r in sizes if r["d"] > small_distinct]
+    small = long.where(~F.col("column").isin(big)) if big else long
+    grouped = small.groupBy("column").agg(F.count("*").alias("n"), F.percentile("value", [float(p) for p in probs]).alias("qs"))
+    few = grouped.select("column", F.posexplode("qs").alias("i", "q"), "n").select(
+        "column", F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("i") + 1).alias("p"), "n", "q"
+    )
+    if not big:
+        return few
+    return few.unionByName(bucketed_quantiles(long.where(F.col("column").isin(big)), probs, buckets, accuracy))
+
+
+def bucketed_quantiles(long: DataFrame, probs: list[float], buckets: int = 128, accuracy: int = 1000) -> DataFrame:
+    """The bucketed exact plan for columns with very many distinct values."""
     vc = long.groupBy("column", "value").agg(F.count("*").alias("c"))
     cut_probs = [i / buckets for i in range(1, buckets)]
     stats = vc.groupBy("column").agg(
