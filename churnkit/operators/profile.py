@@ -704,3 +704,19 @@ def _column_distributions_sql() -> str:
 
 
 COLUMN_DISTRIBUTIONS_SQL = _column_distributions_sql()
+
+
+def _describe_by_class_sql() -> str:
+    parts = []
+    for c in [x for x in _ECOM_NUMERIC if x != "CustomerID"]:
+        v = f"{_present_sql(c)}::DOUBLE"
+        chosen = "true" if c == "Churn" else f"(SELECT abs(corr({_present_sql(c)}, Churn)) FROM ecom_customers) > 0.05"
+        parts.append(
+            f"SELECT Churn, '{c}' AS \"column\", count({v}) AS count, avg({v}) AS mean, stddev_samp({v}) AS std, min({v}) AS min, "
+            f"quantile_cont({v}, 0.25) AS q25, quantile_cont({v}, 0.5) AS q50, quantile_cont({v}, 0.75) AS q75, max({v}) AS max "
+            f"FROM ecom_customers WHERE Churn IS NOT NULL AND {chosen} GROUP BY Churn"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+DESCRIBE_BY_CLASS_SQL = _describe_by_class_sql()

@@ -92,3 +92,9 @@ def test_export_against_sql(spark, sf01):
     from churnkit.sources import files
 
     assert_same(files.export_dataset_csv_job(spark, sf01), duck(sf01, files.EXPORT_DATASET_CSV_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_describe_by_class_against_sql(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    assert_same(profile.describe_by_class_job(spark, root), duck(root, profile.DESCRIBE_BY_CLASS_SQL))
