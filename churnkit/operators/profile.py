@@ -720,3 +720,43 @@ def _describe_by_class_sql() -> str:
 
 
 DESCRIBE_BY_CLASS_SQL = _describe_by_class_sql()
+
+
+def _full_profile_parts() -> list[str]:
+    """Per column: stats, distinct count and value-count list as DuckDB SQL."""
+    parts = []
+    for c in _ECOM_COLUMNS:
+        typ = "string" if c in _ECOM_STRINGS else ("double" if c in _ECOM_DOUBLES else "bigint")
+        v = _present_sql(c)
+        if c in _ECOM_STRINGS:
+            nums = "NULL::DOUBLE AS mean, NULL::DOUBLE AS std, NULL::DOUBLE AS min, NULL::DOUBLE AS max, NULL::DOUBLE AS q25, NULL::DOUBLE AS q50, NULL::DOUBLE AS q75, NULL::DOUBLE AS corr_churn"
+        else:
+            d = f"{v}::DOUBLE"
+            nums = (
+                f"avg({d}) AS mean, stddev_samp({d}) AS std, min({d}) AS min, max({d}) AS max, quantile_cont({d}, 0.25) AS q25, "
+                f"quantile_cont({d}, 0.5) AS q50, quantile_cont({d}, 0.75) AS q75, "
+                f"CASE WHEN min(CASE WHEN Churn IS NOT NULL THEN {d} END) = max(CASE WHEN Churn IS NOT NULL THEN {d} END) "
+                f"OR min(CASE WHEN {d} IS NOT NULL THEN Churn END) = max(CASE WHEN {d} IS NOT NULL THEN Churn END) THEN NULL "
+                f"ELSE greatest(least(corr({d}, Churn), 1.0), -1.0) END AS corr_churn"
+            )
+        parts.append(
+            f"SELECT '{c}' AS \"column\", {_ECOM_COLUMNS.index(c)} AS position, '{typ}' AS spark_type, count(*) AS n, "
+            f"count(*) FILTER (WHERE {_missing_sql(c)}) AS n_null, count(DISTINCT {v}) AS n_distinct, {nums}, "
+            f"(SELECT list({{'txt': txt, 'k': k}} ORDER BY k DESC, txt) FROM (SELECT {v}::VARCHAR AS txt, count(*) AS k FROM ecom_customers "
+            f"WHERE {v} IS NOT NULL GROUP BY 1)) AS freq FROM ecom_customers"
+        )
+    return parts
+
+
+_FULL_PROFILE_SQL = "WITH s AS (" + "\nUNION ALL\n".join(_full_profile_parts()) + ")\n"
+
+PROFILE_SQL = _FULL_PROFILE_SQL + """
+SELECT "column", n, n_null, spark_type, n_distinct, mean, std, min, max, q25, q50, q75,
+       coalesce(list_transform(freq[1:5], lambda x: x.txt), []) AS frequent FROM s
+"""
+
+EXPLORE_CUSTOMERS_SQL = _FULL_PROFILE_SQL + """
+SELECT "column", spark_type, n AS n_rows, n - n_null AS n_non_null, round_even(100.0 * n_null / n, 2) AS missing_pct, n_distinct,
+       mean, std, min, q25, q50, q75, max, freq[1].txt AS top, freq[1].k AS top_freq, corr_churn
+FROM s
+"""

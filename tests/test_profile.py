@@ -98,3 +98,10 @@ def test_export_against_sql(spark, sf01):
 def test_describe_by_class_against_sql(spark, folder, request):
     root = request.getfixturevalue(folder)
     assert_same(profile.describe_by_class_job(spark, root), duck(root, profile.DESCRIBE_BY_CLASS_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_full_profiles_against_sql(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    assert_same(profile.profile_job(spark, root), duck(root, profile.PROFILE_SQL))
+    assert_same(profile.explore_customers_job(spark, root), duck(root, profile.EXPLORE_CUSTOMERS_SQL))
