@@ -333,3 +333,16 @@ SELECT value, n_reference, n_target, n_reference - n_target AS difference,
        (row_number() OVER (ORDER BY n_reference DESC, value))::INTEGER AS rank
 FROM c WHERE n_reference > 0 AND n_target > 0 ORDER BY n_reference DESC, value LIMIT 20
 """
+
+# The asymptotic p-value in the same two-branch form as ``ks_pvalue``: the
+# alternating series for lambda >= 1, the theta-function form below it.
+DRIFT_NUMERIC_SQL = DRIFT_NUMERIC_STAT_SQL.replace("SELECT field, max(nr)::BIGINT AS n_reference", "SELECT * FROM (SELECT field, max(nr)::BIGINT AS n_reference", 1).rstrip() + """
+) s0, LATERAL (
+  SELECT CASE WHEN statistic IS NULL THEN NULL WHEN statistic = 0 THEN 1.0 ELSE greatest(least(
+    CASE WHEN sqrt(n_reference * n_target / (n_reference + n_target)) * statistic < 1 THEN
+      1 - sqrt(2 * pi()) / (sqrt(n_reference * n_target / (n_reference + n_target)) * statistic)
+        * (SELECT sum(exp(-pow(2 * j - 1, 2) * pow(pi(), 2) / (8 * (n_reference * n_target / (n_reference + n_target)) * statistic * statistic))) FROM range(1, 101) r(j))
+    ELSE 2 * (SELECT sum(CASE WHEN j % 2 = 1 THEN 1 ELSE -1 END * exp(-2 * j * j * (n_reference * n_target / (n_reference + n_target)) * statistic * statistic)) FROM range(1, 101) r(j))
+    END, 1.0), 0.0) END AS p_value
+) p
+"""

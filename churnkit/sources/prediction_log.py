@@ -209,3 +209,18 @@ SELECT request_id, ts,
        model_version, fallback, prediction, record
 FROM first_log
 """
+
+SCAN_PREDICTION_LOG_SQL = """
+WITH o AS (
+  SELECT *, json_valid(record) AND json_type(record) = 'OBJECT' AS is_obj FROM prediction_log
+), m AS (
+  SELECT *, CASE WHEN is_obj THEN map_from_entries(
+           list_transform(json_keys(record), lambda k: {'key': k, 'value':
+             CASE WHEN json_type(record, '$."' || k || '"') = 'NULL' THEN NULL
+                  ELSE json_extract_string(record, '$."' || k || '"') END})) END AS fields
+  FROM o
+)
+SELECT request_id, ts, dataset, model_version, fallback, prediction,
+       CASE WHEN is_obj THEN cardinality(fields)::INTEGER END AS n_fields, fields
+FROM m
+"""

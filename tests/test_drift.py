@@ -67,3 +67,9 @@ def test_no_self_drift(spark, sf01):
     both = s.unionByName(s.withColumn("side", F.lit("target")))
     ks = drift.ks_test(drift.long_numeric(both, ["Tenure", "CashbackAmount"]))
     assert all(r["statistic"] == 0.0 and r["p_value"] == 1.0 for r in ks.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_ks_with_pvalues_against_sql(spark, folder, request):
+    root = request.getfixturevalue(folder)
+    assert_same(drift.drift_numeric_job(spark, root), duck(root, drift.DRIFT_NUMERIC_SQL))

@@ -18,6 +18,7 @@ CASES = [
     (runs.promote_model_job, runs.PROMOTE_MODEL_SQL),
     (runs.service_status_job, runs.SERVICE_STATUS_SQL),
     (plog.log_status_job, plog.LOG_STATUS_SQL),
+    (plog.scan_prediction_log_job, plog.SCAN_PREDICTION_LOG_SQL),
     (plog.append_prediction_log_job, plog.APPEND_PREDICTION_LOG_SQL),
     (requests.route_by_shape_job, requests.ROUTE_BY_SHAPE_SQL),
     (requests.parse_records_job, requests.PARSE_RECORDS_SQL),
