@@ -262,10 +262,12 @@ def drop_columns_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_by_type_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each column of the e-commerce table with its position and kind (numeric or categorical)."""
     return select_by_type(read_table(spark, root, ECOM.table))
 
 
 def encode_label_job(spark: SparkSession, root: str) -> DataFrame:
+    """Telco label as 0/1 ('No'/'Yes'), with the customer id and snapshot month."""
     df = read_table(spark, root, TELCO.table, ["customerID", "UpdatedAt", "Churn"])
     return encode_label(df).select("customerID", "UpdatedAt", F.col("Churn").cast("int").alias("Churn"))
 
@@ -302,40 +304,49 @@ def impute_median_approx(df: DataFrame, columns: list[str] | None = None, rank_e
 
 
 def impute_median_approx_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch median fill values for the numeric e-commerce columns that have gaps."""
     return impute_median_approx(read_table(spark, root, ECOM.table))
 
 
 def iqr_bounds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Interquartile outlier bounds of every numeric e-commerce feature."""
     return iqr_bounds(read_table(spark, root, ECOM.table))
 
 
 def stddev_bounds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean plus or minus three standard deviations per numeric e-commerce feature."""
     return stddev_bounds(read_table(spark, root, ECOM.table))
 
 
 def filter_outliers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose median-filled tenure lies inside the wide 5-95% whisker bounds."""
     return filter_outliers(read_table(spark, root, ECOM.table, ["CustomerID", "Tenure"]))
 
 
 def rows_retained_job(spark: SparkSession, root: str) -> DataFrame:
+    """How many customers the tenure outlier filter keeps, out of all."""
     return rows_retained(read_table(spark, root, ECOM.table, ["Tenure"]))
 
 
 def fit_ordinal_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ordinal codes of every category of the e-commerce table."""
     return fit_ordinal(read_table(spark, root, ECOM.table))
 
 
 def apply_ordinal_job(spark: SparkSession, root: str) -> DataFrame:
+    """The e-commerce categories replaced by their codes, per customer row."""
     df = read_table(spark, root, ECOM.table)
     strings = string_columns(df)
     return apply_ordinal(df.select("CustomerID", *strings), fit_ordinal(df))
 
 
 def filter_class_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers who churned."""
     return filter_class(read_table(spark, root, ECOM.table, ["CustomerID", "Churn"]), 1)
 
 
 def perturb_column_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gender overwritten by a seeded per-customer draw, for what-if drift checks."""
     return perturb_column(read_table(spark, root, ECOM.table, ["CustomerID", "Gender"])).select(
         "CustomerID", F.col("Gender").cast("int").alias("Gender")
     )
@@ -350,6 +361,7 @@ def assemble_features(prepared: DataFrame, feature_columns: list[str], label: st
 
 
 def assemble_features_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared e-commerce rows as (CustomerID, label, feature array)."""
     df = read_table(spark, root, ECOM.table)
     prepared, _, _ = prepare(df, drop=())
     return assemble_features(prepared, ECOM.feature_columns)

@@ -229,27 +229,33 @@ def _text_names() -> list[str]:
 
 
 def drift_numeric_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exact Kolmogorov-Smirnov drift of the numeric fields of logged e-commerce requests."""
     return ks_test(long_numeric(_sides(spark, root), _numeric_names()), _numeric_names())
 
 
 def drift_numeric_sketch_job(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based Kolmogorov-Smirnov statistic for logs too large for exact ranks."""
     return ks_sketch(long_numeric(_sides(spark, root), _numeric_names()))
 
 
 def drift_categorical_job(spark: SparkSession, root: str) -> DataFrame:
+    """Chi-square drift of the text fields of logged e-commerce requests."""
     return chi2_test(long_text(_sides(spark, root), _text_names()), _text_names())
 
 
 def drift_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """A drift category and alert per field of logged e-commerce requests."""
     s = _sides(spark, root)
     return report(long_numeric(s, _numeric_names()), long_text(s, _text_names()), _numeric_names(), _text_names())
 
 
 def double_histogram_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reference and target histograms of tenure and cashback on shared bins."""
     return double_histogram(long_numeric(_sides(spark, root), ["Tenure", "CashbackAmount"]), ["Tenure", "CashbackAmount"])
 
 
 def distribution_difference_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reference minus target counts of the Gender values seen on both sides."""
     return distribution_difference(long_text(_sides(spark, root), ["Gender"]), "Gender")
 
 

@@ -105,22 +105,27 @@ def _log_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def confusion_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Logged predictions against known labels, per dataset, every cell."""
     return confusion(_log_pairs(spark, root), "dataset")
 
 
 def accuracy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Share of correct logged predictions per dataset."""
     return accuracy(_log_pairs(spark, root), "dataset")
 
 
 def balanced_accuracy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Mean recall over the labels present, per dataset, for logged predictions."""
     return balanced_accuracy(_log_pairs(spark, root), "dataset")
 
 
 def roc_auc_job(spark: SparkSession, root: str) -> DataFrame:
+    """ROC AUC of logged predictions per dataset."""
     return roc_auc(_log_pairs(spark, root), "dataset")
 
 
 def classification_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall, F1 and support per class and averaged, per dataset."""
     return classification_report(_log_pairs(spark, root), "dataset")
 
 

@@ -269,27 +269,33 @@ def split_counts(model, features: list[str], spark: SparkSession, folder: str) -
 
 
 def train_decision_tree_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tune a decision tree on the prepared e-commerce table and report test metrics."""
     return tune(spark, root, "DecisionTreeClassifier")
 
 
 def train_random_forest_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tune a random forest on the prepared e-commerce table and report test metrics."""
     return tune(spark, root, "RandomForestClassifier")
 
 
 def train_boosted_trees_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tune gradient-boosted trees on the prepared e-commerce table and report test metrics."""
     return tune(spark, root, "GBTClassifier")
 
 
 def grid_search_job(spark: SparkSession, root: str) -> DataFrame:
+    """Cross-validated score of every decision-tree grid point, best marked."""
     return grid_search_table(spark, root)
 
 
 def feature_importances_job(spark: SparkSession, root: str) -> DataFrame:
+    """Feature importances of a depth-5 decision tree, largest first."""
     model, _ = fit_pipeline(spark, root, DecisionTreeClassifier(maxDepth=5, seed=SEED), fit_on="all")
     return importances(model.stages[-1], ECOM.feature_columns, spark)
 
 
 def split_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Splits per feature over all trees of a boosted model."""
     from churnkit.session import new_work_dir
 
     gbt = GBTClassifier(maxIter=100, maxDepth=3, stepSize=0.1, seed=SEED)

@@ -482,76 +482,94 @@ def _ecom(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_info_job(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, type and completeness of every e-commerce column."""
     return table_info(_ecom(spark, root))
 
 
 def key_uniqueness_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rows against distinct ids for both customer tables."""
     a = key_uniqueness(read_table(spark, root, ECOM.table, [ECOM.key]), ECOM.table, ECOM.key)
     b = key_uniqueness(read_table(spark, root, TELCO.table, [TELCO.key]), TELCO.table, TELCO.key)
     return a.unionByName(b)
 
 
 def value_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Frequency and rank of every category value of the e-commerce table."""
     return value_counts(_ecom(spark, root))
 
 
 def class_distribution_job(spark: SparkSession, root: str) -> DataFrame:
+    """Customers and share per churn label."""
     return class_distribution(read_table(spark, root, ECOM.table, ["Churn"]))
 
 
 def missing_values_job(spark: SparkSession, root: str) -> DataFrame:
+    """Missing count and share of each column that has gaps, largest first."""
     return missing_values(_ecom(spark, root))
 
 
 def null_patterns_job(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts per combination of missing columns."""
     return null_patterns(_ecom(spark, root))
 
 
 def describe_numeric_job(spark: SparkSession, root: str) -> DataFrame:
+    """Count, moments, range and quartiles of every numeric column."""
     return describe_numeric(_ecom(spark, root))
 
 
 def describe_categorical_job(spark: SparkSession, root: str) -> DataFrame:
+    """Count, distinct values and most frequent value of every text column."""
     return describe_categorical(_ecom(spark, root))
 
 
 def describe_by_class_job(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric summaries per churn label for the columns that correlate with churn."""
     return describe_by_class(_ecom(spark, root))
 
 
 def corr_to_target_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of each numeric feature with churn."""
     return corr_to_target(_ecom(spark, root))
 
 
 def corr_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric columns."""
     return corr_matrix(_ecom(spark, root))
 
 
 def select_correlated_job(spark: SparkSession, root: str) -> DataFrame:
+    """Columns whose correlation with churn exceeds 0.05 in absolute value."""
     return select_correlated(_ecom(spark, root))
 
 
 def numeric_but_categorical_job(spark: SparkSession, root: str) -> DataFrame:
+    """Numeric columns with fewer than 10 distinct values."""
     return numeric_but_categorical(_ecom(spark, root))
 
 
 def column_distributions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Value counts or 10-bin histograms of every column of moderate cardinality."""
     return column_distributions(_ecom(spark, root))
 
 
 def histogram_by_class_job(spark: SparkSession, root: str) -> DataFrame:
+    """Thirty tenure bins per churn label, on shared and on per-class edges."""
     return histogram_by_class(read_table(spark, root, ECOM.table, ["Churn", "Tenure"]))
 
 
 def density_by_class_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gaussian kernel density of tenure per churn label on a 200-point grid."""
     return density_by_class(read_table(spark, root, ECOM.table, ["Churn", "Tenure"]))
 
 
 def profile_job(spark: SparkSession, root: str) -> DataFrame:
+    """Exact per-column profile of the e-commerce table."""
     return profile(_ecom(spark, root))
 
 
 def explore_customers_job(spark: SparkSession, root: str) -> DataFrame:
+    """One-row-per-column exploratory profile with correlation to churn."""
     return explore(_ecom(spark, root))
 
 

@@ -133,14 +133,17 @@ def categories_for(spark: SparkSession, root: str) -> tuple[dict, dict]:
 
 
 def route_by_shape_job(spark: SparkSession, root: str) -> DataFrame:
+    """The dataset each request goes to by the number of fields in its body."""
     return route_by_shape(distinct_requests(read_requests(spark, root)))
 
 
 def parse_records_job(spark: SparkSession, root: str) -> DataFrame:
+    """Typed e-commerce rows from the request bodies."""
     return parse_records(read_requests(spark, root))
 
 
 def fallback_or_reject_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each request's target dataset, the dataset it is valid for, and rejections."""
     c1, c2 = categories_for(spark, root)
     reqs = distinct_requests(read_requests(spark, root))
     return with_validity(reqs, c1, c2).select("request_id", "target", "dataset", "fallback", "rejected", "reason")

@@ -122,25 +122,30 @@ def balanced_split(df: DataFrame, key: str = "CustomerID", label: str = "Churn",
 
 
 def head_job(spark: SparkSession, root: str) -> DataFrame:
+    """The first 300 customers by id, as the drift reference takes them."""
     df = read_table(spark, root, ECOM.table, ["CustomerID", "Churn", "Tenure", "Gender"])
     return head(df, 300).select("position", "CustomerID", "Churn", "Tenure", "Gender")
 
 
 def seeded_shuffle_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer row placed in the seeded hash order."""
     return seeded_shuffle(read_table(spark, root, ECOM.table, ["CustomerID"]))
 
 
 def train_test_split_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer row marked train or test (test share 0.2, seed 42)."""
     return train_test_split(read_table(spark, root, ECOM.table, ["CustomerID", "Churn"])).select("CustomerID", "Churn", "split")
 
 
 def balanced_split_job(spark: SparkSession, root: str) -> DataFrame:
+    """Undersampled train/test rows with equal class sizes."""
     return balanced_split(read_table(spark, root, ECOM.table, ["CustomerID", "Churn"])).select(
         "CustomerID", "Churn", "split", "min_subset"
     )
 
 
 def stratified_folds_job(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows with a class-balanced cross-validation fold."""
     folds = split_with_folds(read_table(spark, root, ECOM.table, ["CustomerID", "Churn"]), cv=2)
     return folds.where("split = 'train'").select("CustomerID", "Churn", "fold")
 

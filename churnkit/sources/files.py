@@ -78,6 +78,7 @@ def export_dataset_csv(spark: SparkSession, root: str, out: str) -> DataFrame:
 
 
 def export_dataset_csv_job(spark: SparkSession, root: str) -> DataFrame:
+    """Export the e-commerce table and dictionary as CSV and confirm the round trip."""
     from churnkit.session import new_work_dir
 
     return export_dataset_csv(spark, root, new_work_dir(spark, "csv-export"))

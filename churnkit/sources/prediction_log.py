@@ -172,10 +172,12 @@ def append_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoi
 
 
 def scan_prediction_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every log row with its record's fields exposed as a map."""
     return scan(read_log(spark, root))
 
 
 def log_status_job(spark: SparkSession, root: str) -> DataFrame:
+    """Size of the prediction log and its newest entry."""
     return status(read_log(spark, root))
 
 

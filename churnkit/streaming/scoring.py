@@ -107,6 +107,7 @@ def score_stream(spark: SparkSession, root: str, work: str, source: str | None =
 
 
 def score_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Answer the request stream against the e-commerce model: churn 0/1 or invalid."""
     return score_stream(spark, root, new_work_dir(spark, "score-stream"))
 
 
@@ -158,6 +159,7 @@ def serve(spark: SparkSession, root: str, work: str, source: str | None = None,
 
 
 def serve_request_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Serve the request stream end to end with fallback, logging and rejects."""
     return serve(spark, root, new_work_dir(spark, "serve"))
 
 
@@ -205,6 +207,7 @@ def refresh(spark: SparkSession, versions_root: str, work: str, source: str, fil
 
 
 def refresh_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Tag each request with the model version current for its dataset at its time."""
     return refresh(spark, root, new_work_dir(spark, "refresh"), root)
 
 
@@ -234,6 +237,7 @@ def log_status_stream(spark: SparkSession, source: str, work: str, file_glob: st
 
 
 def log_status_stream_job(spark: SparkSession, root: str) -> DataFrame:
+    """Running size and newest entry of the prediction log, kept in stream state."""
     return log_status_stream(spark, root, new_work_dir(spark, "log-status"))
 
 
