@@ -77,15 +77,38 @@ def known_categories(customers: DataFrame, columns: list[str], limit: int = INLI
     return out
 
 
-def field_problems(v: Column, spec: DatasetSpec, categories: dict[str, list[str]]) -> Column:
-    """NULL when the body is valid for ``spec``, else the first problem found."""
+def category_flags(requests_v: DataFrame, spec: DatasetSpec, customers: DataFrame, prefix: str) -> DataFrame:
+    """Adds ``<prefix><field>`` flags: whether each category field of the body
+    is a value of that column in ``customers``. A join against the distinct
+    (field, value) pairs, for category lists too large to inline; request_id
+    must be unique in ``requests_v`` (which carries the parsed body ``_v``)."""
+    fields = spec.string_features
+    cells = [F.struct(F.lit(f).alias("field"), F.try_variant_get(F.col("_v"), f"$['{f}']", "string").alias("value")) for f in fields]
+    asked = requests_v.select("request_id", F.explode(F.array(*cells)).alias("s")).select("request_id", "s.field", "s.value").where(F.col("value").isNotNull())
+    table = customers.select(F.explode(F.array(*[F.struct(F.lit(f).alias("field"), col(f).alias("value")) for f in fields])).alias("s")).select("s.*")
+    known = table.where(F.col("value").isNotNull()).distinct().withColumn("_hit", F.lit(True))
+    flags = asked.join(known, ["field", "value"], "left").groupBy("request_id").agg(
+        *[F.max(F.when(F.col("field") == f, F.coalesce(F.col("_hit"), F.lit(False)))).alias(f"{prefix}{f}") for f in fields]
+    )
+    return requests_v.join(flags, "request_id", "left")
+
+
+def field_problems(v: Column, spec: DatasetSpec, categories: dict) -> Column:
+    """NULL when the body is valid for ``spec``, else the first problem found.
+
+    ``categories`` maps each category field to its allowed values (inlined),
+    or to a boolean column computed by ``category_flags``.
+    """
     checks = [F.when(~R.is_object(v), F.lit("body is not a JSON object"))]
     for f in spec.feature_fields:
         k = R.field_kind(v, f.name)
         if isinstance(f.dataType, T.StringType):
             text = F.try_variant_get(v, f"$['{f.name}']", "string")
             allowed = categories.get(f.name, [])
-            known = F.array_contains(F.array(*[F.lit(x) for x in allowed]), text) if allowed else F.lit(False)
+            if isinstance(allowed, Column):
+                known = F.coalesce(allowed, F.lit(False))
+            else:
+                known = F.array_contains(F.array(*[F.lit(x) for x in allowed]), text) if allowed else F.lit(False)
             checks.append(F.when(k.isNull(), F.lit(f"missing field {f.name}")))
             checks.append(F.when(k != "STRING", F.lit(f"{f.name} is not a string")))
             checks.append(F.when(~known, F.concat(F.lit(f"unknown {f.name} "), F.coalesce(text, F.lit("")))))
@@ -101,10 +124,21 @@ def target_dataset(endpoint: Column, v: Column) -> Column:
     return F.when(endpoint == "/v1/predict", F.lit(1)).when(endpoint == "/v2/predict", F.lit(2)).otherwise(by_shape)
 
 
-def with_validity(requests: DataFrame, cats1: dict, cats2: dict) -> DataFrame:
-    """Adds _v (variant), target, problem1, problem2, dataset, fallback, rejected, reason."""
+def with_validity(requests: DataFrame, cats1: dict | None, cats2: dict | None, customers1: DataFrame | None = None,
+                  customers2: DataFrame | None = None) -> DataFrame:
+    """Adds _v (variant), target, problem1, problem2, dataset, fallback, rejected, reason.
+
+    Category lists given as None are checked with a join against
+    ``customers1`` / ``customers2`` instead of being inlined.
+    """
     v = R.parse(F.col("body"))
     out = requests.withColumn("_v", v)
+    if cats1 is None:
+        out = category_flags(out, ECOM, customers1, "_k1_")
+        cats1 = {f: F.col(f"_k1_{f}") for f in ECOM.string_features}
+    if cats2 is None:
+        out = category_flags(out, TELCO, customers2, "_k2_")
+        cats2 = {f: F.col(f"_k2_{f}") for f in TELCO.string_features}
     out = out.withColumn("target", target_dataset(F.col("endpoint"), F.col("_v")).cast("int"))
     out = out.withColumn("problem1", field_problems(F.col("_v"), ECOM, cats1))
     out = out.withColumn("problem2", field_problems(F.col("_v"), TELCO, cats2))
@@ -118,14 +152,14 @@ def with_validity(requests: DataFrame, cats1: dict, cats2: dict) -> DataFrame:
     out = out.withColumn("rejected", F.col("dataset").isNull())
     first_problem = F.when(t == 1, F.col("problem1")).otherwise(F.col("problem2"))
     reason = F.when(F.col("rejected"), F.concat(F.lit("invalid for both datasets: "), F.coalesce(first_problem, F.lit("unknown"))))
-    return out.withColumn("reason", reason)
+    helper = [c for c in out.columns if c.startswith("_k1_") or c.startswith("_k2_")]
+    return out.withColumn("reason", reason).drop(*helper)
 
 
-def categories_for(spark: SparkSession, root: str) -> tuple[dict, dict]:
-    c1 = known_categories(read_table(spark, root, ECOM.table), ECOM.string_features)
-    c2 = known_categories(read_table(spark, root, TELCO.table), TELCO.string_features)
-    if c1 is None or c2 is None:
-        raise ValueError("category lists exceed the inline bound; use a join-based check")
+def categories_for(spark: SparkSession, root: str, limit: int = INLINE_CATEGORIES_LIMIT) -> tuple[dict | None, dict | None]:
+    """Inline category lists per dataset, or None where a list exceeds ``limit``."""
+    c1 = known_categories(read_table(spark, root, ECOM.table), ECOM.string_features, limit)
+    c2 = known_categories(read_table(spark, root, TELCO.table), TELCO.string_features, limit)
     return c1, c2
 
 
@@ -146,7 +180,8 @@ def fallback_or_reject_job(spark: SparkSession, root: str) -> DataFrame:
     """Each request's target dataset, the dataset it is valid for, and rejections."""
     c1, c2 = categories_for(spark, root)
     reqs = distinct_requests(read_requests(spark, root))
-    return with_validity(reqs, c1, c2).select("request_id", "target", "dataset", "fallback", "rejected", "reason")
+    out = with_validity(reqs, c1, c2, read_table(spark, root, ECOM.table), read_table(spark, root, TELCO.table))
+    return out.select("request_id", "target", "dataset", "fallback", "rejected", "reason")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.functions import records as R
-from churnkit.operators.requests import REQUESTS_SCHEMA, categories_for, field_problems, target_dataset
+from churnkit.operators.requests import REQUESTS_SCHEMA, categories_for, category_flags, field_problems, target_dataset
 from churnkit.operators.stages import Preparation
 from churnkit.session import new_work_dir
 from churnkit.sources.prediction_log import LOG_SCHEMA
@@ -62,6 +62,14 @@ def score_valid(batch: DataFrame, model: PipelineModel, spec: DatasetSpec) -> Da
     return model.transform(rows).select("request_id", F.col("prediction").cast("int").alias("prediction"))
 
 
+def _with_categories(b: DataFrame, spec: DatasetSpec, inline: dict | None, root: str, prefix: str) -> tuple[DataFrame, dict]:
+    """Inline category lists when they fit, else join-checked flags on the batch."""
+    if inline is not None:
+        return b, inline
+    flagged = category_flags(b, spec, read_table(b.sparkSession, root, spec.table), prefix)
+    return flagged, {f: F.col(f"{prefix}{f}") for f in spec.string_features}
+
+
 def _write_batch(df: DataFrame, folder: str, batch_id: int, partition: str | None = None) -> None:
     w = df.write.mode("overwrite")
     if partition:
@@ -94,7 +102,8 @@ def score_stream(spark: SparkSession, root: str, work: str, source: str | None =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.select("request_id", R.parse(F.col("body")).alias("_v"))
-        b = b.withColumn("valid", field_problems(F.col("_v"), ECOM, cats1).isNull())
+        b, c1 = _with_categories(b, ECOM, cats1, root, "_k1_")
+        b = b.withColumn("valid", field_problems(F.col("_v"), ECOM, c1).isNull())
         scored = score_valid(b.where("valid"), model, ECOM)
         answers = b.select("request_id", "valid").join(scored, "request_id", "left").select(
             "request_id", "valid", F.when(F.col("valid"), F.col("prediction")).alias("churn")
@@ -131,7 +140,9 @@ def serve(spark: SparkSession, root: str, work: str, source: str | None = None,
     def handle(batch: DataFrame, batch_id: int) -> None:
         b = batch.select("request_id", "ts", "endpoint", "body", R.parse(F.col("body")).alias("_v"))
         b = b.withColumn("target", target_dataset(F.col("endpoint"), F.col("_v")).cast("int"))
-        b = b.withColumn("p1", field_problems(F.col("_v"), ECOM, cats1)).withColumn("p2", field_problems(F.col("_v"), TELCO, cats2))
+        b, c1 = _with_categories(b, ECOM, cats1, root, "_k1_")
+        b, c2 = _with_categories(b, TELCO, cats2, root, "_k2_")
+        b = b.withColumn("p1", field_problems(F.col("_v"), ECOM, c1)).withColumn("p2", field_problems(F.col("_v"), TELCO, c2))
         t = F.col("target")
         ok_t = F.when(t == 1, F.col("p1").isNull()).otherwise(F.col("p2").isNull())
         ok_o = F.when(t == 1, F.col("p2").isNull()).otherwise(F.col("p1").isNull())

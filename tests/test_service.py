@@ -84,3 +84,15 @@ def test_append_is_idempotent_across_replays(spark, sf01, tmp_path):
     out = plog.read_appended(spark, table)
     assert out.count() == out.select("request_id").distinct().count()
     assert out.select("request_id").distinct().count() == log.select("request_id").distinct().count()
+
+
+def test_join_checked_categories_agree_with_inlined(spark, sf01):
+    from churnkit.spec import ECOM, TELCO, read_table
+
+    reqs = requests.distinct_requests(requests.read_requests(spark, sf01))
+    c1, c2 = requests.categories_for(spark, sf01)
+    inline = requests.with_validity(reqs, c1, c2).select("request_id", "dataset", "rejected")
+    joined = requests.with_validity(reqs, None, None, read_table(spark, sf01, ECOM.table), read_table(spark, sf01, TELCO.table)).select(
+        "request_id", "dataset", "rejected"
+    )
+    assert inline.exceptAll(joined).count() == 0 and joined.exceptAll(inline).count() == 0
