@@ -111,3 +111,20 @@ def test_record_run_appends_a_complete_row(spark, sf001):
     assert (r["status"], r["lifecycle_stage"]) == ("FINISHED", "active")
     past = {x["run_id"] for x in read_table(spark, sf001, "experiment_runs").select("run_id").collect()}
     assert r["run_id"] not in past
+
+
+def test_experiment_sweep_covers_the_grid(spark, sf001):
+    out = flows.experiment_sweep_job(spark, sf001).collect()
+    assert len(out) == 18 and len({r["run_id"] for r in out}) == 18
+    keys = {(r["classifier"], r["estimator"], r["balance"]) for r in out}
+    assert len(keys) == 18
+    raw = read_table(spark, sf001, ECOM.table)
+    n = raw.count()
+    m = min(r["count"] for r in raw.groupBy("Churn").count().collect())
+    k = math.floor(m * 4 / 5)
+    for r in out:
+        if r["balance"]:
+            assert (r["n_train"], r["n_test"]) == (2 * k, 2 * (m - k) + 1)
+        else:
+            assert (r["n_train"], r["n_test"]) == (n - math.ceil(n / 5), math.ceil(n / 5))
+        assert 0.0 <= r["test_accuracy"] <= 1.0
