@@ -38,6 +38,11 @@ def test_restart_repeats_no_request(spark, sf001, tmp_path):
     assert n == read_requests(spark, sf001).select("request_id").distinct().count()
     assert again.where("status = 'rejected' AND reason IS NULL").count() == 0
     assert again.where("status = 'scored' AND prediction IS NULL").count() == 0
+    log = scoring.read_batches(spark, f"{work}/prediction_log", "request_id bigint")
+    scored = again.where("status = 'scored'").count()
+    assert log.count() == log.select("request_id").distinct().count() == scored
+    rejected = scoring.read_batches(spark, f"{work}/rejected", "request_id bigint")
+    assert rejected.count() == again.where("status = 'rejected'").count()
 
 
 def test_version_as_of_request_time(spark):
