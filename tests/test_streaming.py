@@ -59,3 +59,33 @@ def test_running_log_status_matches_batch(spark, sf001, tmp_path):
     out = scoring.log_status_stream(spark, sf001, str(tmp_path / "status")).first()
     want = log_status_job(spark, sf001).first()
     assert out == want
+
+
+def test_refresh_picks_up_a_new_version(spark, sf001, tmp_path):
+    import shutil
+
+    from churnkit.spec import read_table
+
+    versions_root = tmp_path / "versions"
+    versions_root.mkdir()
+    shutil.copy(f"{sf001}/model_versions.parquet", versions_root / "model_versions.parquet")
+    src = tmp_path / "src"
+    reqs = read_requests(spark, sf001)
+    reqs.where(F.col("request_id") % 2 == 0).coalesce(1).write.parquet(f"{src}/a")
+    work = str(tmp_path / "refresh")
+    first = scoring.refresh(spark, str(versions_root), work, f"{src}/*", file_glob="*.parquet", max_files=1)
+    before = {r["request_id"]: r["model_version"] for r in first.collect()}
+    # Publish a newer version for dataset 1, dated before every request.
+    versions = read_table(spark, str(versions_root), "model_versions")
+    top = versions.agg(F.max("version")).first()[0]
+    extra = versions.where(F.col("version") == top).withColumn("version", F.lit(top + 1)).withColumn("dataset", F.lit(1)).withColumn(
+        "created", F.lit(dt.datetime(2000, 1, 1))
+    )
+    updated = versions.unionByName(extra).toPandas()
+    updated.to_parquet(versions_root / "model_versions.parquet", coerce_timestamps="us", allow_truncated_timestamps=True)
+    reqs.where(F.col("request_id") % 2 == 1).coalesce(1).write.parquet(f"{src}/b")
+    second = scoring.refresh(spark, str(versions_root), work, f"{src}/*", file_glob="*.parquet", max_files=1)
+    after = {r["request_id"]: (r["dataset"], r["model_version"]) for r in second.collect()}
+    new_rows = {k: v for k, v in after.items() if k not in before}
+    assert new_rows and all(v == top + 1 for d, v in new_rows.values() if d == 1)
+    assert all(after[k][1] == v for k, v in before.items())
