@@ -9,11 +9,10 @@ a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -40,40 +39,68 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Reads the setting from the session (SQL conf, then the context's
-    checkpoint folder). Where it is unset and the session runs in local mode,
-    a fresh folder is made and set; on a cluster an unset value is an error,
-    because a machine-local folder would not survive a lost executor.
+    Reads the setting from the session, then the context's checkpoint folder.
+    Where both are unset and the session runs in local mode, a fresh folder is
+    made for the context; on a cluster an unset value is an error, because a
+    machine-local folder would not survive a lost executor.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
     if not value:
-        value = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not value:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jdir.isDefined():
-            value = jdir.get()
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        if current.isDefined():
+            value = current.get()
     if value:
         return value.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs that write")
     value = tempfile.mkdtemp(prefix="churnkit-")
-    spark.conf.set(CHECKPOINT_CONF, value)
     spark.sparkContext.setCheckpointDir(value)
     return value
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder path under the shared folder for one job run."""
-    base = shared_dir(spark)
-    path = f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    """A new, unique folder under the shared folder for one job run."""
+    path = f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    hadoop_path, fs = _file_system(spark, path)
+    fs.mkdirs(hadoop_path)
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on whatever file system it names."""
+    hadoop_path, fs = _file_system(spark, path)
+    return fs.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hadoop_path, fs = _file_system(spark, path)
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def folder_size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below a folder."""
+    hadoop_path, fs = _file_system(spark, path)
+    return fs.getContentSummary(hadoop_path).getLength()
+
+
+def keep(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df`` written to the shared folder and read back.
+
+    Cuts the lineage: later reads survive lost executors and compute nothing
+    again.
+    """
+    path = f"{new_work_dir(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def set_checkpoint(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the shared folder."""
     base = shared_dir(spark)
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(base)
