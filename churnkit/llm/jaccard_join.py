@@ -33,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +47,8 @@ from churnkit.spec import read_table
 BAND_RATIO, SPARE = 1.6, 0.2
 #: Groups of equal signatures up to this size give all their pairs at once.
 SMALL_GROUP = 8
+#: Ranges whose element counts rule out most pairs before their texts are compared.
+OUTLINE = 64
 #: Sets remembered per task, so that copies do not send their signatures again.
 REMEMBERED = 1 << 18
 
@@ -94,6 +97,25 @@ def signatures(values: np.ndarray, percent: int, seed: int = 0) -> np.ndarray:
     return np.concatenate(out).view(np.int64) if out else np.empty(0, dtype=np.int64)
 
 
+def outline(values: np.ndarray) -> bytes:
+    """How many elements lie in each of OUTLINE ranges of the domain, 255 at most."""
+    return np.minimum(np.bincount(values >> np.uint64(58), minlength=OUTLINE), 255).astype(np.uint8).tobytes()
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts, which travel in half the space, and the outlines of their sets."""
+    for batch in batches:
+        texts = utf8(batch["text"])
+        yield pa.record_batch({
+            "id": batch["id"], "text": pa.array([zstandard.compress(t, 3) for t in texts], pa.binary()),
+            "outline": pa.array([outline(shingle_set(t)) for t in texts], pa.binary()),
+        })
+
+
+def _unpack(text: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(text.as_py()), np.uint8)
+
+
 def _describe(ids: str, text: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -127,8 +149,8 @@ def _sign(text: str, percent: int):
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for member, text in zip(batch["member"].to_numpy(), utf8(batch["text"])):
-            values = shingle_set(text).view(np.int64)
+        for member, text in zip(batch["member"].to_numpy(), batch["text"]):
+            values = shingle_set(_unpack(text)).view(np.int64)
             yield pa.record_batch({"signature": values, "member": np.full(len(values), member)})
 
 
@@ -187,15 +209,28 @@ def _pairs_batch(a: np.ndarray, b: np.ndarray, group: np.ndarray | None) -> pa.R
     return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "signature": groups})
 
 
+def _possible(percent: int):
+    """Pairs whose outlines differ by no more than linked sets can."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (np.frombuffer(b"".join(batch[f"outline_{e}"].to_pylist()), np.uint8).reshape(-1, OUTLINE).astype(int) for e in "ab")
+            total = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+            apart = np.maximum(np.abs(left - right).sum(axis=1), np.abs(batch["n_a"].to_numpy() - batch["n_b"].to_numpy()))
+            yield batch.select(["a", "b"]).filter(pa.array((100 + percent) * apart <= (100 - percent) * total))
+
+    return run
+
+
 def _verify(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, values = None, None  # rows come sorted by the left text
         for batch in batches:
             linked = []
-            for a, left, right in zip(batch["a"].to_pylist(), utf8(batch["left"]), utf8(batch["right"])):
+            for a, left, right in zip(batch["a"].to_pylist(), batch["left"], batch["right"]):
                 if a != last:
-                    last, values = a, shingle_set(left)
-                other = shingle_set(right)
+                    last, values = a, shingle_set(_unpack(left))
+                other = shingle_set(_unpack(right))
                 both = len(np.intersect1d(values, other, assume_unique=True))
                 linked.append(100 * both >= percent * (len(values) + len(other) - both))
             yield pa.record_batch({"a": batch["a"], "b": batch["b"]}).filter(pa.array(linked, pa.bool_()))
@@ -219,11 +254,12 @@ def jaccard_components(docs: DataFrame, ids: str = "doc_id", text: str = "text",
     """
     docs = docs.select(F.col(ids).cast("long").alias("id"), F.col(text).alias("text"))
     described = keep(docs.mapInArrow(_describe("id", "text"), "id long, n_shingles long, member long"), "jaccard-sets")
-    first = described.where("member is not null").groupBy("member").agg(F.min("id").alias("id"))
+    first = described.where("member is not null").groupBy("member").agg(F.min("id").alias("id"), F.max("n_shingles").alias("n"))
 
     found = _candidates(docs.select("text").mapInArrow(_sign("text", percent), "signature long, member long"))
     wanted = found.select(F.explode(F.array("a", "b")).alias("member")).distinct().join(first, "member")
-    texts = keep(docs.join(wanted, "id").select("member", "text"), "jaccard-texts")
+    packed = docs.mapInArrow(_pack, "id long, text binary, outline binary")
+    texts = keep(packed.join(wanted, "id").select("member", "text", "n", "outline"), "jaccard-texts")
     links = _linked(found, texts, percent)
     labels = connected_components(links, "a", "b")
     unsolved = _open_groups(found, labels)
@@ -250,8 +286,11 @@ def jaccard_components(docs: DataFrame, ids: str = "doc_id", text: str = "text",
 def _linked(found: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The candidate pairs that the exact check confirms."""
     pairs = found.where("a != b").select("a", "b").distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("member").alias(end), F.col("n").alias(f"n_{end}"), F.col("outline").alias(f"outline_{end}")), end)
     compared = (
-        pairs.join(texts.select(F.col("member").alias("a"), F.col("text").alias("left")), "a")
+        pairs.mapInArrow(_possible(percent), "a long, b long")
+        .join(texts.select(F.col("member").alias("a"), F.col("text").alias("left")), "a")
         .join(texts.select(F.col("member").alias("b"), F.col("text").alias("right")), "b")
         .select("a", "b", "left", "right")
     )
