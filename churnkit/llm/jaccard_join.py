@@ -154,39 +154,26 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"signature": values, "member": np.full(len(values), member)})
 
 
-def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate pairs of rows sorted by (signature, member).
+def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """(signature, member, size, first member) of distinct rows sorted by (signature, member).
 
-    Holds at most one small group between batches. Gives (a, b, null) for a
-    pair and (first, b, signature) for a member of a large group.
+    A small group comes in one piece. A large one may come in several and has the
+    size SMALL_GROUP + 1. Holds at most one small group between batches.
     """
     held = np.empty((2, 0), dtype=np.int64)
     open_group, hub = None, 0  # the large group that the last rows belonged to
 
-    def pairs(rows: np.ndarray) -> Iterator[pa.RecordBatch]:
-        group, member = rows
-        start = np.flatnonzero(np.concatenate(([True], group[1:] != group[:-1])))
-        size = np.diff(np.append(start, len(group)))
-        size_of = np.repeat(size, size)
-        left, right = [], []
-        for step in range(1, SMALL_GROUP):
-            both = np.flatnonzero((group[step:] == group[:-step]) & (size_of[step:] <= SMALL_GROUP))
-            if not len(both) and step > 1:
-                break
-            left.append(member[both])
-            right.append(member[both + step])
-        couples = np.unique(np.stack([np.concatenate(left), np.concatenate(right)]), axis=1)
-        large = size_of > SMALL_GROUP
-        yield _pairs_batch(couples[0], couples[1], None)
-        if large.any():
-            yield _pairs_batch(np.repeat(member[start], size)[large], member[large], group[large])
+    def whole(rows: np.ndarray) -> tuple[np.ndarray, ...]:
+        start = np.flatnonzero(np.concatenate(([True], rows[0, 1:] != rows[0, :-1])))
+        size = np.diff(np.append(start, rows.shape[1]))
+        return *rows, np.repeat(np.minimum(size, SMALL_GROUP + 1), size), np.repeat(rows[1, start], size)
 
     for batch in batches:
         rows = np.stack([batch["signature"].to_numpy(), batch["member"].to_numpy()])
         if open_group is not None:
             same = int(np.searchsorted(rows[0], open_group, side="right"))
             if same:
-                yield _pairs_batch(np.full(same, hub), rows[1][:same], rows[0][:same])
+                yield *rows[:, :same], np.full(same, SMALL_GROUP + 1), np.full(same, hub)
             if same == rows.shape[1]:
                 continue
             rows, open_group = rows[:, same:], None
@@ -199,9 +186,30 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             open_group, hub, last = rows[0, -1], rows[1, last], rows.shape[1]
         held = rows[:, last:]
         if last:
-            yield from pairs(rows[:, :last])
+            yield whole(rows[:, :last])
     if held.shape[1]:
-        yield from pairs(held)
+        yield whole(held)
+
+
+def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Candidate pairs: (a, b, null) in a small group, (first, b, signature) for each member of a large one."""
+    for group, member, size, first in _grouped(batches):
+        left, right = [member[:0]], [member[:0]]
+        for step in range(1, SMALL_GROUP):
+            both = np.flatnonzero((group[step:] == group[:-step]) & (size[step:] <= SMALL_GROUP))
+            left.append(member[both])
+            right.append(member[both + step])
+        couples = np.unique(np.stack([np.concatenate(left), np.concatenate(right)]), axis=1)
+        yield _pairs_batch(couples[0], couples[1], None)
+        large = size > SMALL_GROUP
+        yield _pairs_batch(first[large], member[large], group[large])
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Elements that several members have, with the number of members up to SMALL_GROUP + 1."""
+    for group, member, size, _ in _grouped(batches):
+        several = size > 1
+        yield pa.record_batch({"signature": group[several], "member": member[several], "n": size[several]})
 
 
 def _pairs_batch(a: np.ndarray, b: np.ndarray, group: np.ndarray | None) -> pa.RecordBatch:
@@ -298,14 +306,19 @@ def _linked(found: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 
 def _rarest(members: DataFrame, percent: int) -> DataFrame:
-    """Each member's rarest shingles, as many as two linked sets can't both miss."""
-    elements = keep(members.select("member", "text").mapInArrow(_elements, "signature long, member long"), "jaccard-elements")
-    counts = elements.groupBy("signature").agg(F.count("*").alias("n"))
-    ordered = elements.join(counts, "signature").groupBy("member").agg(
-        F.array_sort(F.collect_list(F.struct("n", "signature"))).alias("all")
+    """Each member's rarest shingles, as many as two linked sets can't both miss.
+
+    Elements of one member only come first and match nothing, so they are
+    counted, not moved on.
+    """
+    elements = members.select("member", "text").mapInArrow(_elements, "signature long, member long").repartition("signature")
+    shared = elements.sortWithinPartitions("signature", "member").mapInArrow(_shared, "signature long, member long, n long")
+    ordered = shared.groupBy("member").agg(F.array_sort(F.collect_list(F.struct("n", "signature"))).alias("shared"))
+    needed = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - F.size("shared"))
+    chosen = ordered.join(members.select("member", "n"), "member").select("member", "shared", needed.cast("int").alias("needed"))
+    return chosen.where("needed > 0").select(F.explode(F.slice("shared", F.lit(1), F.col("needed"))).alias("e"), "member").select(
+        "e.signature", "member"
     )
-    needed = F.floor(F.size("all") * (100 - percent) / 100).cast("int") + 1
-    return ordered.select(F.explode(F.slice("all", 1, needed)).alias("e"), "member").where("e.n > 1").select("e.signature", "member")
 
 
 def _open_groups(found: DataFrame, labels: DataFrame) -> DataFrame:
