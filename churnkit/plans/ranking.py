@@ -17,6 +17,8 @@ one or two tasks. These helpers do the same work in parallel:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,7 +45,10 @@ def exclusive_offsets(
         *partition_cols, "_bucket", F.coalesce(F.sum("_btotal").over(before), F.lit(0)).alias("_boffset")
     )
     # At most (#partition values) * 2**bits rows: safe to broadcast.
-    joined = keyed.join(F.broadcast(offsets), [*partition_cols, "_bucket"])
+    keys = [*partition_cols, "_bucket"]
+    offsets = offsets.select(*[F.col(c).alias(f"_of_{i}") for i, c in enumerate(keys)], "_boffset")
+    same = reduce(and_, [keyed[c].eqNullSafe(offsets[f"_of_{i}"]) for i, c in enumerate(keys)])  # keeps rows with a null class
+    joined = keyed.join(F.broadcast(offsets), same).drop(*[f"_of_{i}" for i in range(len(keys))])
     inside = (
         Window.partitionBy(*partition_cols, "_bucket")
         .orderBy(hash_col, *tie_cols)

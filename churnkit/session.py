@@ -82,6 +82,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def file_stream(spark: SparkSession, schema, folder: str, name: str | None = None, max_files: int | None = None) -> DataFrame:
+    """A stream of Parquet rows from ``folder``.
+
+    ``name`` picks a table in it, stored as one file or as a folder of part
+    files, or is a pattern for file names.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if name and "*" not in name and is_folder(spark, f"{folder}/{name}"):
+        return reader.parquet(f"{folder}/{name}")
+    return (reader.option("pathGlobFilter", name) if name else reader).parquet(folder)
+
+
 def folder_size(spark: SparkSession, path: str) -> int:
     """Bytes of all files below a folder."""
     hadoop_path, fs = _file_system(spark, path)

@@ -8,13 +8,12 @@ earlier batch are skipped.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.functions import records as R
+from churnkit.session import file_stream, new_work_dir, path_exists
 from churnkit.spec import read_table
 
 LOG_TABLE = "prediction_log"
@@ -129,14 +128,9 @@ def append_batch(table_dir: str, batch: DataFrame, batch_id: int) -> None:
 
 
 def _existing(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    local = table_dir.removeprefix("file:")
-    if "://" not in table_dir or table_dir.startswith("file:"):
-        if not os.path.isdir(local) or not any(n.startswith("batch=") for n in os.listdir(local)):
-            return None
-    try:
-        df = spark.read.option("basePath", table_dir).parquet(f"{table_dir}/batch=*")
-    except Exception:
+    if not path_exists(spark, table_dir):
         return None
+    df = spark.read.schema(T.StructType([*LOG_SCHEMA.fields, T.StructField("batch", T.LongType())])).parquet(table_dir)
     if before is not None:
         df = df.where(F.col("batch") < before)
     return df
@@ -152,12 +146,7 @@ def append_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoi
     """Run the log source (a folder of Parquet files, optionally filtered by
     ``file_glob``) as a stream into the table, one idempotent append per
     micro-batch; returns the finished query."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(source_dir)
+    stream = file_stream(spark, LOG_SCHEMA, source_dir, file_glob, max_files)
     q = (
         stream.writeStream.foreachBatch(lambda df, bid: append_batch(table_dir, df, bid))
         .option("checkpointLocation", checkpoint)
@@ -183,8 +172,6 @@ def log_status_job(spark: SparkSession, root: str) -> DataFrame:
 
 def append_prediction_log_job(spark: SparkSession, root: str) -> DataFrame:
     """Stream the answered requests into a fresh log table and read it back."""
-    from churnkit.session import new_work_dir
-
     work = new_work_dir(spark, "prediction-log")
     append_stream(spark, root, f"{work}/table", f"{work}/checkpoint", file_glob=f"{LOG_TABLE}.parquet")
     return read_appended(spark, f"{work}/table").select(

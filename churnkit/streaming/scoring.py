@@ -1,11 +1,11 @@
 """Structured Streaming jobs over the request stream and the prediction log.
 
-Requests are read with a declared schema from a folder of Parquet files.
-Retries (identical rows) are dropped with watermarked de-duplication on
-(request_id, ts), so the state is evicted once the watermark passes. Each
-micro-batch is written with ``foreachBatch`` to its own ``batch=<id>`` folder
-in overwrite mode: a replay after a restart rewrites the same rows, and the
-checkpoint makes sure no batch is skipped.
+Requests are read with a declared schema from a table of Parquet files. Each
+micro-batch drops retries (rows of one request_id are copies) and requests that
+an earlier batch answered, however late they come, and is written with
+``foreachBatch`` to its own ``batch=<id>`` folder in overwrite mode: a replay
+after a restart rewrites the same rows, and the checkpoint makes sure no batch
+is skipped.
 """
 
 from __future__ import annotations
@@ -19,24 +19,30 @@ from pyspark.sql import types as T
 from churnkit.functions import records as R
 from churnkit.operators.requests import REQUESTS_SCHEMA, categories_for, category_flags, field_problems, target_dataset
 from churnkit.operators.stages import Preparation
-from churnkit.session import new_work_dir
+from churnkit.session import file_stream, new_work_dir, path_exists
 from churnkit.sources.prediction_log import LOG_SCHEMA
 from churnkit.spec import ECOM, TELCO, DatasetSpec, read_table
 
-# Retries may arrive this long after the original (by request time).
-RETRY_WATERMARK = "30 days"
 # Published-version tables up to this size are inlined into the plan.
 VERSIONS_INLINE_LIMIT = 10000
 
 
 def request_stream(spark: SparkSession, folder: str, file_glob: str | None = "score_requests.parquet", max_files: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(REQUESTS_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(folder)
-    return stream.withWatermark("ts", RETRY_WATERMARK).dropDuplicates(["request_id", "ts"])
+    return file_stream(spark, REQUESTS_SCHEMA, folder, file_glob, max_files)
+
+
+def unanswered(batch: DataFrame, answers: str, batch_id: int) -> DataFrame:
+    """One row per request of a micro-batch that no earlier batch answered.
+
+    Only answers within the batch's range of ids are read.
+    """
+    batch = batch.dropDuplicates(["request_id"])
+    low, high = batch.agg(F.min("request_id"), F.max("request_id")).first()
+    if low is None or not path_exists(batch.sparkSession, answers):
+        return batch
+    earlier = batch.sparkSession.read.schema("request_id bigint, batch bigint").parquet(answers)
+    seen = earlier.where((F.col("batch") < batch_id) & F.col("request_id").between(low, high))
+    return batch.join(seen.select("request_id"), "request_id", "left_anti")
 
 
 def train_dataset_model(spark: SparkSession, root: str, spec: DatasetSpec) -> PipelineModel:
@@ -78,10 +84,10 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int, partition: str | Non
 
 
 def read_batches(spark: SparkSession, folder: str, schema: str | T.StructType) -> DataFrame:
-    try:
-        return spark.read.option("basePath", folder).parquet(f"{folder}/batch=*").drop("batch")
-    except Exception:
+    """All batches written to ``folder``; none where the stream had no batch yet."""
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).drop("batch")
 
 
 def _run(query_builder, checkpoint: str):
@@ -101,7 +107,7 @@ def score_stream(spark: SparkSession, root: str, work: str, source: str | None =
     out_dir = f"{work}/answers"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select("request_id", R.parse(F.col("body")).alias("_v"))
+        b = unanswered(batch, out_dir, batch_id).select("request_id", R.parse(F.col("body")).alias("_v"))
         b, c1 = _with_categories(b, ECOM, cats1, root, "_k1_")
         b = b.withColumn("valid", field_problems(F.col("_v"), ECOM, c1).isNull())
         scored = score_valid(b.where("valid"), model, ECOM)
@@ -138,7 +144,7 @@ def serve(spark: SparkSession, root: str, work: str, source: str | None = None,
     log_dir, reject_dir, answer_dir = f"{work}/prediction_log", f"{work}/rejected", f"{work}/answers"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select("request_id", "ts", "endpoint", "body", R.parse(F.col("body")).alias("_v"))
+        b = unanswered(batch, answer_dir, batch_id).select("request_id", "ts", "endpoint", "body", R.parse(F.col("body")).alias("_v"))
         b = b.withColumn("target", target_dataset(F.col("endpoint"), F.col("_v")).cast("int"))
         b, c1 = _with_categories(b, ECOM, cats1, root, "_k1_")
         b, c2 = _with_categories(b, TELCO, cats2, root, "_k2_")
@@ -207,7 +213,7 @@ def refresh(spark: SparkSession, versions_root: str, work: str, source: str, fil
     def handle(batch: DataFrame, batch_id: int) -> None:
         lookup = version_lookup(read_table(spark, versions_root, "model_versions"))
         v = R.parse(F.col("body"))
-        b = batch.select("request_id", "ts", R.key_count(v).alias("k")).where("k >= 1")
+        b = unanswered(batch, out_dir, batch_id).select("request_id", "ts", R.key_count(v).alias("k")).where("k >= 1")
         ds = R.route_dataset(F.col("k")).cast("int")
         out = b.select("request_id", ds.alias("dataset"), "ts").select("request_id", "dataset", version_at(F.col("ts"), F.col("dataset"), lookup).alias("model_version"))
         _write_batch(out, out_dir, batch_id)
@@ -227,12 +233,7 @@ def refresh_model_job(spark: SparkSession, root: str) -> DataFrame:
 
 def log_status_stream(spark: SparkSession, source: str, work: str, file_glob: str | None = "prediction_log.parquet", max_files: int | None = None) -> DataFrame:
     """Running count and newest entry of the log, kept in checkpointed state."""
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(source)
+    stream = file_stream(spark, LOG_SCHEMA, source, file_glob, max_files)
     agg = stream.agg(F.count("*").alias("n_records"), F.max(F.struct("ts", "log_id", "prediction")).alias("_m"))
     out_dir = f"{work}/status"
 

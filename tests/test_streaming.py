@@ -45,6 +45,29 @@ def test_restart_repeats_no_request(spark, sf001, tmp_path):
     assert rejected.count() == again.where("status = 'rejected'").count()
 
 
+def test_table_of_interleaved_part_files_loses_no_request(spark, sf001, tmp_path):
+    """Four part files whose times interleave, one per micro-batch, with retries across batches."""
+    reqs = read_requests(spark, sf001)
+    parts = reqs.withColumn("part", F.col("request_id") % 4)
+    retries = reqs.where("request_id % 50 = 0").withColumn("part", (F.col("request_id") + 1) % 4)
+    parts.unionByName(retries).repartition(4, "part").drop("part").write.parquet(f"{tmp_path}/score_requests.parquet")
+    want = {r.request_id for r in reqs.select("request_id").distinct().collect()}
+    for _ in range(2):  # the second run restarts from the checkpoint
+        out = scoring.score_stream(spark, sf001, f"{tmp_path}/work", source=str(tmp_path), max_files=1)
+        got = [r.request_id for r in out.select("request_id").collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
+def test_log_stored_as_a_folder_is_appended_once(spark, sf001, tmp_path):
+    from churnkit.sources import prediction_log
+
+    log = prediction_log.read_log(spark, sf001)
+    log.repartition(3).write.parquet(f"{tmp_path}/prediction_log.parquet")
+    prediction_log.append_stream(spark, str(tmp_path), f"{tmp_path}/table", f"{tmp_path}/at", max_files=1, file_glob="prediction_log.parquet")
+    got = [r.request_id for r in prediction_log.read_appended(spark, f"{tmp_path}/table").select("request_id").collect()]
+    assert sorted(got) == sorted(r.request_id for r in log.select("request_id").distinct().collect())
+
+
 def test_version_as_of_request_time(spark):
     t = dt.datetime
     lookup = {1: [(t(2026, 1, 1), 3), (t(2026, 3, 1), 8)], 2: [(t(2026, 2, 1), 5)]}
@@ -68,7 +91,7 @@ def test_refresh_picks_up_a_new_version(spark, sf001, tmp_path):
 
     versions_root = tmp_path / "versions"
     versions_root.mkdir()
-    shutil.copy(f"{sf001}/model_versions.parquet", versions_root / "model_versions.parquet")
+    shutil.copyfile(f"{sf001}/model_versions.parquet", versions_root / "model_versions.parquet")
     src = tmp_path / "src"
     reqs = read_requests(spark, sf001)
     reqs.where(F.col("request_id") % 2 == 0).coalesce(1).write.parquet(f"{src}/a")
