@@ -47,6 +47,11 @@ class PieceModel:
         self.bytes = {i: int(self.texts[i][3:-1], 16) for i in range(size) if self.tokenizer.is_byte(i)}
         self.byte_ids = {b: i for i, b in self.bytes.items()}
         self.special = {i for i in range(size) if self.tokenizer.is_control(i) or self.tokenizer.is_unknown(i) or self.tokenizer.is_unused(i)}
+        # What an id always decodes to; None for a byte that may be part of a character.
+        self.plain_texts = [
+            "" if i in self.special else text if i not in self.bytes else chr(self.bytes[i]) if self.bytes[i] < 128 else None
+            for i, text in enumerate(self.texts)
+        ]
         usable = [i for i in range(size) if i not in self.special and i not in self.bytes]
         self.scores = [np.float32(self.tokenizer.get_score(i)) for i in range(size)]
         self.unknown_score = min(self.scores[i] for i in usable) - np.float32(10)
@@ -74,6 +79,10 @@ class PieceModel:
 
     def decode(self, ids: list[int]) -> str:
         """The text of some ids. Bytes that aren't UTF-8 become U+FFFD."""
+        try:
+            return "".join(map(self.plain_texts.__getitem__, ids)).removeprefix(SPACE).replace(SPACE, " ")
+        except TypeError:  # some bytes belong together
+            pass
         out, raw = [], bytearray()
         for i in ids:
             if i in self.bytes:
@@ -102,7 +111,7 @@ class PieceModel:
             else:
                 if len(words) >= REMEMBERED:
                     words.clear()
-                words[word] = ids = tuple(i for part in self._stream(word) for i in part)
+                words[word] = ids = self._word(word)
                 yield ids
 
     def _stays(self, last: int, new: int) -> bool:
@@ -116,6 +125,19 @@ class PieceModel:
             answer = self.pairs[key] = self.plain.encode("".join(self.texts[i] for i in both)) == both
         return answer
 
+    def _word(self, word: str) -> tuple[int, ...]:
+        """``_stream`` for one short word and a BPE model, whose segmentations need no totals."""
+        piece, start, done = [_NOTHING] * (len(word) + 1), list(range(-1, len(word))), 0
+        known, stays = self.pairs.get, self._stays
+        for last, (new, size) in self.automaton.iter(word):
+            end = last + 1
+            if end != done:
+                before = piece[end - size]
+                answer = known(before << 32 | new)
+                if answer or answer is None and stays(before, new):
+                    piece[end], start[end], done = new, end - size, end
+        return self._ids(word, 0, start, piece, len(word))
+
     def _stream(self, text: str) -> Iterator[tuple[int, ...]]:
         """Ids of a normalized text, in the order and as soon as they are certain."""
         base = 0  # all that lies before it is given out

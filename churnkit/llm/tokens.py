@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from churnkit.llm.pieces import piece_model
 from churnkit.spec import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
+#: Encoded texts given back at once.
+ROWS_AT_ONCE = 200
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -46,12 +49,19 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = piece_model(model)
         for batch in batches:
-            for doc, value in zip(batch["doc_id"].cast(pa.int64()), batch["text"]):
-                text = value.as_py() or ""
-                ids = pieces.encode(text)
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                rows, restored = [], []
+                for value in part["text"]:
+                    text = value.as_py() or ""
+                    ids = pieces.encode(text)
+                    rows.append(np.array(ids, dtype=np.int32))
+                    restored.append(pieces.decode(ids) == text)
+                sizes = np.array([len(r) for r in rows])
+                offsets = np.concatenate(([0], np.cumsum(sizes))).astype(np.int32)
                 yield pa.record_batch({
-                    "doc_id": pa.array([doc.as_py()], pa.int64()), "n_tokens": pa.array([len(ids)], pa.int64()),
-                    "ids": pa.array([ids], pa.list_(pa.int32())), "restored": pa.array([pieces.decode(ids) == text]),
+                    "doc_id": part["doc_id"].cast(pa.int64()), "n_tokens": pa.array(sizes, pa.int64()),
+                    "ids": pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows))), "restored": pa.array(restored),
                 })
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long, ids array<int>, restored boolean")
