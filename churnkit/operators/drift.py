@@ -235,7 +235,11 @@ def drift_numeric_job(spark: SparkSession, root: str) -> DataFrame:
 
 def drift_numeric_sketch_job(spark: SparkSession, root: str) -> DataFrame:
     """Sketch-based Kolmogorov-Smirnov statistic for logs too large for exact ranks."""
-    return ks_sketch(long_numeric(_sides(spark, root), _numeric_names()))
+    found = ks_sketch(long_numeric(_sides(spark, root), _numeric_names()))
+    return _all_fields(spark, _numeric_names()).join(found, "field", "left").select(
+        "field", F.coalesce("n_reference", F.lit(0)).cast("bigint").alias("n_reference"),
+        F.coalesce("n_target", F.lit(0)).cast("bigint").alias("n_target"), "statistic",
+    )
 
 
 def drift_categorical_job(spark: SparkSession, root: str) -> DataFrame:

@@ -83,7 +83,7 @@ def run_experiments(spark: SparkSession, root: str, store: ModelStore, families:
 
 
 def _load_if_saved(uri: str | None) -> PipelineModel | None:
-    if not uri or "://" in uri and not uri.startswith("file:"):
+    if not uri:
         return None
     try:
         return PipelineModel.load(uri)
