@@ -28,7 +28,7 @@ import sentencepiece
 
 SPACE = "▁"
 #: Words remembered by one worker process.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 #: Pairs whose answer is remembered by one worker process.
 PAIRS_REMEMBERED = 2_000_000
 #: Appended to a model file, sets add_dummy_prefix (field 3 of the normalizer's settings, field 3) to false.
