@@ -13,9 +13,11 @@ the sort as soon as its group is settled, so most never reach the last pass:
    same block, all of its suffixes repeat. A block alone under its leading
    digit has no repeats.
 3. The last digit, all ``DEPTH`` bytes, is needed only where different blocks
-   share a leading digit: at the edges of repeated passages.
+   share a leading digit: at the edges of repeated passages. Equal suffixes
+   share that digit too, so the bytes of such blocks move once, by the leading
+   digit, and become single suffixes only inside the task that sorts them.
 
-Each pass is one shuffle by the digit, read in order with constant memory.
+Each pass is read in order with constant memory.
 """
 
 from __future__ import annotations
@@ -36,7 +38,13 @@ DEPTH, GRAM = 50, 16
 _STEP = 1 << 16  # suffixes hashed at once
 _RAW = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
+_NO_ID = -(1 << 63)
 BLOCKS = "digit long, block long, doc_id long, start long, size int"
+_DIGIT_BITS = 40
+#: Ranges of the leading digit per shuffle partition; blocks of one range travel packed.
+_RANGES = 8
+_TOGETHER = 1 << 17  # blocks packed at once
+_MASK_BITS = 63  # neighbouring suffixes that travel as bits of one number
 
 
 def _sums(data: np.ndarray) -> np.ndarray:
@@ -62,19 +70,51 @@ def _blocks(data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarr
             span += step
         first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
         size = np.diff(np.append(first, len(least)))
+        # Least hashes crowd near zero; mixed again, they fill all ranges evenly.
         # Fewer bits move less; the block's own hash covers its digit, so 96 bits decide.
-        yield least[first] >> np.uint64(24), _hashes(sums, first, first + size + DEPTH - 1) >> np.uint64(8), first + at, size
+        yield mix(least[first]) >> np.uint64(64 - _DIGIT_BITS), _hashes(sums, first, first + size + DEPTH - 1) >> np.uint64(8), first + at, size
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Blocks of all texts, one column each, about _TOGETHER at a time: (digit, block, doc_id, start, size)."""
+    found, count = [], 0
     for batch in batches:
-        found = [(d, *b) for d, t in zip(batch["doc_id"].to_pylist(), utf8(batch["text"])) for b in _blocks(t)]
-        if found:
-            doc = np.repeat(np.array([f[0] for f in found]), [len(f[1]) for f in found])
-            digit, block, start, size = (np.concatenate([f[k] for f in found]) for k in range(1, 5))
-            yield pa.record_batch({
-                "digit": digit.view(np.int64), "block": block.view(np.int64), "doc_id": doc, "start": start, "size": size.astype(np.int32),
-            })
+        for doc, text in zip(batch["doc_id"].to_pylist(), utf8(batch["text"])):
+            for digit, block, start, size in _blocks(text):
+                found.append(np.stack([digit.view(np.int64), block.view(np.int64), np.full(len(start), doc), start, size]))
+                count += len(start)
+                if count >= _TOGETHER:
+                    yield np.concatenate(found, axis=1)
+                    found, count = [], 0
+    if found:
+        yield np.concatenate(found, axis=1)
+
+
+def _pack_blocks(ranges: int):
+    """Blocks in order of their digits, packed by digit range: a third of the size that rows take."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _split(batches):
+            rows = rows[:, np.argsort(rows[0])]
+            place = rows[0] * ranges >> _DIGIT_BITS
+            first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
+            packed = []
+            for part in np.split(rows, first[1:], axis=1):
+                part[0, 1:] = np.diff(part[0])
+                # Bytes of equal weight side by side, so that the empty ones compress away.
+                planes = np.ascontiguousarray(part).view(np.uint8).reshape(len(part), -1, 8).transpose(0, 2, 1)
+                packed.append(zstandard.compress(planes.tobytes(), 1))
+            yield pa.record_batch({"place": place[first], "blocks": pa.array(packed, pa.binary())})
+
+    return run
+
+
+def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for packed in batch["blocks"]:
+            planes = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8).reshape(5, 8, -1).transpose(0, 2, 1)
+            digit, block, doc, start, size = np.ascontiguousarray(planes).view(np.int64)[..., 0]
+            yield pa.record_batch({"digit": np.cumsum(digit), "block": block, "doc_id": doc, "start": start, "size": size.astype(np.int32)})
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +127,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.RecordBatch] = []
 
     def tagged(rows: pa.RecordBatch, repeated: bool) -> pa.RecordBatch:
-        return rows.select(["doc_id", "start", "size"]).append_column("repeated", pa.array(np.full(len(rows), repeated)))
+        return rows.select(["digit", "doc_id", "start", "size"]).append_column("repeated", pa.array(np.full(len(rows), repeated)))
 
     for batch in batches:
         if not len(batch):
@@ -112,21 +152,14 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held.append(batch.filter(pa.array(~repeated & (group == group[-1]))))
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each suffix of the open blocks, with the hash of its first DEPTH bytes."""
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes that the suffixes of each open block cover."""
     for batch in batches:
         for doc, packed, spans in zip(batch["doc_id"].to_pylist(), batch["packed"], batch["spans"]):
-            data = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
-            start, size = (spans.values.field(k).to_numpy() for k in range(2))
-            hashes, places = [], []
-            for at in np.unique(start // _STEP * _STEP):
-                here = start // _STEP * _STEP == at
-                place = np.repeat(start[here] - np.cumsum(size[here]) + size[here], size[here]) + np.arange(size[here].sum())
-                sums = _sums(data[at : at + _STEP + DEPTH - 1])
-                hashes.append(_hashes(sums, place - at, place - at + DEPTH))
-                places.append(place)
-            where = np.concatenate(places)
-            yield pa.record_batch({"suffix": np.concatenate(hashes).view(np.int64), "doc_id": np.full(len(where), doc), "start": where})
+            data = zstandard.decompress(packed.as_py())
+            digit, start, size = (spans.values.field(k) for k in range(3))
+            covered = [data[a : a + n + DEPTH - 1] for a, n in zip(start.to_pylist(), size.to_pylist())]
+            yield pa.record_batch({"digit": digit, "doc_id": np.full(len(covered), doc), "start": start, "covered": pa.array(covered, pa.binary())})
 
 
 def _later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,7 +187,10 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             data = np.frombuffer(zstandard.decompress(packed.as_py()), np.uint8)
             gone = np.zeros(len(data) + 1, dtype=np.int64)
             if spans.is_valid:
-                start, size = (spans.values.field(k).to_numpy() for k in range(2))
+                start, size, single = (spans.values.field(k).to_numpy() for k in range(3))
+                row, place = np.nonzero(single[:, None] >> np.arange(_MASK_BITS) & 1)
+                start = np.concatenate([start[single == 0], start[row] + place])
+                size = np.concatenate([size[single == 0], np.ones_like(place)])
                 np.add.at(gone, start, 1)
                 np.add.at(gone, start + size + DEPTH - 1, -1)
             gone = np.cumsum(gone)[:-1] > 0
@@ -174,23 +210,33 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Needs unique integer ``doc_id`` and ``text``; other columns are ignored.
     Strings never cross documents and are judged on the input, so removal does not
     depend on order. The first of equal texts stays whole. A null text counts
-    as an empty one. Cuts may split a multi-byte character, so ``kept`` is binary.
+    as an empty one, a null id as the smallest. Cuts may split a multi-byte character, so ``kept`` is binary.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ordered = docs.mapInArrow(_split, BLOCKS).repartition("digit").sortWithinPartitions("digit", "block", "doc_id")
-    settled = keep(ordered.mapInArrow(_settle, "doc_id long, start long, size int, repeated boolean"), "repeated-blocks")
-
-    # Both joins read this one exchange of the texts.
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.mapInArrow(_pack, "doc_id long, packed binary").repartition(partitions, "doc_id")
-    by_doc = lambda rows: rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    edges = texts.join(by_doc(settled.where("not repeated")), "doc_id").select("doc_id", "packed", "spans")
-    suffixes = edges.mapInArrow(_suffixes, "suffix long, doc_id long, start long").repartition("suffix")
-    single = suffixes.sortWithinPartitions("suffix", "doc_id").mapInArrow(_later, "doc_id long, start long")
-    repeated = settled.where("repeated").select("doc_id", "start", "size").unionByName(single.withColumn("size", F.lit(1)))
-    return texts.join(by_doc(repeated), "doc_id", "left").select("doc_id", "packed", "spans").mapInArrow(
-        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    moved = docs.mapInArrow(_pack_blocks(partitions * _RANGES), "place long, blocks binary").repartition(partitions, "place")
+    ordered = moved.mapInArrow(_unpack_blocks, BLOCKS).sortWithinPartitions("digit", "block", "doc_id")
+    settled = keep(ordered.mapInArrow(_settle, "digit long, doc_id long, start long, size int, repeated boolean"), "repeated-blocks")
+
+    # Both joins read this one exchange of the texts: an id that can't be null needs no filter before the inner one.
+    texts = docs.mapInArrow(_pack, "doc_id long not null, packed binary").repartition(partitions, "doc_id")
+    by_doc = lambda rows, *columns: rows.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("spans"))
+    edges = texts.join(by_doc(settled.where("not repeated"), "digit", "start", "size"), "doc_id").select("doc_id", "packed", "spans")
+    covered = edges.mapInArrow(_cut, "digit long, doc_id long, start long, covered binary").repartition(partitions, "digit")
+    places = covered.select("doc_id", "start", "covered", F.explode(F.sequence(F.lit(0), F.length("covered") - DEPTH)).alias("at"))
+    suffixes = places.select(
+        F.xxhash64(F.substring("covered", F.col("at") + 1, DEPTH)).alias("suffix"), "doc_id", (F.col("start") + F.col("at")).alias("start")
     )
+    later = suffixes.sortWithinPartitions("suffix", "doc_id").mapInArrow(_later, "doc_id long, start long")
+    masks = later.groupBy("doc_id", (F.col("start") - F.col("start") % _MASK_BITS).alias("low")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(start % {_MASK_BITS} as int))")).alias("single")
+    )
+    repeated = settled.where("repeated").select("doc_id", "start", "size", F.lit(0).cast("long").alias("single")).unionByName(
+        masks.select("doc_id", F.col("low").alias("start"), F.lit(0).alias("size"), "single")
+    )
+    return texts.join(by_doc(repeated, "start", "size", "single"), "doc_id", "left").select("doc_id", "packed", "spans").mapInArrow(
+        _remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    ).withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
 
 
 def deduplicated_documents(spark: SparkSession, root: str) -> DataFrame:
