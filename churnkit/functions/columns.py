@@ -95,3 +95,20 @@ def pearson(x: Column, y: Column) -> Column:
     constant = (F.min(xs) == F.max(xs)) | (F.min(ys) == F.max(ys))
     # Clamp rounding noise so that r(a, a) is exactly 1.
     return F.when(~constant, F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+
+
+def bin_edges(lo: Column, hi: Column, b: Column, bins: int) -> tuple[Column, Column]:
+    """Lower and upper edge of equal-width bin ``b`` of [lo, hi]."""
+    width = (hi - lo) / F.lit(float(bins))
+    return lo + b * width, lo + (b + 1) * width
+
+
+def bin_of(v: Column, lo: Column, hi: Column, bins: int) -> Column:
+    """The bin of v in [lo, hi] by the edges of ``bin_edges``; the maximum lands in the last bin.
+
+    Division can round a value on an edge into the neighbouring bin, so the edges decide.
+    """
+    near = F.floor((v - lo) / ((hi - lo) / F.lit(float(bins))))
+    low, high = bin_edges(lo, hi, near, bins)
+    exact = F.when(v < low, near - 1).when(v >= high, near + 1).otherwise(near)
+    return F.greatest(F.least(exact, F.lit(bins - 1)), F.lit(0)).cast("int")

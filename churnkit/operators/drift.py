@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnkit.functions import records as R
-from churnkit.functions.columns import col, is_numeric
+from churnkit.functions.columns import bin_edges, bin_of, col, is_numeric
 from churnkit.functions.stats import chi2_pvalue, drift_category, ks_pvalue
 from churnkit.sources.prediction_log import ecom_sides, read_log
 from churnkit.spec import ECOM
@@ -187,16 +187,16 @@ def double_histogram(long: DataFrame, fields: list[str], bins: int = 10) -> Data
         F.when(F.col("mn") == F.col("mx"), F.col("mn") - 0.5).otherwise(F.col("mn")).alias("lo_"),
         F.when(F.col("mn") == F.col("mx"), F.col("mx") + 0.5).otherwise(F.col("mx")).alias("hi_"),
     )
-    width = (F.col("hi_") - F.col("lo_")) / F.lit(float(bins))
     # One row per field: a fixed, small broadcast.
     binned = data.join(F.broadcast(ranges), "field").select(
-        "field", "side", F.least(F.floor((F.col("value") - F.col("lo_")) / width), F.lit(bins - 1)).cast("int").alias("bin")
+        "field", "side", bin_of(F.col("value"), F.col("lo_"), F.col("hi_"), bins).alias("bin")
     ).groupBy("field", "bin").agg(
         F.count_if(F.col("side") == REFERENCE).alias("n_reference"), F.count_if(F.col("side") == TARGET).alias("n_target")
     )
     grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
+    lo, hi = bin_edges(F.col("lo_"), F.col("hi_"), F.col("bin"), bins)
     return grid.join(binned, ["field", "bin"], "left").select(
-        "field", F.col("bin").cast("int"), (F.col("lo_") + F.col("bin") * width).alias("lo"), (F.col("lo_") + (F.col("bin") + 1) * width).alias("hi"),
+        "field", F.col("bin").cast("int"), lo.alias("lo"), hi.alias("hi"),
         F.coalesce("n_reference", F.lit(0)).cast("bigint").alias("n_reference"), F.coalesce("n_target", F.lit(0)).cast("bigint").alias("n_target"),
     )
 
@@ -326,13 +326,11 @@ DOUBLE_HISTOGRAM_SQL = _SIDES_SQL + """,
 l AS (SELECT * FROM (""" + _num_sql("Tenure", False) + "\nUNION ALL\n" + _num_sql("CashbackAmount", False) + """) WHERE value IS NOT NULL AND NOT isnan(value)),
 r AS (SELECT field, CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
              CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi FROM l GROUP BY field),
-b AS (SELECT l.field, least(floor((l.value - r.lo) / ((r.hi - r.lo) / 10.0)), 9)::INTEGER AS bin,
-             count(*) FILTER (WHERE side = 'reference') AS nr, count(*) FILTER (WHERE side = 'target') AS nt
-      FROM l JOIN r USING (field) GROUP BY ALL),
-g AS (SELECT r.*, unnest(range(0, 10))::INTEGER AS bin FROM r)
-SELECT g.field, g.bin, g.lo + g.bin * ((g.hi - g.lo) / 10.0) AS lo, g.lo + (g.bin + 1) * ((g.hi - g.lo) / 10.0) AS hi,
-       coalesce(b.nr, 0)::BIGINT AS n_reference, coalesce(b.nt, 0)::BIGINT AS n_target
-FROM g LEFT JOIN b ON g.field = b.field AND g.bin = b.bin
+g AS (SELECT r.*, unnest(range(0, 10))::INTEGER AS bin FROM r),
+e AS (SELECT field, bin, lo + bin * ((hi - lo) / 10.0) AS lo, lo + (bin + 1) * ((hi - lo) / 10.0) AS hi FROM g)
+SELECT e.field, e.bin, e.lo, e.hi, count(*) FILTER (WHERE side = 'reference') AS n_reference, count(*) FILTER (WHERE side = 'target') AS n_target
+FROM e LEFT JOIN l ON e.field = l.field AND (l.value >= e.lo OR e.bin = 0) AND (l.value < e.hi OR e.bin = 9)
+GROUP BY ALL
 """
 
 DISTRIBUTION_DIFFERENCE_SQL = _SIDES_SQL + """,

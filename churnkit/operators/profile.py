@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from churnkit.functions.columns import col, is_missing, is_numeric, numeric_columns, pearson, present, simple_type, string_columns
+from churnkit.functions.columns import bin_edges, bin_of, col, is_missing, is_numeric, numeric_columns, pearson, present, simple_type, string_columns
 from churnkit.plans.quantiles import exact_quantiles
 from churnkit.spec import ECOM, TELCO, read_table
 
@@ -191,9 +191,10 @@ def _pair_moments(columns: list[str]):
             sa += xz.T @ mf
             saa += (xz * xz).T @ mf
             sab += xz.T @ xz
-            both = m[:, :, None] & m[:, None, :]
-            mn = np.minimum(mn, np.where(both, x[:, :, None], np.inf).min(axis=0, initial=np.inf))
-            mx = np.maximum(mx, np.where(both, x[:, :, None], -np.inf).max(axis=0, initial=-np.inf))
+            for j in range(k):
+                rows = m[:, j : j + 1] & m
+                mn[:, j] = np.minimum(mn[:, j], np.where(rows, x, np.inf).min(axis=0, initial=np.inf))
+                mx[:, j] = np.maximum(mx[:, j], np.where(rows, x, -np.inf).max(axis=0, initial=-np.inf))
         yield pd.DataFrame({"pos": np.arange(k * k), "n": n.ravel(), "sa": sa.ravel(), "saa": saa.ravel(), "sab": sab.ravel(),
                             "mn": mn.ravel(), "mx": mx.ravel()})
 
@@ -203,14 +204,18 @@ def _pair_moments(columns: list[str]):
 def corr_matrix(df: DataFrame, exclude: tuple = ("CustomerID",)) -> DataFrame:
     """Pearson r for every ordered pair of numeric columns, pairwise complete.
 
-    One scan: each task reduces its rows to k x k moment matrices with NumPy,
-    and a grouped sum over the k*k cells (a few kilobytes per task) combines
-    them. A side that is constant over the complete pairs gives NULL.
+    A first aggregate finds the column means, so that moments are taken around
+    them and large values lose no digits. Then each task reduces its rows to
+    k x k moment matrices with NumPy, and a grouped sum over the k*k cells (a few
+    kilobytes per task) combines them. A side that is constant over the complete pairs gives NULL.
     """
     columns = numeric_columns(df, exclude)
     k = len(columns)
-    clean = df.select(*[present(df, c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)])
     names = [f"c{i}" for i in range(k)]
+    clean = df.select(*[present(df, c).cast("double").alias(n) for n, c in zip(names, columns)])
+    means = clean.agg(F.count("*"), *[F.avg(n).alias(n) for n in names]).first()
+    centres = {n: means[n] for n in names if means[n] is not None and math.isfinite(means[n])}
+    clean = clean.select(*[(F.col(n) - F.lit(centres.get(n, 0.0))).alias(n) for n in names])
     parts = clean.mapInPandas(_pair_moments(names), "pos long, n double, sa double, saa double, sab double, mn double, mx double")
     cells = parts.groupBy("pos").agg(
         F.sum("n").alias("n"), F.sum("sa").alias("sa"), F.sum("saa").alias("saa"), F.sum("sab").alias("sab"),
@@ -251,17 +256,6 @@ def numeric_but_categorical(df: DataFrame, max_distinct: int = 10) -> DataFrame:
     return _stack(one, structs).where(F.col("n_distinct") < max_distinct)
 
 
-def _bin(v: Column, lo: Column, hi: Column, bins: int) -> Column:
-    """Equal-width bin of v in [lo, hi]; the maximum lands in the last bin."""
-    width = (hi - lo) / F.lit(float(bins))
-    return F.least(F.floor((v - lo) / width), F.lit(bins - 1)).cast("int")
-
-
-def _edges(lo: Column, hi: Column, b: Column, bins: int) -> tuple[Column, Column]:
-    width = (hi - lo) / F.lit(float(bins))
-    return lo + b * width, lo + (b + 1) * width
-
-
 def column_distributions(df: DataFrame, n_lower: int = 1, n_upper: int = 1000, bins: int = 10) -> DataFrame:
     """Value counts of text columns and histograms of numeric columns of
     moderate cardinality (n_lower < distinct < n_upper)."""
@@ -283,10 +277,10 @@ def column_distributions(df: DataFrame, n_lower: int = 1, n_upper: int = 1000, b
         ranges = spark.createDataFrame([(c, lo, hi) for c, lo, hi in nums], "column string, _min double, _max double")
         cells = long_values(df, [c for c, _, _ in nums], as_text=False)
         binned = cells.join(F.broadcast(ranges), "column").select(
-            "column", _bin(F.col("value"), F.col("_min"), F.col("_max"), bins).alias("bin")
+            "column", bin_of(F.col("value"), F.col("_min"), F.col("_max"), bins).alias("bin")
         ).groupBy("column", "bin").agg(F.count("*").alias("n"))
         grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        lo, hi = _edges(F.col("_min"), F.col("_max"), F.col("bin"), bins)
+        lo, hi = bin_edges(F.col("_min"), F.col("_max"), F.col("bin"), bins)
         hist = grid.join(binned, ["column", "bin"], "left").select(
             "column", F.col("bin").cast("string").alias("item"), lo.alias("lo"), hi.alias("hi"), F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
         )
@@ -319,10 +313,10 @@ def histogram_by_class(df: DataFrame, column: str = "Tenure", label: str = "Chur
     ranges_all = views[0].unionByName(views[1])
     # Two rows per class: a size bound of 2 * (number of label values).
     binned = data.join(F.broadcast(ranges_all), "_y").select(
-        "view", "_y", _bin(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("bin")
+        "view", "_y", bin_of(F.col("_v"), F.col("_lo"), F.col("_hi"), bins).alias("bin")
     ).groupBy("view", "_y", "bin").agg(F.count("*").alias("n"))
     grid = ranges_all.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-    lo, hi = _edges(F.col("_lo"), F.col("_hi"), F.col("bin"), bins)
+    lo, hi = bin_edges(F.col("_lo"), F.col("_hi"), F.col("bin"), bins)
     return grid.join(binned, ["view", "_y", "bin"], "left").select(
         "view", F.col("_y").alias(label), F.col("bin").cast("int").alias("bin"), lo.alias("lo"), hi.alias("hi"),
         F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
@@ -681,12 +675,11 @@ c AS (SELECT y, min(v) AS own_min, max(v) AS own_max FROM d GROUP BY y),
 r0 AS (SELECT y, 'shared' AS view, (SELECT min(v) FROM d) AS lo, (SELECT max(v) FROM d) AS hi FROM c
        UNION ALL SELECT y, 'own', own_min, own_max FROM c),
 r AS (SELECT y, view, CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS lo, CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END AS hi FROM r0),
-b AS (SELECT r.view, r.y, least(floor((d.v - r.lo) / ((r.hi - r.lo) / 30.0)), 29)::INTEGER AS bin, count(*) AS n
-      FROM d JOIN r ON d.y = r.y GROUP BY ALL),
-g AS (SELECT r.*, unnest(range(0, 30))::INTEGER AS bin FROM r)
-SELECT g.view, g.y AS Churn, g.bin, g.lo + g.bin * ((g.hi - g.lo) / 30.0) AS lo, g.lo + (g.bin + 1) * ((g.hi - g.lo) / 30.0) AS hi,
-       coalesce(b.n, 0)::BIGINT AS n
-FROM g LEFT JOIN b ON g.view = b.view AND g.y = b.y AND g.bin = b.bin
+g AS (SELECT r.*, unnest(range(0, 30))::INTEGER AS bin FROM r),
+e AS (SELECT view, y, bin, lo + bin * ((hi - lo) / 30.0) AS lo, lo + (bin + 1) * ((hi - lo) / 30.0) AS hi FROM g)
+SELECT e.view, e.y AS Churn, e.bin, e.lo, e.hi, count(d.v) AS n
+FROM e LEFT JOIN d ON e.y = d.y AND (d.v >= e.lo OR e.bin = 0) AND (d.v < e.hi OR e.bin = 29)
+GROUP BY ALL
 """
 
 DENSITY_BY_CLASS_SQL = """
@@ -714,7 +707,7 @@ def _column_distributions_sql() -> str:
         v = f"{_present_sql(c)}::DOUBLE"
         nums.append(
             f"SELECT '{c}' AS \"column\", b::VARCHAR AS item, lo + b * ((hi - lo) / 10.0) AS lo, lo + (b + 1) * ((hi - lo) / 10.0) AS hi, "
-            f"(SELECT count(*) FROM ecom_customers WHERE {v} IS NOT NULL AND least(floor(({v} - r.lo) / ((r.hi - r.lo) / 10.0)), 9) = b) AS n "
+            f"(SELECT count(*) FROM ecom_customers WHERE {v} IS NOT NULL AND ({v} >= r.lo + b * ((r.hi - r.lo) / 10.0) OR b = 0) AND ({v} < r.lo + (b + 1) * ((r.hi - r.lo) / 10.0) OR b = 9)) AS n "
             f"FROM (SELECT min({v}) AS lo, max({v}) AS hi, count(DISTINCT {v}) AS d FROM ecom_customers) r, range(0, 10) g(b) "
             f"WHERE r.d > 1 AND r.d < 1000"
         )

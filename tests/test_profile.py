@@ -105,3 +105,18 @@ def test_full_profiles_against_sql(spark, folder, request):
     root = request.getfixturevalue(folder)
     assert_same(profile.profile_job(spark, root), duck(root, profile.PROFILE_SQL))
     assert_same(profile.explore_customers_job(spark, root), duck(root, profile.EXPLORE_CUSTOMERS_SQL))
+
+
+def test_values_on_an_edge_follow_the_returned_edges(spark):
+    rows = [(0, float(v)) for v in range(47)]
+    bins = profile.histogram_by_class(spark.createDataFrame(rows, "Churn int, Tenure double"), bins=30).where("view = 'own'").collect()
+    for b in bins:
+        inside = [v for _, v in rows if b["lo"] <= v and (v < b["hi"] or b["bin"] == 29)]
+        assert b["n"] == len(inside), b
+
+
+def test_correlation_of_large_values_with_a_small_spread(spark):
+    x = [1e8 + 0.1 * i for i in range(20)]
+    y = [1e8 - 0.1 * i + 0.05 * (i % 3) for i in range(20)]
+    got = {(r["a"], r["b"]): r["r"] for r in profile.corr_matrix(spark.createDataFrame(list(zip(x, y)), "x double, y double")).collect()}
+    assert got["x", "y"] == pytest.approx(pd.Series(x).corr(pd.Series(y)), abs=1e-6)
