@@ -19,12 +19,12 @@ from pyspark.sql import types as T
 
 from churnkit.functions import records as R
 from churnkit.operators import drift, models
-from churnkit.operators.runs import ModelStore, best_runs
+from churnkit.operators.runs import ModelStore, best_runs, saved_model
 from churnkit.operators.split import head
 from churnkit.operators.stages import Preparation
 from churnkit.session import new_work_dir
 from churnkit.sources.prediction_log import read_log
-from churnkit.spec import ECOM, read_table
+from churnkit.spec import ECOM, TELCO, read_table
 
 RUN_COLUMNS = "classifier string, estimator string, balance boolean, run_id string, n_train bigint, n_test bigint, test_accuracy double, test_balanced_accuracy double"
 
@@ -82,26 +82,46 @@ def run_experiments(spark: SparkSession, root: str, store: ModelStore, families:
     return out
 
 
-def _load_if_saved(uri: str | None) -> PipelineModel | None:
-    if not uri:
-        return None
+#: Other names that recorded runs use for a family or a tuned value.
+RUN_NAMES = {"XGBClassifier": "GBTClassifier", "eta": "learning_rate"}
+
+
+def refit(spark: SparkSession, root: str, params: dict[str, str]) -> PipelineModel:
+    """The preparation and classifier of a recorded run, fitted anew with the values it was tuned to.
+
+    Values that the run did not record keep the family's defaults; a run without
+    a family counts as a decision tree.
+    """
+    named = {RUN_NAMES.get(k, k): v for k, v in params.items()}
+    family = named.get("classifier") or "DecisionTreeClassifier"
+    factory, axes = models.FAMILIES[RUN_NAMES.get(family, family)]
+    est = factory()
+    tuned = {est.getParam(mllib): type(values[0])(named[name]) for name, mllib, values in axes if named.get(name) not in (None, "None")}
+    spec = TELCO if named.get("dataset") == "2" else ECOM
+    data, prep = models.prepared_training_rows(spark, root, spec, balance=named.get("balance") == "True")
     try:
-        return PipelineModel.load(uri)
-    except Exception:
-        return None
+        return PipelineModel(stages=[prep, est.fit(data.where("split = 'train'"), tuned)])
+    finally:
+        data.unpersist()
+
 
+def promote_best(spark: SparkSession, root: str, store: ModelStore, dataset: int = 1) -> tuple[DataFrame, PipelineModel] | None:
+    """Publish the best active run of ``dataset`` over all runs, even if it is no
+    better than the current version. Returns the version row and the model read
+    back from its version folder; None and no change without a candidate.
 
-def promote_best(spark: SparkSession, store: ModelStore, dataset: int = 1) -> tuple[DataFrame | None, PipelineModel | None]:
-    """Publish the best active run of ``dataset`` over all runs; returns the
-    version row and the reloaded promoted model (None for runs without files)."""
+    A run whose files can't be read is fitted again from its recorded values;
+    the version's manifest says so.
+    """
     best = best_runs(store.runs()).where(F.col("dataset") == dataset).first()
     if best is None:
-        return None, None
-    model = _load_if_saved(best["model_uri"])
-    row = store.publish(dataset, {"run_id": best["run_id"], "model_uri": best["model_uri"]}, model)
-    version_dir = row.first()["model_uri"]
-    reloaded = _load_if_saved(f"{version_dir}/model") if model is not None else None
-    return row, reloaded
+        return None
+    model = saved_model(spark, best["model_uri"])
+    refitted = model is None
+    if refitted:
+        model = refit(spark, root, store.runs().where(F.col("run_id") == best["run_id"]).first()["params"])
+    row = store.publish(dataset, {"run_id": best["run_id"], "model_uri": best["model_uri"]}, model, refitted)
+    return row, PipelineModel.load(f"{row.first()['model_uri']}/model")
 
 
 def split_report(scored: DataFrame) -> DataFrame:
@@ -148,10 +168,7 @@ def train_and_promote_job(spark: SparkSession, root: str) -> DataFrame:
     best dataset-1 run and report the promoted model on the whole table."""
     store = ModelStore(spark, new_work_dir(spark, "training"), history_root=root)
     runs = run_experiments(spark, root, store, ["DecisionTreeClassifier"], models.SCORERS, (False,))
-    _, promoted = promote_best(spark, store, 1)
-    if promoted is None:
-        mine = max(runs, key=lambda r: (r["test_accuracy"], r["run_id"]))
-        promoted = PipelineModel.load(store.model_dir(mine["run_id"]))
+    _, promoted = promote_best(spark, root, store, 1)
     evaluate_on_splits(spark, root, promoted).write.mode("overwrite").parquet(f"{store.folder}/promoted_report")
     rows = [(r["estimator"], r["run_id"], r["n_train"], r["n_test"], r["test_accuracy"], r["test_balanced_accuracy"]) for r in runs]
     return spark.createDataFrame(rows, "estimator string, run_id string, n_train bigint, n_test bigint, test_accuracy double, test_balanced_accuracy double")
@@ -162,15 +179,20 @@ def experiment_sweep_job(spark: SparkSession, root: str) -> DataFrame:
     then promote the best dataset-1 run and evaluate it per split."""
     store = ModelStore(spark, new_work_dir(spark, "sweep"), history_root=root)
     runs = run_experiments(spark, root, store, list(models.FAMILIES), models.SCORERS, (False, True), models.SWEEP_GRIDS)
-    _, promoted = promote_best(spark, store, 1)
-    if promoted is None:
-        mine = max(runs, key=lambda r: (r["test_accuracy"], r["run_id"]))
-        promoted = PipelineModel.load(store.model_dir(mine["run_id"]))
+    _, promoted = promote_best(spark, root, store, 1)
     evaluate_on_splits(spark, root, promoted).write.mode("overwrite").parquet(f"{store.folder}/promoted_report")
     rows = [(r["classifier"], r["estimator"], r["balance"], r["run_id"], r["n_train"], r["n_test"], r["test_accuracy"], r["test_balanced_accuracy"]) for r in runs]
     return spark.createDataFrame(rows, RUN_COLUMNS)
 
 
+def promote_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the best dataset-1 run, with its model, as the next version in a fresh store."""
+    promoted = promote_best(spark, root, ModelStore(spark, new_work_dir(spark, "model-store"), history_root=root), 1)
+    if promoted is None:
+        return spark.createDataFrame([], "version int, dataset int, run_id string, model_name string")
+    return promoted[0].select("version", "dataset", "run_id", "model_name")
+
+
 def evaluate_promoted_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Fit a decision tree on the training split, publish it, reload it from
     its version folder and report each split."""
@@ -244,3 +266,14 @@ def check_log_drift_job(spark: SparkSession, root: str, n: int = 300) -> DataFra
     out.write.mode("overwrite").parquet(f"{folder}/report")
     return spark.read.parquet(f"{folder}/report")
 
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PROMOTE_MODEL_SQL = """
+WITH c AS (
+  SELECT run_id, metrics['test_accuracy_score'] AS s FROM experiment_runs
+  WHERE lifecycle_stage = 'active' AND params['dataset'] = '1' AND metrics['test_accuracy_score'] IS NOT NULL
+)
+SELECT (SELECT max(version) FROM model_versions) + 1 AS version, 1 AS dataset, run_id, 'churn-prediction' AS model_name
+FROM c ORDER BY s DESC, run_id LIMIT 1
+"""

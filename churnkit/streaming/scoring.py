@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from churnkit.functions import records as R
 from churnkit.operators.requests import REQUESTS_SCHEMA, categories_for, category_flags, field_problems, target_dataset
+from churnkit.operators.runs import ModelStore, current_models, saved_model
 from churnkit.operators.stages import Preparation
 from churnkit.session import file_stream, new_work_dir, path_exists
 from churnkit.sources.prediction_log import LOG_SCHEMA
@@ -129,21 +130,45 @@ def score_stream_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- serve end to end
 
 
-def current_versions(spark: SparkSession, root: str) -> dict[int, int]:
-    rows = read_table(spark, root, "model_versions").groupBy("dataset").agg(F.max("version").alias("v")).collect()
-    return {r["dataset"]: r["v"] for r in rows}
+class ServedModels:
+    """The newest published model of each dataset, with its version.
+
+    A dataset whose newest version has no readable files gets a depth-5 tree,
+    which is published first, so that the log names a version that exists.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, store: ModelStore):
+        self.store, self.versions, self.models = store, {}, {}
+        self.refresh()
+        for dataset, spec in ((1, ECOM), (2, TELCO)):
+            if dataset not in self.models:
+                store.publish(dataset, {"run_id": None}, train_dataset_model(spark, root, spec))
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Load versions published since the last call."""
+        for row in current_models(self.store.versions()).where("dataset IN (1, 2)").collect():
+            if row["version"] != self.versions.get(row["dataset"]):
+                model = saved_model(self.store.spark, f"{row['model_uri']}/model")
+                if model is not None:
+                    self.versions[row["dataset"]], self.models[row["dataset"]] = row["version"], model
 
 
 def serve(spark: SparkSession, root: str, work: str, source: str | None = None, file_glob: str | None = "score_requests.parquet",
-          max_files: int | None = None) -> DataFrame:
+          max_files: int | None = None, store: ModelStore | None = None) -> DataFrame:
     """Parse, route, validate with fallback, score, log accepted requests,
-    write rejects with a reason, and answer each request once."""
-    models = {1: train_dataset_model(spark, root, ECOM), 2: train_dataset_model(spark, root, TELCO)}
+    write rejects with a reason, and answer each request once.
+
+    Models come from ``store``, by default one in the work folder; a version
+    published there answers from the next micro-batch on.
+    """
+    served = ServedModels(spark, root, store or ModelStore(spark, f"{work}/models", history_root=root))
     cats1, cats2 = categories_for(spark, root)
-    versions = current_versions(spark, root)
     log_dir, reject_dir, answer_dir = f"{work}/prediction_log", f"{work}/rejected", f"{work}/answers"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        served.refresh()
+        models, versions = served.models, served.versions
         b = unanswered(batch, answer_dir, batch_id).select("request_id", "ts", "endpoint", "body", R.parse(F.col("body")).alias("_v"))
         b = b.withColumn("target", target_dataset(F.col("endpoint"), F.col("_v")).cast("int"))
         b, c1 = _with_categories(b, ECOM, cats1, root, "_k1_")

@@ -1,12 +1,15 @@
 import math
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from churnkit.operators import models
+from churnkit.operators.runs import ModelStore
 from churnkit.operators.stages import Preparation
 from churnkit.plans import flows
 from churnkit.spec import ECOM, read_table
+from churnkit.streaming.scoring import ServedModels
 
 
 def test_reloaded_model_predicts_the_same(spark, sf001):
@@ -128,3 +131,22 @@ def test_experiment_sweep_covers_the_grid(spark, sf001):
         else:
             assert (r["n_train"], r["n_test"]) == (n - math.ceil(n / 5), math.ceil(n / 5))
         assert 0.0 <= r["test_accuracy"] <= 1.0
+
+
+def test_promoted_version_holds_a_model_that_scores_every_row(spark, sf001, tmp_path):
+    store = ModelStore(spark, str(tmp_path), history_root=sf001)
+    row, model = flows.promote_best(spark, sf001, store)
+    customers = read_table(spark, sf001, "ecom_customers")
+    reloaded = PipelineModel.load(f"{row.first()['model_uri']}/model")
+    report = {r["split"]: r.asDict() for r in flows.evaluate_on_splits(spark, sf001, model).collect()}
+    assert report == {r["split"]: r.asDict() for r in flows.evaluate_on_splits(spark, sf001, reloaded).collect()}
+    assert report["all"]["n"] == customers.where("Churn IS NOT NULL").count() and report["train"]["accuracy"] > 0.8
+
+
+def test_served_models_follow_new_versions(spark, sf001, tmp_path):
+    store = ModelStore(spark, str(tmp_path), history_root=sf001)
+    served = ServedModels(spark, sf001, store)
+    before = dict(served.versions)
+    published = store.publish(1, {"run_id": "new"}, served.models[1]).first()["version"]
+    served.refresh()
+    assert served.versions == {1: published, 2: before[2]} and published > max(before.values())

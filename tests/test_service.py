@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnkit.operators import metrics, requests, runs
+from churnkit.plans import flows
 from churnkit.sources import prediction_log as plog
 
 from oracle import assert_same, duck
@@ -15,7 +16,7 @@ CASES = [
     (runs.top_runs_job, runs.TOP_RUNS_SQL),
     (runs.best_run_job, runs.BEST_RUN_SQL),
     (runs.model_info_job, runs.MODEL_INFO_SQL),
-    (runs.promote_model_job, runs.PROMOTE_MODEL_SQL),
+    (flows.promote_model_job, flows.PROMOTE_MODEL_SQL),
     (runs.service_status_job, runs.SERVICE_STATUS_SQL),
     (plog.log_status_job, plog.LOG_STATUS_SQL),
     (plog.scan_prediction_log_job, plog.SCAN_PREDICTION_LOG_SQL),
