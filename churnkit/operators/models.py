@@ -50,8 +50,8 @@ FAMILIES = {
     ),
 }
 
-# A few points per family for sweeps that run every family under every scorer.
-SWEEP_GRIDS = {
+# A few points per family, for a quick look at a table; too few to tune a model.
+SHORT_GRIDS = {
     "DecisionTreeClassifier": [("max_depth", "maxDepth", [5, 10]), ("min_samples_leaf", "minInstancesPerNode", [1, 5])],
     "RandomForestClassifier": [("n_estimators", "numTrees", [50]), ("max_features", "featureSubsetStrategy", ["sqrt"]), ("max_depth", "maxDepth", [6, 9])],
     "GBTClassifier": [("learning_rate", "stepSize", [0.1]), ("max_depth", "maxDepth", [3]), ("min_child_weight", "minInstancesPerNode", [1])],

@@ -174,17 +174,23 @@ def train_and_promote_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "estimator string, run_id string, n_train bigint, n_test bigint, test_accuracy double, test_balanced_accuracy double")
 
 
-def experiment_sweep_job(spark: SparkSession, root: str) -> DataFrame:
+def experiment_sweep_job(spark: SparkSession, root: str, grids: dict | None = None) -> DataFrame:
     """Three families x three scorers x balancing, over one cached split each;
-    then promote the best dataset-1 run and evaluate it per split."""
+    then promote the best dataset-1 run and evaluate it per split. Tunes over
+    each family's full grid unless ``grids`` names others."""
     store = ModelStore(spark, new_work_dir(spark, "sweep"), history_root=root)
-    runs = run_experiments(spark, root, store, list(models.FAMILIES), models.SCORERS, (False, True), models.SWEEP_GRIDS)
+    runs = run_experiments(spark, root, store, list(models.FAMILIES), models.SCORERS, (False, True), grids)
     _, promoted = promote_best(spark, root, store, 1)
     evaluate_on_splits(spark, root, promoted).write.mode("overwrite").parquet(f"{store.folder}/promoted_report")
     rows = [(r["classifier"], r["estimator"], r["balance"], r["run_id"], r["n_train"], r["n_test"], r["test_accuracy"], r["test_balanced_accuracy"]) for r in runs]
     return spark.createDataFrame(rows, RUN_COLUMNS)
 
 
+def experiment_sweep_short_job(spark: SparkSession, root: str) -> DataFrame:
+    """The same sweep with only a few grid points per family."""
+    return experiment_sweep_job(spark, root, models.SHORT_GRIDS)
+
+
 def promote_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the best dataset-1 run, with its model, as the next version in a fresh store."""
     promoted = promote_best(spark, root, ModelStore(spark, new_work_dir(spark, "model-store"), history_root=root), 1)

@@ -133,6 +133,18 @@ def test_experiment_sweep_covers_the_grid(spark, sf001):
         assert 0.0 <= r["test_accuracy"] <= 1.0
 
 
+def test_experiment_sweep_tunes_over_the_full_grids(spark, sf001, monkeypatch):
+    """Looks only at the grid points that each family is to be tuned over; fits nothing."""
+    tuned = []
+    monkeypatch.setattr(models, "SCORERS", ())
+    monkeypatch.setattr(models, "prepared_training_rows", lambda *_, **__: (spark.createDataFrame([], "split string"), None))
+    monkeypatch.setattr(models, "cross_validate", lambda data, family, axes, *_: tuned.append((family, len(models.grid_points(axes)))))
+    monkeypatch.setattr(flows, "promote_best", lambda *_: (None, None))
+    monkeypatch.setattr(flows, "evaluate_on_splits", lambda *_: spark.range(1))
+    flows.experiment_sweep_job(spark, sf001)
+    assert sorted(tuned) == sorted([("DecisionTreeClassifier", 18), ("RandomForestClassifier", 180), ("GBTClassifier", 70)] * 2)
+
+
 def test_promoted_version_holds_a_model_that_scores_every_row(spark, sf001, tmp_path):
     store = ModelStore(spark, str(tmp_path), history_root=sf001)
     row, model = flows.promote_best(spark, sf001, store)
