@@ -23,9 +23,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    first = jaccard_components(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The document with the smallest id of each near-duplicate group.
+
+    Rows are told apart by their place in the table, so ids may be null or
+    repeated; a null id counts as the largest. ``docs`` must come from files,
+    whose rows keep their places. Of rows without words, those with the same id
+    and text form a group.
+    """
+    placed = docs.withColumn("_row", F.monotonically_increasing_id())
+    groups = jaccard_components(placed, "_row")
+    wordless = F.when(F.col("n_shingles") == 0, F.struct("doc_id", "text_key"))
+    rows = placed.select("_row", "doc_id", F.xxhash64("text", F.col("text").isNull()).alias("text_key")).join(groups, "_row")
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id"))
+    first = rows.groupBy(group, wordless).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return placed.join(first.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
