@@ -1,9 +1,8 @@
 """Tree classifiers for churn: grids, cross-validation, fitting and scoring.
 
-The prepared training rows are cached once. Cross-validation fits every
-grid point once per fold (concurrently, each fit a distributed MLlib job)
-and scores each held-out fold with all requested scorers from the same
-predictions, so tuning for three scorers costs one set of fits.
+The prepared training rows are cached once. Cross-validation scores each
+held-out fold with all requested scorers from the same predictions, and one fit
+serves many grid points, so tuning a full grid takes few passes over the rows.
 """
 
 from __future__ import annotations
@@ -18,11 +17,14 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.operators.joint_boosting import score_boosting
 from churnkit.operators.split import balanced_split, split_with_folds
 from churnkit.operators.stages import Preparation, PreparationModel
+from churnkit.operators.tree_cuts import score_cuts
 from churnkit.spec import ECOM, DatasetSpec, read_table
 
 SEED = 42
+BOOSTING_ROUNDS = 100
 SCORERS = ("accuracy", "balanced_accuracy", "roc_auc")
 
 # Family name -> (estimator factory, grid axes as (reported name, MLlib param, values)).
@@ -41,7 +43,7 @@ FAMILIES = {
         ],
     ),
     "GBTClassifier": (
-        lambda: GBTClassifier(seed=SEED, maxIter=100),
+        lambda: GBTClassifier(seed=SEED, maxIter=BOOSTING_ROUNDS),
         [
             ("learning_rate", "stepSize", [0.01, 0.1, 0.15, 0.2, 0.25, 0.3, 0.4]),
             ("max_depth", "maxDepth", [2, 3, 4, 5, 6]),
@@ -145,28 +147,49 @@ def scores(pred: DataFrame, scorers=SCORERS) -> dict[str, float]:
     return out
 
 
-def cross_validate(data: DataFrame, family: str, axes: list, cv: int = 2, scorers=SCORERS, parallelism: int = 8) -> list[dict]:
-    """Per grid point: fold scores per scorer and their means."""
-    factory, _ = FAMILIES[family]
-    est = factory()
-    points = grid_points(axes)
-    train = data.where("split = 'train'")
-    tasks = [(i, f) for f in range(cv) for i in range(len(points))]
+def cross_validate(data: DataFrame, family: str, axes: list, cv: int = 2, scorers=SCORERS, parallelism: int = 4) -> list[dict]:
+    """Per grid point: fold scores per scorer and their means.
+
+    Boosted models are trained together (``joint_boosting``). Trees and forests are
+    fitted once per fold for the greatest depth and tree count; smaller ones are
+    cut from them (``tree_cuts``).
+    """
+    points, train = grid_points(axes), data.where("split = 'train'")
+    score = _score_boosted if family == "GBTClassifier" else _score_cuts
+    results = []
+    for point, by_fold in zip(points, score(train, family, axes, points, cv, "roc_auc" in scorers, parallelism)):
+        fold_scores = {s: [scores_[s] for scores_ in by_fold] for s in scorers}
+        results.append({"point": point, "fold_scores": fold_scores, "mean": {s: sum(v) / cv for s, v in fold_scores.items()}})
+    return results
+
+
+def _score_boosted(train: DataFrame, family: str, axes: list, points: list[dict], cv: int, ranked: bool, parallelism: int) -> list[list[dict]]:
+    return score_boosting(train, [(p["learning_rate"], p["max_depth"], p["min_child_weight"]) for p in points], cv, BOOSTING_ROUNDS)
 
-    def run(task):
-        i, f = task
-        model = est.fit(train.where(F.col("fold") != f), point_params(est, axes, points[i]))
-        return i, f, scores(model.transform(train.where(F.col("fold") == f)), scorers)
+
+def _score_cuts(train: DataFrame, family: str, axes: list, points: list[dict], cv: int, ranked: bool, parallelism: int) -> list[list[dict]]:
+    est = FAMILIES[family][0]()
+
+    def cut_from(point: dict) -> dict:
+        """The point whose model holds that of ``point``."""
+        return {name: max(values) if name in ("max_depth", "n_estimators") else point[name] for name, _, values in axes}
+
+    largest = [p for i, p in enumerate(points) if cut_from(p) == p]
+    depths = sorted({p["max_depth"] for p in points})
+    counts = sorted({p.get("n_estimators", 1) for p in points})
+
+    def run(task: tuple[int, dict]) -> dict:
+        fold, point = task
+        model = est.fit(train.where(F.col("fold") != fold), point_params(est, axes, point))
+        return score_cuts(model, train.where(F.col("fold") == fold), depths, counts, ranked)
 
     with ThreadPool(max(1, parallelism)) as pool:
-        done = pool.map(run, tasks)
-    results = [{"point": p, "fold_scores": {s: [0.0] * cv for s in scorers}} for p in points]
-    for i, f, sc in done:
-        for s in scorers:
-            results[i]["fold_scores"][s][f] = sc[s]
-    for r in results:
-        r["mean"] = {s: sum(v) / cv for s, v in r["fold_scores"].items()}
-    return results
+        tasks = [(fold, point) for point in largest for fold in range(cv)]
+        found = {(point_label(point), fold): scored for (fold, point), scored in zip(tasks, pool.map(run, tasks, chunksize=1))}
+    nothing = {"accuracy": 0.0, "balanced_accuracy": 0.0, "roc_auc": 0.5}
+    return [
+        [found[point_label(cut_from(p)), fold].get((p["max_depth"], p.get("n_estimators", 1)), nothing) for fold in range(cv)] for p in points
+    ]
 
 
 def best_point(results: list[dict], scorer: str) -> dict:
