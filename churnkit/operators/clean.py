@@ -234,19 +234,37 @@ def perturb_column(df: DataFrame, column: str = "Gender", values: tuple = (0, 0,
     return df.withColumn(column, pick)
 
 
+def latest_snapshot(df: DataFrame, key: str = "customerID", time: str = "UpdatedAt") -> DataFrame:
+    """One row per ``key``, the one with the largest ``time``; its nulls stay.
+
+    Partial maxima are taken before the shuffle, so a customer with very many
+    snapshots is no hot key. Among different rows of the same time the largest wins.
+    """
+    rest = [c for c in df.columns if c not in (key, time)]
+    newest = df.groupBy(col(key)).agg(F.max(F.struct(col(time), *[col(c) for c in rest])).alias("_newest"))
+    return newest.select(*[col(key) if c == key else F.col("_newest").getField(c).alias(c) for c in df.columns])
+
+
+def training_rows(spark: SparkSession, root: str, spec: DatasetSpec = ECOM) -> DataFrame:
+    """The rows a dataset's models learn from: all e-commerce rows, the latest snapshot of each telco customer."""
+    rows = read_table(spark, root, spec.table)
+    return latest_snapshot(rows) if spec is TELCO else rows
+
+
 def prepare(df: DataFrame, label: str = "Churn", drop: tuple = ("CustomerID", "customerID", "UpdatedAt"),
             remove_outliers: bool = False, fills: dict | None = None, codes: dict | None = None) -> tuple[DataFrame, dict, dict]:
     """The preparation chain: drop ids, encode the label, NaN to null, median
     fill, optional tenure outlier filter, ordinal codes. Returns the prepared
     frame and the fitted medians and codes for reuse when scoring."""
     out = encode_label(drop_columns(df, drop), label)
-    nums = numeric_columns(out, (label,))
+    nums = numeric_columns(out, (label, *ID_COLUMNS))
     if fills is None:
         stats = median_fill_values(out, nums)
         fills = {c: s["median"] for c, s in stats.items() if s["n_missing"] > 0}
     out = impute_median(out, nums, fills)
-    if remove_outliers and "Tenure" in out.columns:
-        out = filter_outliers(out, "Tenure")
+    for tenure in {"Tenure", "tenure"} & set(out.columns if remove_outliers else ()):
+        kind = out.schema[tenure].dataType
+        out = filter_outliers(out, tenure).withColumn(tenure, col(tenure).cast(kind))  # nothing is missing any more
     if codes is None:
         codes = codes_as_dict(fit_ordinal(out))
     out = apply_ordinal(out, codes)
@@ -378,8 +396,42 @@ def preprocess_job(spark: SparkSession, root: str) -> DataFrame:
     return prepared
 
 
+def telco_snapshot_latest_job(spark: SparkSession, root: str) -> DataFrame:
+    """One row per telco customer from their latest snapshot."""
+    return training_rows(spark, root, TELCO)
+
+
+def prepare_telco_job(spark: SparkSession, root: str) -> DataFrame:
+    """Prepared telco customers without tenure outliers; the fitted medians and codes are stored."""
+    from churnkit.operators.stages import save_preparation
+    from churnkit.session import new_work_dir
+
+    prepared, fills, codes = prepare(training_rows(spark, root, TELCO), drop=("UpdatedAt",), remove_outliers=True)
+    save_preparation(spark, new_work_dir(spark, "preparation") + "/dataset=2", fills, codes, TELCO)
+    return prepared
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
+TELCO_SNAPSHOT_LATEST_SQL = """
+SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY customerID ORDER BY UpdatedAt DESC) AS rn FROM telco_customers) WHERE rn = 1
+"""
+
+PREPARE_TELCO_SQL = """
+WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customerID ORDER BY UpdatedAt DESC) AS rn FROM telco_customers) WHERE rn = 1),
+n AS (SELECT * REPLACE (CASE WHEN isnan(MonthlyCharges) THEN NULL ELSE MonthlyCharges END AS MonthlyCharges,
+                        CASE WHEN isnan(TotalCharges) THEN NULL ELSE TotalCharges END AS TotalCharges) FROM l),
+m AS (SELECT median(MonthlyCharges) AS mc, median(TotalCharges) AS tc, quantile_cont(tenure, 0.05) AS a, quantile_cont(tenure, 0.95) AS b FROM n),
+k AS (SELECT n.* REPLACE (coalesce(MonthlyCharges, mc) AS MonthlyCharges, coalesce(TotalCharges, tc) AS TotalCharges)
+      FROM n, m WHERE tenure BETWEEN a - 1.5 * (b - a) AND b + 1.5 * (b - a))
+SELECT customerID, (dense_rank() OVER (ORDER BY gender) - 1)::DOUBLE AS gender, (dense_rank() OVER (ORDER BY SeniorCitizen) - 1)::DOUBLE AS SeniorCitizen,
+       (dense_rank() OVER (ORDER BY Partner) - 1)::DOUBLE AS Partner, tenure, (dense_rank() OVER (ORDER BY PhoneService) - 1)::DOUBLE AS PhoneService,
+       (dense_rank() OVER (ORDER BY StreamingTV) - 1)::DOUBLE AS StreamingTV, (dense_rank() OVER (ORDER BY InternetService) - 1)::DOUBLE AS InternetService,
+       (dense_rank() OVER (ORDER BY PaperlessBilling) - 1)::DOUBLE AS PaperlessBilling, MonthlyCharges, TotalCharges,
+       CASE Churn WHEN 'No' THEN 0 WHEN 'Yes' THEN 1 END::INTEGER AS Churn
+FROM k
+"""
+
 DROP_COLUMNS_SQL = """
 SELECT gender, SeniorCitizen, Partner, tenure, PhoneService, StreamingTV, InternetService,
        PaperlessBilling, MonthlyCharges, TotalCharges, Churn

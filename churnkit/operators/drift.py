@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from churnkit.functions import records as R
 from churnkit.functions.columns import bin_edges, bin_of, col, is_numeric
 from churnkit.functions.stats import chi2_pvalue, drift_category, ks_pvalue
-from churnkit.sources.prediction_log import ecom_sides, read_log
+from churnkit.sources.prediction_log import DRIFT_CUTOFF, logged_features, read_log
 from churnkit.spec import ECOM
 
 REFERENCE, TARGET = "reference", "target"
@@ -27,10 +27,12 @@ NUMERIC_FIELDS = [f for f in ECOM.feature_fields if is_numeric(f.dataType)]
 TEXT_FIELDS = [f for f in ECOM.feature_fields if isinstance(f.dataType, T.StringType)]
 
 
-def typed_sides(log: DataFrame) -> DataFrame:
-    """E-commerce log records as typed columns plus prediction and side."""
-    sides = ecom_sides(log)
-    return sides.select("side", F.col("prediction").cast("long").alias("prediction"), *R.typed_record(F.col("v"), T.StructType(ECOM.feature_fields)))
+def typed_sides(log: DataFrame, cutoff: str = DRIFT_CUTOFF) -> DataFrame:
+    """Logged e-commerce features with prediction and side: reference before ``cutoff``, target after."""
+    side = F.when(F.col("ts") < F.lit(cutoff).cast("timestamp"), REFERENCE).otherwise(TARGET)
+    return logged_features(log, ECOM).select(
+        side.alias("side"), F.col("prediction").cast("long").alias("prediction"), *[col(f.name) for f in ECOM.feature_fields]
+    )
 
 
 def long_numeric(df: DataFrame, fields: list[str]) -> DataFrame:

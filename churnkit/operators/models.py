@@ -17,6 +17,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnkit.operators.clean import training_rows
 from churnkit.operators.joint_boosting import score_boosting
 from churnkit.operators.split import balanced_split, split_with_folds
 from churnkit.operators.stages import Preparation, PreparationModel
@@ -106,7 +107,7 @@ def reliable(df: DataFrame) -> DataFrame:
 def prepared_training_rows(spark: SparkSession, root: str, spec: DatasetSpec = ECOM, cv: int = 2, balance: bool = False,
                            fit_on: str = "all") -> tuple[DataFrame, PreparationModel]:
     """Rows with split, fold, label and features, cached once for all fits."""
-    raw = read_table(spark, root, spec.table)
+    raw = training_rows(spark, root, spec)
     if balance:
         rows = balanced_folds(raw, spec, cv)
     else:

@@ -15,16 +15,15 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from churnkit.functions import records as R
 from churnkit.operators import drift, models
+from churnkit.operators.clean import training_rows
 from churnkit.operators.runs import ModelStore, best_runs, saved_model
 from churnkit.operators.split import head
 from churnkit.operators.stages import Preparation
-from churnkit.session import new_work_dir
-from churnkit.sources.prediction_log import read_log
-from churnkit.spec import ECOM, TELCO, read_table
+from churnkit.session import keep, new_work_dir
+from churnkit.sources.prediction_log import logged_features, read_log
+from churnkit.spec import ECOM, TELCO, DatasetSpec
 
 RUN_COLUMNS = "classifier string, estimator string, balance boolean, run_id string, n_train bigint, n_test bigint, test_accuracy double, test_balanced_accuracy double"
 
@@ -34,26 +33,27 @@ def _now() -> dt.datetime:
 
 
 def run_experiments(spark: SparkSession, root: str, store: ModelStore, families: list[str], scorers=models.SCORERS,
-                    balances=(False,), grids: dict | None = None, cv: int = 2, test_size: float = 0.2) -> list[dict]:
-    """Tuned runs for every family x balance x scorer, each recorded.
+                    balances=(False,), grids: dict | None = None, cv: int = 2, test_size: float = 0.2, spec: DatasetSpec = ECOM) -> list[dict]:
+    """Tuned runs for every family x balance x scorer on one dataset, each recorded.
 
-    Per (family, balance) the grid is fitted once per fold and scored with
-    every scorer; the best point per scorer is refitted on the training rows
-    (once per distinct point), saved with its preparation, and appended to
-    the runs table with its parameters and test metrics.
+    All runs with the same ``balance`` share one cached split. Each family's grid
+    is scored once with every scorer; the best point per scorer is fitted on the
+    training rows (once per distinct point), saved with its preparation, and
+    appended to the runs table with its parameters and test metrics.
     """
     out = []
-    for family in families:
-        axes = (grids or {}).get(family) or models.FAMILIES[family][1]
-        for balance in balances:
-            started = time.time()
-            data, prep = models.prepared_training_rows(spark, root, cv=cv, balance=balance)
-            try:
+    for balance in balances:
+        data, prep = models.prepared_training_rows(spark, root, spec, cv=cv, balance=balance)
+        try:
+            n_train, n_test = models.split_sizes(data)
+            for family in families:
+                axes = (grids or {}).get(family) or models.FAMILIES[family][1]
+                started = time.time()
                 results = models.cross_validate(data, family, axes, cv, scorers)
-                n_train, n_test = models.split_sizes(data)
+                tuning = (time.time() - started) / len(scorers)
                 fitted: dict = {}
                 for scorer in scorers:
-                    t0 = time.time()
+                    started = time.time()
                     best = models.best_point(results, scorer)
                     key = models.point_label(best["point"])
                     if key not in fitted:
@@ -63,12 +63,11 @@ def run_experiments(spark: SparkSession, root: str, store: ModelStore, families:
                     run_id = store.new_run_id()
                     uri = store.model_dir(run_id)
                     PipelineModel(stages=[prep, clf]).write().save(uri)
-                    params = {"classifier": family, "estimator": scorer, "dataset": "1", "cv": str(cv), "test_size": str(test_size),
+                    params = {"classifier": family, "estimator": scorer, "dataset": str(spec.number), "cv": str(cv), "test_size": str(test_size),
                               "balance": str(balance)}
                     params.update({k: str(v) for k, v in best["point"].items()})
-                    duration = (time.time() - started) / len(scorers) + (time.time() - t0)
                     metrics = {"test_accuracy_score": float(test["accuracy"]), "test_balanced_accuracy_score": float(test["balanced_accuracy"]),
-                               "training_accuracy_score": float(train_sc["accuracy"]), "duration": float(max(duration, 1e-3))}
+                               "training_accuracy_score": float(train_sc["accuracy"]), "duration": max(tuning + time.time() - started, 1e-3)}
                     end = _now()
                     store.append_run({
                         "run_id": run_id, "run_name": f"classifier {family}, estimator {scorer}", "experiment": "churn-training",
@@ -77,8 +76,8 @@ def run_experiments(spark: SparkSession, root: str, store: ModelStore, families:
                     })
                     out.append({"classifier": family, "estimator": scorer, "balance": balance, "run_id": run_id, "n_train": n_train,
                                 "n_test": n_test, "test_accuracy": float(test["accuracy"]), "test_balanced_accuracy": float(test["balanced_accuracy"])})
-            finally:
-                data.unpersist()
+        finally:
+            data.unpersist()
     return out
 
 
@@ -126,7 +125,7 @@ def promote_best(spark: SparkSession, root: str, store: ModelStore, dataset: int
 
 def split_report(scored: DataFrame) -> DataFrame:
     """Per split (train, test, all): n, confusion counts, accuracy and balanced accuracy."""
-    y, p = F.col("Churn").cast("int"), F.col("prediction")
+    y, p = F.col("label").cast("int"), F.col("prediction")
     per = scored.groupBy("split").agg(
         F.count("*").alias("n"), F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y == 0) & (p == 1)).alias("fp"),
         F.count_if((y == 0) & (p == 0)).alias("tn"), F.count_if((y == 1) & (p == 0)).alias("fn"),
@@ -142,9 +141,8 @@ def split_report(scored: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_on_splits(spark: SparkSession, root: str, model: PipelineModel) -> DataFrame:
-    raw = read_table(spark, root, ECOM.table)
-    rows = models.reliable(models.split_with_folds(raw, cv=None))
+def evaluate_on_splits(spark: SparkSession, root: str, model: PipelineModel, spec: DatasetSpec = ECOM) -> DataFrame:
+    rows = models.reliable(models.split_with_folds(training_rows(spark, root, spec), spec.key, spec.label, cv=None))
     scored = model.transform(rows.drop("fold")).withColumn("prediction", F.col("prediction").cast("int"))
     return split_report(scored)
 
@@ -163,17 +161,27 @@ def record_run_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def train_and_promote_job(spark: SparkSession, root: str) -> DataFrame:
+def train_and_promote(spark: SparkSession, root: str, spec: DatasetSpec = ECOM) -> DataFrame:
     """Tune a decision tree under three scorers, record the runs, publish the
-    best dataset-1 run and report the promoted model on the whole table."""
+    best run of the dataset and report the promoted model on all its rows."""
     store = ModelStore(spark, new_work_dir(spark, "training"), history_root=root)
-    runs = run_experiments(spark, root, store, ["DecisionTreeClassifier"], models.SCORERS, (False,))
-    _, promoted = promote_best(spark, root, store, 1)
-    evaluate_on_splits(spark, root, promoted).write.mode("overwrite").parquet(f"{store.folder}/promoted_report")
+    runs = run_experiments(spark, root, store, ["DecisionTreeClassifier"], spec=spec)
+    _, promoted = promote_best(spark, root, store, spec.number)
+    evaluate_on_splits(spark, root, promoted, spec).write.parquet(f"{store.folder}/promoted_report")
     rows = [(r["estimator"], r["run_id"], r["n_train"], r["n_test"], r["test_accuracy"], r["test_balanced_accuracy"]) for r in runs]
     return spark.createDataFrame(rows, "estimator string, run_id string, n_train bigint, n_test bigint, test_accuracy double, test_balanced_accuracy double")
 
 
+def train_and_promote_job(spark: SparkSession, root: str) -> DataFrame:
+    """The training flow for e-commerce customers."""
+    return train_and_promote(spark, root)
+
+
+def train_and_promote_telco_job(spark: SparkSession, root: str) -> DataFrame:
+    """The training flow for telco customers, each by their latest snapshot."""
+    return train_and_promote(spark, root, TELCO)
+
+
 def experiment_sweep_job(spark: SparkSession, root: str, grids: dict | None = None) -> DataFrame:
     """Three families x three scorers x balancing, over one cached split each;
     then promote the best dataset-1 run and evaluate it per split. Tunes over
@@ -209,9 +217,9 @@ def evaluate_promoted_model_job(spark: SparkSession, root: str) -> DataFrame:
     return evaluate_on_splits(spark, root, reloaded)
 
 
-def _reference_model(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
-    raw = read_table(spark, root, ECOM.table)
-    prep = Preparation.for_spec(ECOM).fit(raw)
+def _reference_model(spark: SparkSession, root: str, spec: DatasetSpec = ECOM) -> tuple[PipelineModel, DataFrame]:
+    raw = training_rows(spark, root, spec)
+    prep = Preparation.for_spec(spec).fit(raw)
     clf = DecisionTreeClassifier(maxDepth=5, seed=models.SEED).fit(prep.transform(raw))
     return PipelineModel(stages=[prep, clf]), raw
 
@@ -256,21 +264,27 @@ def check_log_drift_job(spark: SparkSession, root: str, n: int = 300) -> DataFra
     if log.limit(1).count() == 0:
         return spark.createDataFrame([], schema)
     model, raw = _reference_model(spark, root)
-    ref_rows = head(raw, n).drop("position")
-    ref_pred = models.predict(model, ref_rows)
-    feature_schema = T.StructType(ECOM.feature_fields)
-    reference = ref_pred.select(F.lit(drift.REFERENCE).alias("side"), F.col("prediction").cast("long").alias("prediction"), *[F.col(f.name) for f in ECOM.feature_fields])
-    target = drift.ecom_sides(log).select(
-        F.lit(drift.TARGET).alias("side"), F.col("prediction").cast("long").alias("prediction"), *R.typed_record(F.col("v"), feature_schema)
-    )
-    both = reference.unionByName(target)
-    nums = [f.name for f in drift.NUMERIC_FIELDS] + ["prediction"]
-    texts = [f.name for f in drift.TEXT_FIELDS]
-    rep = drift.report(drift.long_numeric(both, nums), drift.long_text(both, texts), nums, texts)
-    out = rep.select(F.col("field").alias("column"), "test", "statistic", "p_value", "category")
-    folder = new_work_dir(spark, "drift-report")
-    out.write.mode("overwrite").parquet(f"{folder}/report")
-    return spark.read.parquet(f"{folder}/report")
+    found = drift_from_table(log, model, head(raw, n).drop("position"), ECOM)
+    return keep(found.drop("alert").withColumnRenamed("field", "column"), "drift-report")
+
+
+def drift_from_table(log: DataFrame, model: PipelineModel, rows: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Drift report of a dataset's logged requests against ``rows`` of its table, field by field,
+    and of the logged predictions against those that ``model`` gives for ``rows``."""
+    fields = [F.col(f.name) for f in spec.feature_fields]
+    reference = models.predict(model, rows).select(F.lit(drift.REFERENCE).alias("side"), F.col("prediction").cast("long").alias("prediction"), *fields)
+    target = logged_features(log, spec).select(F.lit(drift.TARGET).alias("side"), F.col("prediction").cast("long").alias("prediction"), *fields)
+    both, nums = reference.unionByName(target), [*spec.numeric_features, "prediction"]
+    return drift.report(drift.long_numeric(both, nums), drift.long_text(both, spec.string_features), nums, spec.string_features)
+
+
+def drift_by_dataset_job(spark: SparkSession, root: str) -> DataFrame:
+    """Logged telco requests against each telco customer's latest snapshot.
+
+    The stored report also has a row for the predictions."""
+    model, customers = _reference_model(spark, root, TELCO)
+    report = keep(drift_from_table(read_log(spark, root), model, customers, TELCO), "drift-report")
+    return report.where("field <> 'prediction'")
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

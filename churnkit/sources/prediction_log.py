@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from churnkit.functions import records as R
 from churnkit.session import file_stream, new_work_dir, path_exists
-from churnkit.spec import read_table
+from churnkit.spec import DatasetSpec, read_table
 
 LOG_TABLE = "prediction_log"
 
@@ -54,24 +54,29 @@ def labelled(log: DataFrame) -> DataFrame:
     """First log row per request whose record carries a known 0/1 label.
 
     Adds ``actual`` (the label) and ``routed`` (2 for at most 13 keys, else 1).
+    Only these values are shuffled, not the records.
     """
-    first = first_per_request(log.select("request_id", "ts", "log_id", "prediction", "record"))
-    v = R.parse(F.col("record"))
-    out = first.select(
-        "request_id", "prediction", R.label_from_record(v, "Churn").alias("actual"), R.route_dataset(R.key_count(v)).alias("routed"),
-        R.is_object(v).alias("_obj"),
+    parsed = log.select("request_id", "ts", "log_id", "prediction", R.parse(F.col("record")).alias("v"))
+    v = F.col("v")
+    read = parsed.select(
+        "request_id", "ts", "log_id", "prediction", F.when(R.is_object(v), R.label_from_record(v, "Churn")).alias("actual"),
+        R.route_dataset(R.key_count(v)).alias("routed"),
     )
-    return out.where(F.col("_obj") & F.col("actual").isNotNull()).drop("_obj")
+    return first_per_request(read).where("actual IS NOT NULL").select("request_id", "prediction", "actual", "routed")
 
 
-def ecom_sides(log: DataFrame, cutoff: str = DRIFT_CUTOFF) -> DataFrame:
-    """E-commerce records (objects of more than 13 keys), first per request,
-    with their variant and side: reference before ``cutoff``, target after."""
-    first = first_per_request(log.select("request_id", "ts", "log_id", "prediction", "record"))
-    v = R.parse(F.col("record"))
-    out = first.select("request_id", "ts", "prediction", v.alias("v"), R.key_count(v).alias("_k"))
-    side = F.when(F.col("ts") < F.lit(cutoff).cast("timestamp"), F.lit("reference")).otherwise(F.lit("target"))
-    return out.where(F.col("_k") > 13).withColumn("side", side).drop("_k")
+def logged_features(log: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """(request_id, ts, prediction, features...) of the requests whose record has the shape of ``spec``, first log row per request.
+
+    Features are read strictly by type before the rows of a request meet, so the
+    records themselves are not shuffled.
+    """
+    parsed = log.select("request_id", "ts", "log_id", "prediction", R.parse(F.col("record")).alias("v"))
+    read = parsed.select(
+        "request_id", "ts", "log_id", "prediction", R.key_count(F.col("v")).alias("_keys"), *R.typed_record(F.col("v"), T.StructType(spec.feature_fields)),
+    )
+    has_shape = F.col("_keys").isNotNull() & (R.route_dataset(F.col("_keys")) == spec.number)
+    return first_per_request(read).where(has_shape).drop("log_id", "_keys")
 
 
 def scan(log: DataFrame) -> DataFrame:

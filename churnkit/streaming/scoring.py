@@ -1,11 +1,12 @@
 """Structured Streaming jobs over the request stream and the prediction log.
 
-Requests are read with a declared schema from a table of Parquet files. Each
-micro-batch drops retries (rows of one request_id are copies) and requests that
-an earlier batch answered, however late they come, and is written with
-``foreachBatch`` to its own ``batch=<id>`` folder in overwrite mode: a replay
-after a restart rewrites the same rows, and the checkpoint makes sure no batch
-is skipped.
+Requests are read with a declared schema from a table of Parquet files. Keyed
+state on disk knows the ids of all requests so far and drops retries (rows of
+one request_id are copies), however late they come; a batch costs the same after
+a year as on the first day. Each micro-batch is written with ``foreachBatch`` to
+its own ``batch=<id>`` folder in overwrite mode: a replay after a restart finds
+the state as it was, rewrites the same rows, and the checkpoint makes sure no
+batch is skipped.
 """
 
 from __future__ import annotations
@@ -20,30 +21,18 @@ from churnkit.functions import records as R
 from churnkit.operators.requests import REQUESTS_SCHEMA, categories_for, category_flags, field_problems, target_dataset
 from churnkit.operators.runs import ModelStore, current_models, saved_model
 from churnkit.operators.stages import Preparation
+from churnkit.plans.asof import latest_as_of
 from churnkit.session import file_stream, new_work_dir, path_exists
 from churnkit.sources.prediction_log import LOG_SCHEMA
-from churnkit.spec import ECOM, TELCO, DatasetSpec, read_table
+from churnkit.spec import ECOM, SPECS, TELCO, DatasetSpec, read_table
 
-# Published-version tables up to this size are inlined into the plan.
-VERSIONS_INLINE_LIMIT = 10000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def request_stream(spark: SparkSession, folder: str, file_glob: str | None = "score_requests.parquet", max_files: int | None = None) -> DataFrame:
-    return file_stream(spark, REQUESTS_SCHEMA, folder, file_glob, max_files)
-
-
-def unanswered(batch: DataFrame, answers: str, batch_id: int) -> DataFrame:
-    """One row per request of a micro-batch that no earlier batch answered.
-
-    Only answers within the batch's range of ids are read.
-    """
-    batch = batch.dropDuplicates(["request_id"])
-    low, high = batch.agg(F.min("request_id"), F.max("request_id")).first()
-    if low is None or not path_exists(batch.sparkSession, answers):
-        return batch
-    earlier = batch.sparkSession.read.schema("request_id bigint, batch bigint").parquet(answers)
-    seen = earlier.where((F.col("batch") < batch_id) & F.col("request_id").between(low, high))
-    return batch.join(seen.select("request_id"), "request_id", "left_anti")
+    """The first row of each request in the files of ``folder``."""
+    return file_stream(spark, REQUESTS_SCHEMA, folder, file_glob, max_files).dropDuplicates(["request_id"])
 
 
 def train_dataset_model(spark: SparkSession, root: str, spec: DatasetSpec) -> PipelineModel:
@@ -63,10 +52,12 @@ def features_from_body(v, spec: DatasetSpec) -> list:
     return cols
 
 
-def score_valid(batch: DataFrame, model: PipelineModel, spec: DatasetSpec) -> DataFrame:
-    """(request_id, prediction) for rows of ``batch`` (with _v) valid for ``spec``."""
-    rows = batch.select("request_id", *features_from_body(F.col("_v"), spec))
-    return model.transform(rows).select("request_id", F.col("prediction").cast("int").alias("prediction"))
+def predicted(batch: DataFrame, model: PipelineModel, spec: DatasetSpec) -> DataFrame:
+    """``batch``, whose bodies ``_v`` are all valid for ``spec``, with an integer ``prediction``."""
+    names = [f"_in_{c}" for c in batch.columns]
+    rows = batch.select(*[F.col(c).alias(n) for c, n in zip(batch.columns, names)])
+    rows = rows.select("*", *features_from_body(F.col("_in__v"), spec))
+    return model.transform(rows).select(*[F.col(n).alias(c) for c, n in zip(batch.columns, names)], F.col("prediction").cast("int").alias("prediction"))
 
 
 def _with_categories(b: DataFrame, spec: DatasetSpec, inline: dict | None, root: str, prefix: str) -> tuple[DataFrame, dict]:
@@ -91,10 +82,23 @@ def read_batches(spark: SparkSession, folder: str, schema: str | T.StructType) -
     return spark.read.schema(schema).parquet(folder).drop("batch")
 
 
-def _run(query_builder, checkpoint: str):
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    return q
+def _run(stream: DataFrame, handle, checkpoint: str) -> None:
+    """Run a stream over all that its source has, one call of ``handle`` per micro-batch, with its state on disk."""
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # several reads must not repeat the lookup in the state
+        try:
+            handle(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    conf.set(STATE_STORE, DISK_STATE)  # the query keeps the settings that it starts with
+    try:
+        query = stream.writeStream.foreachBatch(once).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        conf.set(STATE_STORE, before)
+    query.awaitTermination()
 
 
 # ---------------------------------------------------------------- score one dataset
@@ -108,17 +112,13 @@ def score_stream(spark: SparkSession, root: str, work: str, source: str | None =
     out_dir = f"{work}/answers"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        b = unanswered(batch, out_dir, batch_id).select("request_id", R.parse(F.col("body")).alias("_v"))
-        b, c1 = _with_categories(b, ECOM, cats1, root, "_k1_")
-        b = b.withColumn("valid", field_problems(F.col("_v"), ECOM, c1).isNull())
-        scored = score_valid(b.where("valid"), model, ECOM)
-        answers = b.select("request_id", "valid").join(scored, "request_id", "left").select(
-            "request_id", "valid", F.when(F.col("valid"), F.col("prediction")).alias("churn")
-        )
-        _write_batch(answers, out_dir, batch_id)
+        b, c1 = _with_categories(batch.select("request_id", R.parse(F.col("body")).alias("_v")), ECOM, cats1, root, "_k1_")
+        b = b.select("request_id", "_v", field_problems(F.col("_v"), ECOM, c1).isNull().alias("valid"))
+        scored = predicted(b.where("valid"), model, ECOM).select("request_id", "valid", F.col("prediction").alias("churn"))
+        _write_batch(scored.unionByName(b.where("NOT valid").select("request_id", "valid", F.lit(None).cast("int").alias("churn"))), out_dir, batch_id)
 
     stream = request_stream(spark, source or root, file_glob, max_files)
-    _run(stream.writeStream.foreachBatch(handle), f"{work}/checkpoint")
+    _run(stream, handle, f"{work}/checkpoint")
     return read_batches(spark, out_dir, "request_id bigint, valid boolean, churn int")
 
 
@@ -153,81 +153,100 @@ class ServedModels:
                 if model is not None:
                     self.versions[row["dataset"]], self.models[row["dataset"]] = row["version"], model
 
+    def tag(self, batch: DataFrame) -> DataFrame:
+        """``batch`` with ``version1`` and ``version2``, which would answer for each dataset."""
+        self.refresh()
+        return batch.select("*", *[F.lit(self.versions[d]).cast("int").alias(f"version{d}") for d in (1, 2)])
+
+    def answering(self, used: DataFrame) -> list[tuple[int, int, PipelineModel]]:
+        """(dataset, version, model) of all versions that ``used`` may name."""
+        return [(d, self.versions[d], self.models[d]) for d in (1, 2)]
+
+
+class ModelsByTime:
+    """Every published model; a request is answered by the newest version of its own time.
+
+    Nothing is trained. Models are loaded when a request first needs them.
+    """
+
+    def __init__(self, store: ModelStore):
+        self.store, self.models = store, {}
+
+    def tag(self, batch: DataFrame) -> DataFrame:
+        versions = self.store.versions().select("dataset", "created", "version")
+        for d in (1, 2):
+            batch = latest_as_of(batch.withColumn("dataset", F.lit(d)), versions, "dataset", "ts", "created", "version")
+            batch = batch.drop("dataset").withColumnRenamed("version", f"version{d}")
+        return batch
+
+    def answering(self, used: DataFrame) -> list[tuple[int, int, PipelineModel]]:
+        needed = {r["model_version"] for r in used.select("model_version").distinct().collect()}
+        for r in self.store.versions().where(F.col("version").isin(*(needed - set(self.models)))).collect():
+            self.models[r["version"]] = (r["dataset"], r["version"], PipelineModel.load(f"{r['model_uri']}/model"))
+        return [self.models[v] for v in sorted(needed)]
+
+
+ANSWERS = "request_id bigint, status string, dataset int, fallback boolean, model_version int, prediction int, reason string"
+
 
 def serve(spark: SparkSession, root: str, work: str, source: str | None = None, file_glob: str | None = "score_requests.parquet",
-          max_files: int | None = None, store: ModelStore | None = None) -> DataFrame:
+          max_files: int | None = None, store: ModelStore | None = None, by_time: bool = False) -> DataFrame:
     """Parse, route, validate with fallback, score, log accepted requests,
     write rejects with a reason, and answer each request once.
 
     Models come from ``store``, by default one in the work folder; a version
-    published there answers from the next micro-batch on.
+    published there answers from the next micro-batch on. With ``by_time`` it
+    answers only requests sent after its publication, and a dataset without a
+    version at a request's time can't answer it.
     """
-    served = ServedModels(spark, root, store or ModelStore(spark, f"{work}/models", history_root=root))
+    store = store or ModelStore(spark, f"{work}/models", history_root=root)
+    served = ModelsByTime(store) if by_time else ServedModels(spark, root, store)
     cats1, cats2 = categories_for(spark, root)
     log_dir, reject_dir, answer_dir = f"{work}/prediction_log", f"{work}/rejected", f"{work}/answers"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        served.refresh()
-        models, versions = served.models, served.versions
-        b = unanswered(batch, answer_dir, batch_id).select("request_id", "ts", "endpoint", "body", R.parse(F.col("body")).alias("_v"))
+        b = served.tag(batch.select("request_id", "ts", "endpoint", "body")).withColumn("_v", R.parse(F.col("body")))
         b = b.withColumn("target", target_dataset(F.col("endpoint"), F.col("_v")).cast("int"))
         b, c1 = _with_categories(b, ECOM, cats1, root, "_k1_")
         b, c2 = _with_categories(b, TELCO, cats2, root, "_k2_")
-        b = b.withColumn("p1", field_problems(F.col("_v"), ECOM, c1)).withColumn("p2", field_problems(F.col("_v"), TELCO, c2))
+        no_model = F.lit("no model was published yet")
+        b = b.withColumn("p1", F.coalesce(field_problems(F.col("_v"), ECOM, c1), F.when(F.col("version1").isNull(), no_model)))
+        b = b.withColumn("p2", F.coalesce(field_problems(F.col("_v"), TELCO, c2), F.when(F.col("version2").isNull(), no_model)))
         t = F.col("target")
         ok_t = F.when(t == 1, F.col("p1").isNull()).otherwise(F.col("p2").isNull())
         ok_o = F.when(t == 1, F.col("p2").isNull()).otherwise(F.col("p1").isNull())
         b = b.withColumn("dataset", F.when(ok_t, t).when(ok_o, 3 - t).cast("int"))
-        b = b.withColumn("reason", F.when(F.col("dataset").isNull(), F.concat(F.lit("invalid for both datasets: "), F.when(t == 1, F.col("p1")).otherwise(F.col("p2")))))
-        b = b.persist()
-        scored = score_valid(b.where("dataset = 1"), models[1], ECOM).unionByName(score_valid(b.where("dataset = 2"), models[2], TELCO))
-        version = F.when(F.col("dataset") == 1, F.lit(versions.get(1))).otherwise(F.lit(versions.get(2))).cast("int")
-        answers = b.join(scored, "request_id", "left").select(
-            "request_id", "ts", "body", F.when(F.col("dataset").isNull(), "rejected").otherwise("scored").alias("status"), "dataset",
-            F.when(F.col("dataset").isNotNull(), F.col("dataset") != F.col("target")).alias("fallback"), "prediction", "reason",
-            F.when(F.col("dataset").isNotNull(), version).alias("model_version"),
+        b = b.select(
+            "request_id", "ts", "body", "_v", "dataset", (F.col("dataset") != t).alias("fallback"),
+            F.when(F.col("dataset") == 1, F.col("version1")).when(F.col("dataset") == 2, F.col("version2")).alias("model_version"),
+            F.when(F.col("dataset").isNull(), F.concat(F.lit("invalid for both datasets: "), F.when(t == 1, F.col("p1")).otherwise(F.col("p2")))).alias("reason"),
         ).persist()
+        answers = b.where("dataset IS NULL").withColumn("prediction", F.lit(None).cast("int"))
+        for dataset, version, model in served.answering(b.where("dataset IS NOT NULL")):
+            mine = b.where((F.col("dataset") == dataset) & (F.col("model_version") == version))
+            answers = answers.unionByName(predicted(mine, model, SPECS[dataset]))
+        answers = answers.drop("_v").withColumn("status", F.when(F.col("dataset").isNull(), "rejected").otherwise("scored")).persist()
         _write_batch(answers.where("status = 'scored'").select(
             "request_id", "ts", "dataset", "model_version", "fallback", "prediction", F.col("body").alias("record")
         ), log_dir, batch_id, "dataset")
         _write_batch(answers.where("status = 'rejected'").select("request_id", "ts", "reason", "body"), reject_dir, batch_id)
-        _write_batch(answers.select("request_id", "status", "dataset", "fallback", "prediction", "reason"), answer_dir, batch_id)
+        _write_batch(answers.select("request_id", "status", "dataset", "fallback", "model_version", "prediction", "reason"), answer_dir, batch_id)
         answers.unpersist()
         b.unpersist()
 
     stream = request_stream(spark, source or root, file_glob, max_files)
-    _run(stream.writeStream.foreachBatch(handle), f"{work}/checkpoint")
-    return read_batches(spark, answer_dir, "request_id bigint, status string, dataset int, fallback boolean, prediction int, reason string")
+    _run(stream, handle, f"{work}/checkpoint")
+    return read_batches(spark, answer_dir, ANSWERS)
 
 
 def serve_request_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Serve the request stream end to end with fallback, logging and rejects."""
-    return serve(spark, root, new_work_dir(spark, "serve"))
+    return serve(spark, root, new_work_dir(spark, "serve")).drop("model_version")
 
 
 # ---------------------------------------------------------------- model refresh
 
 
-def version_lookup(versions: DataFrame, limit: int = VERSIONS_INLINE_LIMIT) -> dict[int, list[tuple]]:
-    """Published versions per dataset as (created, version), size-checked."""
-    if versions.limit(limit + 1).count() > limit:
-        raise ValueError("too many published versions to inline")
-    out: dict[int, list[tuple]] = {}
-    for r in versions.select("dataset", "created", "version").collect():
-        out.setdefault(r["dataset"], []).append((r["created"], r["version"]))
-    return out
-
-
-def version_at(ts, dataset, lookup: dict[int, list[tuple]]):
-    """Highest version of the request's dataset published at or before ts."""
-    expr = F.lit(None).cast("int")
-    for ds, items in lookup.items():
-        arr = F.array(*[F.struct(F.lit(c).cast("timestamp").alias("c"), F.lit(v).cast("int").alias("v")) for c, v in items])
-        pick = F.array_max(F.transform(F.filter(arr, lambda x: x["c"] <= ts), lambda x: x["v"]))
-        expr = F.when(dataset == ds, pick).otherwise(expr)
-    return expr
-
-
 def refresh(spark: SparkSession, versions_root: str, work: str, source: str, file_glob: str | None = "score_requests.parquet",
             max_files: int | None = None) -> DataFrame:
     """Tag each request with the newest version published for its dataset by
@@ -236,15 +255,14 @@ def refresh(spark: SparkSession, versions_root: str, work: str, source: str, fil
     out_dir = f"{work}/answers"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lookup = version_lookup(read_table(spark, versions_root, "model_versions"))
-        v = R.parse(F.col("body"))
-        b = unanswered(batch, out_dir, batch_id).select("request_id", "ts", R.key_count(v).alias("k")).where("k >= 1")
-        ds = R.route_dataset(F.col("k")).cast("int")
-        out = b.select("request_id", ds.alias("dataset"), "ts").select("request_id", "dataset", version_at(F.col("ts"), F.col("dataset"), lookup).alias("model_version"))
-        _write_batch(out, out_dir, batch_id)
+        keys = R.key_count(R.parse(F.col("body")))
+        asked = batch.select("request_id", "ts", keys.alias("k")).where("k >= 1").select("request_id", "ts", R.route_dataset(F.col("k")).cast("int").alias("dataset"))
+        versions = read_table(spark, versions_root, "model_versions").select("dataset", "created", F.col("version").alias("model_version"))
+        found = latest_as_of(asked, versions, "dataset", "ts", "created", "model_version")
+        _write_batch(found.select("request_id", "dataset", "model_version"), out_dir, batch_id)
 
     stream = request_stream(spark, source, file_glob, max_files)
-    _run(stream.writeStream.foreachBatch(handle), f"{work}/checkpoint")
+    _run(stream, handle, f"{work}/checkpoint")
     return read_batches(spark, out_dir, "request_id bigint, dataset int, model_version int")
 
 
@@ -267,7 +285,7 @@ def log_status_stream(spark: SparkSession, source: str, work: str, file_glob: st
             "n_records", F.col("_m.ts").alias("last_ts"), F.col("_m.log_id").alias("last_log_id"), F.col("_m.prediction").alias("last_prediction")
         ).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    _run(agg.writeStream.outputMode("complete").foreachBatch(handle), f"{work}/checkpoint")
+    agg.writeStream.outputMode("complete").foreachBatch(handle).option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     done = spark.read.option("basePath", out_dir).parquet(f"{out_dir}/batch=*")
     latest = done.agg(F.max("batch")).first()[0]
     return done.where(F.col("batch") == latest).select("n_records", "last_ts", "last_log_id", "last_prediction")

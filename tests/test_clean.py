@@ -7,6 +7,8 @@ from churnkit.spec import ECOM
 from oracle import assert_same, duck
 
 CASES = [
+    (clean.telco_snapshot_latest_job, clean.TELCO_SNAPSHOT_LATEST_SQL),
+    (clean.prepare_telco_job, clean.PREPARE_TELCO_SQL),
     (clean.drop_columns_job, clean.DROP_COLUMNS_SQL),
     (clean.encode_label_job, clean.ENCODE_LABEL_SQL),
     (clean.impute_median_job, clean.IMPUTE_MEDIAN_SQL),
@@ -26,7 +28,7 @@ def test_against_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), duck(sf01, sql))
 
 
-@pytest.mark.parametrize("job,sql", CASES[:8], ids=[c[0].__name__ for c in CASES[:8]])
+@pytest.mark.parametrize("job,sql", CASES[:10], ids=[c[0].__name__ for c in CASES[:10]])
 def test_against_sql_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd, sql))
 

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from churnkit.functions.stats import chi2_survival, ks_pvalue
 from churnkit.operators import drift
+from churnkit.operators.clean import TELCO_SNAPSHOT_LATEST_SQL
+from churnkit.plans import flows
+from churnkit.spec import ECOM, TELCO
 
 from oracle import assert_same, duck
 
@@ -73,3 +76,22 @@ def test_no_self_drift(spark, sf01):
 def test_ks_with_pvalues_against_sql(spark, folder, request):
     root = request.getfixturevalue(folder)
     assert_same(drift.drift_numeric_job(spark, root), duck(root, drift.DRIFT_NUMERIC_SQL))
+
+
+def test_telco_drift_covers_every_feature(spark, sf01):
+    found = {r["field"]: r for r in flows.drift_by_dataset_job(spark, sf01).collect()}
+    assert set(found) == set(TELCO.feature_columns)
+    log = duck(sf01, """
+        WITH f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY ts, log_id) AS rn FROM prediction_log) WHERE rn = 1)
+        SELECT json_extract_string(record, '$.gender') AS v, count(*)::BIGINT AS n FROM f
+        WHERE json_valid(record) AND json_type(record) = 'OBJECT' AND len(json_keys(record)) <= 13 AND json_type(record, '$.gender') = 'VARCHAR' GROUP BY v""")
+    customers = duck(sf01, f"SELECT gender AS v, count(*)::BIGINT AS n FROM ({TELCO_SNAPSHOT_LATEST_SQL}) GROUP BY v")
+    table = log.merge(customers, "outer", "v").fillna(0)[["n_x", "n_y"]].to_numpy()
+    expected = table.sum(1, keepdims=True) * table.sum(0) / table.sum()
+    assert math.isclose(found["gender"]["statistic"], ((table - expected) ** 2 / expected).sum(), rel_tol=1e-9)
+
+
+def test_log_drift_has_a_row_per_feature_and_prediction(spark, sf001):
+    found = {r["column"]: r for r in flows.check_log_drift_job(spark, sf001).collect()}
+    assert set(found) == {*ECOM.feature_columns, "prediction"}
+    assert all(r["test"] == ("chi2" if c in ECOM.string_features else "ks") for c, r in found.items())

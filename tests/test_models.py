@@ -1,5 +1,6 @@
 import math
 
+import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from churnkit.operators import models
 from churnkit.operators.runs import ModelStore
 from churnkit.operators.stages import Preparation
 from churnkit.plans import flows
-from churnkit.spec import ECOM, read_table
+from churnkit.spec import ECOM, TELCO, read_table
 from churnkit.streaming.scoring import ServedModels
 
 
@@ -102,6 +103,33 @@ def test_train_and_promote_records_three_runs(spark, sf001):
     assert all(0.0 <= r["test_accuracy"] <= 1.0 and 0.0 <= r["test_balanced_accuracy"] <= 1.0 for r in out)
 
 
+def test_telco_flow_trains_on_the_latest_snapshots(spark, sf001):
+    out = flows.train_and_promote_telco_job(spark, sf001).collect()
+    assert sorted(r["estimator"] for r in out) == sorted(models.SCORERS)
+    n = read_table(spark, sf001, TELCO.table).select("customerID").distinct().count()
+    assert all(r["n_test"] == math.ceil(n / 5) and r["n_train"] == n - r["n_test"] for r in out)
+    assert all(0.0 <= r["test_accuracy"] <= 1.0 and 0.0 <= r["test_balanced_accuracy"] <= 1.0 for r in out)
+
+
+def test_grid_search_marks_the_best_point(spark, sf001):
+    rows = models.grid_search_job(spark, sf001).collect()
+    depths, leaves = (3, 5, 7, 10, 20, 30), (1, 3, 5)
+    order = {f"depth={d},leaf={leaf}": i for i, (d, leaf) in enumerate((d, leaf) for d in depths for leaf in leaves)}
+    assert sorted(r["point"] for r in rows) == sorted(order)
+    assert all(r["mean_score"] == sum(r["fold_scores"]) / 2 for r in rows)
+    best = min(rows, key=lambda r: (-r["mean_score"], order[r["point"]]))
+    assert [r["point"] for r in rows if r["is_best"]] == [best["point"]]
+
+
+@pytest.mark.parametrize("job", [models.train_decision_tree_job, models.train_random_forest_job])
+def test_tuned_models_report_their_test_rows(spark, sf001, job):
+    (row,) = job(spark, sf001).collect()
+    n = read_table(spark, sf001, ECOM.table).count()
+    assert (row["n_train"], row["n_test"]) == (n - math.ceil(n / 5), math.ceil(n / 5))
+    assert {a[0] for a in models.FAMILIES[row["family"]][1]} == set(row["best_params"])
+    assert 0.0 <= row["test_balanced_accuracy"] <= 1.0 and row["test_accuracy"] > 0.5
+
+
 def test_record_run_appends_a_complete_row(spark, sf001):
     rows = flows.record_run_job(spark, sf001).collect()
     assert len(rows) == 1
@@ -117,7 +145,7 @@ def test_record_run_appends_a_complete_row(spark, sf001):
 
 
 def test_experiment_sweep_covers_the_grid(spark, sf001):
-    out = flows.experiment_sweep_job(spark, sf001).collect()
+    out = flows.experiment_sweep_short_job(spark, sf001).collect()  # the full grids have a test of their own
     assert len(out) == 18 and len({r["run_id"] for r in out}) == 18
     keys = {(r["classifier"], r["estimator"], r["balance"]) for r in out}
     assert len(keys) == 18

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators.requests import categories_for, field_problems, read_requests
 from churnkit.functions import records as R
+from churnkit.plans.asof import latest_as_of
 from churnkit.spec import ECOM
 from churnkit.streaming import scoring
 
@@ -70,10 +71,10 @@ def test_log_stored_as_a_folder_is_appended_once(spark, sf001, tmp_path):
 
 def test_version_as_of_request_time(spark):
     t = dt.datetime
-    lookup = {1: [(t(2026, 1, 1), 3), (t(2026, 3, 1), 8)], 2: [(t(2026, 2, 1), 5)]}
+    versions = spark.createDataFrame([(1, t(2026, 1, 1), 3), (1, t(2026, 3, 1), 8), (2, t(2026, 2, 1), 5)], "dataset int, created timestamp, version int")
     df = spark.createDataFrame([(1, t(2025, 12, 1)), (1, t(2026, 2, 1)), (1, t(2026, 4, 1)), (2, t(2026, 1, 15))], "dataset int, ts timestamp")
-    got = [r[0] for r in df.select(scoring.version_at(F.col("ts"), F.col("dataset"), lookup)).collect()]
-    assert got == [None, 3, 8, None]
+    got = {(r["dataset"], r["ts"]): r["version"] for r in latest_as_of(df, versions, "dataset", "ts", "created", "version").collect()}
+    assert [got[tuple(r)] for r in df.collect()] == [None, 3, 8, None]
 
 
 def test_running_log_status_matches_batch(spark, sf001, tmp_path):
