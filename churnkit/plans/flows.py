@@ -8,7 +8,9 @@ to Parquet tables, and only fitted statistics and metrics reach the driver.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import time
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -36,51 +38,60 @@ def run_experiments(spark: SparkSession, root: str, store: ModelStore, families:
                     balances=(False,), grids: dict | None = None, cv: int = 2, test_size: float = 0.2, spec: DatasetSpec = ECOM) -> list[dict]:
     """Tuned runs for every family x balance x scorer on one dataset, each recorded.
 
-    All runs with the same ``balance`` share one cached split. Each family's grid
-    is scored once with every scorer; the best point per scorer is fitted on the
-    training rows (once per distinct point), saved with its preparation, and
-    appended to the runs table with its parameters and test metrics.
+    All runs with the same ``balance`` share one cached split, on which the
+    families are tuned side by side. Each family's grid is scored once with every
+    scorer; the best point per scorer is fitted on the training rows (once per
+    distinct point), saved with its preparation, and appended to the runs table
+    with its parameters and test metrics.
     """
     out = []
     for balance in balances:
         data, prep = models.prepared_training_rows(spark, root, spec, cv=cv, balance=balance)
         try:
             n_train, n_test = models.split_sizes(data)
-            for family in families:
-                axes = (grids or {}).get(family) or models.FAMILIES[family][1]
-                started = time.time()
-                results = models.cross_validate(data, family, axes, cv, scorers)
-                tuning = (time.time() - started) / len(scorers)
-                fitted: dict = {}
-                for scorer in scorers:
-                    started = time.time()
-                    best = models.best_point(results, scorer)
-                    key = models.point_label(best["point"])
-                    if key not in fitted:
-                        clf = models.fit_point(data, family, axes, best["point"])
-                        fitted[key] = (clf, models.test_scores(clf, data), models.scores(clf.transform(data.where("split = 'train'")), ("accuracy",)))
-                    clf, test, train_sc = fitted[key]
-                    run_id = store.new_run_id()
-                    uri = store.model_dir(run_id)
-                    PipelineModel(stages=[prep, clf]).write().save(uri)
-                    params = {"classifier": family, "estimator": scorer, "dataset": str(spec.number), "cv": str(cv), "test_size": str(test_size),
-                              "balance": str(balance)}
-                    params.update({k: str(v) for k, v in best["point"].items()})
-                    metrics = {"test_accuracy_score": float(test["accuracy"]), "test_balanced_accuracy_score": float(test["balanced_accuracy"]),
-                               "training_accuracy_score": float(train_sc["accuracy"]), "duration": max(tuning + time.time() - started, 1e-3)}
-                    end = _now()
-                    store.append_run({
-                        "run_id": run_id, "run_name": f"classifier {family}, estimator {scorer}", "experiment": "churn-training",
-                        "status": "FINISHED", "lifecycle_stage": "active", "params": params, "metrics": metrics,
-                        "start_time": end - dt.timedelta(seconds=metrics["duration"]), "end_time": end, "model_uri": uri,
-                    })
-                    out.append({"classifier": family, "estimator": scorer, "balance": balance, "run_id": run_id, "n_train": n_train,
-                                "n_test": n_test, "test_accuracy": float(test["accuracy"]), "test_balanced_accuracy": float(test["balanced_accuracy"])})
+            with ThreadPool(len(families)) as pool:
+                tuned = pool.map(lambda family: _tuned(data, family, (grids or {}).get(family), cv, scorers), families)
+            for run in itertools.chain(*tuned):
+                run_id = store.new_run_id()
+                uri = store.model_dir(run_id)
+                PipelineModel(stages=[prep, run["model"]]).write().save(uri)
+                params = {"classifier": run["family"], "estimator": run["scorer"], "dataset": str(spec.number), "cv": str(cv), "test_size": str(test_size),
+                          "balance": str(balance)} | {k: str(v) for k, v in run["point"].items()}
+                end = _now()
+                store.append_run({
+                    "run_id": run_id, "run_name": f"classifier {run['family']}, estimator {run['scorer']}", "experiment": "churn-training",
+                    "status": "FINISHED", "lifecycle_stage": "active", "params": params, "metrics": run["metrics"],
+                    "start_time": end - dt.timedelta(seconds=run["metrics"]["duration"]), "end_time": end, "model_uri": uri,
+                })
+                out.append({"classifier": run["family"], "estimator": run["scorer"], "balance": balance, "run_id": run_id, "n_train": n_train, "n_test": n_test,
+                            "test_accuracy": run["metrics"]["test_accuracy_score"], "test_balanced_accuracy": run["metrics"]["test_balanced_accuracy_score"]})
         finally:
             data.unpersist()
     return out
 
 
+def _tuned(data: DataFrame, family: str, axes: list | None, cv: int, scorers) -> list[dict]:
+    """The best point of a family's grid by each scorer, fitted and measured."""
+    axes = axes or models.FAMILIES[family][1]
+    started = time.time()
+    results = models.cross_validate(data, family, axes, cv, scorers)
+    tuning = (time.time() - started) / max(1, len(scorers))
+    out, fitted = [], {}
+    for scorer in scorers:
+        started = time.time()
+        point = models.best_point(results, scorer)["point"]
+        key = models.point_label(point)
+        if key not in fitted:
+            model = models.fit_point(data, family, axes, point)
+            train = models.scores(model.transform(data.where("split = 'train'")), ("accuracy",))
+            fitted[key] = model, models.test_scores(model, data), train["accuracy"]
+        model, test, train_accuracy = fitted[key]
+        metrics = {"test_accuracy_score": float(test["accuracy"]), "test_balanced_accuracy_score": float(test["balanced_accuracy"]),
+                   "training_accuracy_score": float(train_accuracy), "duration": max(tuning + time.time() - started, 1e-3)}
+        out.append({"family": family, "scorer": scorer, "point": point, "model": model, "metrics": metrics})
+    return out
+
+
 #: Other names that recorded runs use for a family or a tuned value.
 RUN_NAMES = {"XGBClassifier": "GBTClassifier", "eta": "learning_rate"}
 
