@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 from churnkit.functions import records as R
 from churnkit.functions.columns import bin_edges, bin_of, col, is_numeric
 from churnkit.functions.stats import chi2_pvalue, drift_category, ks_pvalue
+from churnkit.operators.daily_profiles import SKETCH_SIZE, sketch_distances
+from churnkit.session import keep
 from churnkit.sources.prediction_log import DRIFT_CUTOFF, logged_features, read_log
 from churnkit.spec import ECOM
 
@@ -115,31 +117,16 @@ def ks_test(long: DataFrame, fields: list[str] | None = None, buckets: int = 128
     return _ks_finish(per_field, fields, long.sparkSession)
 
 
-def ks_sketch(long: DataFrame, points: int = 1000, accuracy: int = 10000) -> DataFrame:
-    """(field, n_reference, n_target, statistic): D from quantile summaries.
+def ks_sketch(long: DataFrame) -> DataFrame:
+    """(field, n_reference, n_target, statistic): D from one quantile sketch per field and side, within 0.02.
 
-    Each side keeps a mergeable approximate-percentile summary (rank error
-    about 1/accuracy) and is read at ``points`` + 1 evenly spaced ranks. The
-    empirical distribution of each side is then the share of its quantile
-    points at or below x, evaluated at every quantile point of both sides, so
-    D is within about 1/points + 1/accuracy of the exact value.
+    After the sketches are made, the cost no longer depends on the log.
     """
-    probs = [i / points for i in range(points + 1)]
-    q = long.groupBy("field").agg(
-        F.count_if(F.col("side") == REFERENCE).alias("n_reference"), F.count_if(F.col("side") == TARGET).alias("n_target"),
-        F.percentile_approx(F.when(F.col("side") == REFERENCE, F.col("value")), probs, accuracy).alias("qr"),
-        F.percentile_approx(F.when(F.col("side") == TARGET, F.col("value")), probs, accuracy).alias("qt"),
-    )
-    m = float(points + 1)
-
-    def share(arr: Column, x: Column) -> Column:
-        return F.size(F.filter(arr, lambda v: v <= x)) / F.lit(m)
-
-    d = F.array_max(F.transform(F.concat("qr", "qt"), lambda x: F.abs(share(F.col("qt"), x) - share(F.col("qr"), x))))
-    return q.select(
-        "field", "n_reference", "n_target",
-        F.when((F.col("n_reference") > 0) & (F.col("n_target") > 0), d).alias("statistic"),
-    )
+    sketch = F.kll_sketch_agg_double("value", F.lit(SKETCH_SIZE)).alias("quantiles")
+    sides = keep(long.groupBy("field", "side").agg(F.count("*").alias("n"), sketch), "side-sketches")
+    reference, target = (sides.where(F.col("side") == s).select("field", F.col("n").alias(f"n_{s}"), "quantiles") for s in (REFERENCE, TARGET))
+    found = sketch_distances(target, reference, ["field"]).select("field", "n_target", F.col("distance").alias("statistic"))
+    return reference.drop("quantiles").join(found, "field", "full").select("field", "n_reference", "n_target", "statistic")
 
 
 def chi2_test(long: DataFrame, fields: list[str] | None = None) -> DataFrame:

@@ -450,7 +450,7 @@ def explore(df: DataFrame, label: str = "Churn") -> DataFrame:
     )
 
 
-def approx_profile(records: DataFrame, schema: T.StructType, rsd: float = 0.02, accuracy: int = 1000) -> DataFrame:
+def approx_profile(records: DataFrame, schema: T.StructType, rsd: float = 0.01, accuracy: int = 1000) -> DataFrame:
     """Sketch profile of typed records: exact counts, HLL distinct counts and
     approximate quartiles (rank error about n / accuracy)."""
     structs = []

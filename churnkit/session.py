@@ -12,6 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -77,6 +78,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file. False if it was there before, also if another job has just made it.
+
+    As safe as the file system's exclusive create, which HDFS does atomically.
+    """
+    hadoop_path, fs = _file_system(spark, path)
+    try:
+        fs.create(hadoop_path, False).close()
+    except Py4JJavaError:
+        if not fs.exists(hadoop_path):
+            raise
+        return False
+    return True
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     hadoop_path, fs = _file_system(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()

@@ -6,9 +6,10 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import functions as F
 
 from churnkit.operators import models
-from churnkit.operators.runs import ModelStore
+from churnkit.operators.runs import MODEL_NAME, ModelStore
 from churnkit.operators.stages import Preparation
 from churnkit.plans import flows
+from churnkit.session import claim
 from churnkit.spec import ECOM, TELCO, read_table
 from churnkit.streaming.scoring import ServedModels
 
@@ -144,7 +145,8 @@ def test_record_run_appends_a_complete_row(spark, sf001):
     assert r["run_id"] not in past
 
 
-def test_experiment_sweep_covers_the_grid(spark, sf001):
+def test_experiment_sweep_covers_the_grid(spark, sf001, monkeypatch):
+    monkeypatch.setattr(models, "BOOSTING_ROUNDS", 10)
     out = flows.experiment_sweep_short_job(spark, sf001).collect()  # the full grids have a test of their own
     assert len(out) == 18 and len({r["run_id"] for r in out}) == 18
     keys = {(r["classifier"], r["estimator"], r["balance"]) for r in out}
@@ -190,3 +192,19 @@ def test_served_models_follow_new_versions(spark, sf001, tmp_path):
     published = store.publish(1, {"run_id": "new"}, served.models[1]).first()["version"]
     served.refresh()
     assert served.versions == {1: published, 2: before[2]} and published > max(before.values())
+
+
+def test_publishers_get_versions_of_their_own(spark, sf001, tmp_path):
+    model, _ = models.fit_pipeline(spark, sf001, DecisionTreeClassifier(maxDepth=2), train_only=False)
+    store = ModelStore(spark, str(tmp_path), history_root=sf001)
+    top = store.versions().agg(F.max("version")).first()[0]
+    assert claim(spark, f"{tmp_path}/models/{MODEL_NAME}/claimed/{top + 1}")  # another job is about to publish this one
+    assert store.publish(1, {"run_id": "mine"}, model).first()["version"] == top + 2
+    assert not claim(spark, f"{tmp_path}/models/{MODEL_NAME}/claimed/{top + 2}")
+
+
+def test_reference_sample_is_the_first_rows_by_id(spark, sf01):
+    rows = sorted(flows.reference_sample_job(spark, sf01).collect(), key=lambda r: r["position"])
+    ids = sorted(r["CustomerID"] for r in read_table(spark, sf01, ECOM.table).select("CustomerID").collect())[:300]
+    assert [(r["position"], r["CustomerID"]) for r in rows] == list(enumerate(ids))
+    assert all(len(r["features"]) == 18 and None not in r["features"] and r["prediction"] in (0, 1) for r in rows)

@@ -1,9 +1,11 @@
+import json
 import math
+from bisect import bisect_left, bisect_right
 
 import pandas as pd
 import pytest
 
-from churnkit.operators import profile
+from churnkit.operators import clean, drift, profile
 from churnkit.spec import ECOM
 
 from oracle import assert_same, duck
@@ -120,3 +122,34 @@ def test_correlation_of_large_values_with_a_small_spread(spark):
     y = [1e8 - 0.1 * i + 0.05 * (i % 3) for i in range(20)]
     got = {(r["a"], r["b"]): r["r"] for r in profile.corr_matrix(spark.createDataFrame(list(zip(x, y)), "x double, y double")).collect()}
     assert got["x", "y"] == pytest.approx(pd.Series(x).corr(pd.Series(y)), abs=1e-6)
+
+
+def test_approximate_profile_stays_within_its_errors(spark, sf01):
+    rows = spark.read.parquet(f"{sf01}/prediction_log.parquet").select("record").collect()
+    bodies = [b for b in map(parsed, (r["record"] for r in rows)) if isinstance(b, dict) and len(b) > 13]
+    for r in drift.approx_profile_job(spark, sf01).collect():
+        kind = ECOM.schema[r["field"]].dataType.simpleString()
+        fits = {"string": str, "bigint": int, "double": (int, float)}[kind]
+        values = sorted(b[r["field"]] for b in bodies if isinstance(b.get(r["field"]), fits))
+        assert (r["n"], r["n_null"]) == (len(bodies), len(bodies) - len(values))
+        assert abs(r["approx_distinct"] - len(set(values))) <= 0.05 * len(set(values))
+        for share, q in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
+            if kind == "string":
+                assert q is None
+            else:
+                assert bisect_left(values, q) - 0.01 * len(values) <= share * len(values) <= bisect_right(values, q) + 0.01 * len(values)
+
+
+def parsed(text):
+    try:
+        return json.loads(text)
+    except ValueError:
+        return None
+
+
+def test_approximate_median_fill_is_near_the_exact_rank(spark, sf01):
+    table = spark.read.parquet(f"{sf01}/ecom_customers.parquet").toPandas()
+    for r in clean.impute_median_approx_job(spark, sf01).collect():
+        values = sorted(table[r["column"]].dropna())
+        assert (r["n_missing"], r["n_present"]) == (len(table) - len(values), len(values))
+        assert bisect_left(values, r["fill_value"]) - 0.001 * len(values) - 1 <= len(values) / 2 <= bisect_right(values, r["fill_value"]) + 0.001 * len(values) + 1
