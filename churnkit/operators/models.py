@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from churnkit.operators.clean import training_rows
 from churnkit.operators.joint_boosting import score_boosting
-from churnkit.operators.split import balanced_split, split_with_folds
+from churnkit.operators.split import balanced_split, split_with_folds, train_test_split
 from churnkit.operators.stages import Preparation, PreparationModel
 from churnkit.operators.tree_cuts import score_cuts
 from churnkit.spec import ECOM, DatasetSpec, read_table
@@ -259,7 +259,7 @@ def grid_search_table(spark: SparkSession, root: str, family: str = "DecisionTre
 def fit_pipeline(spark: SparkSession, root: str, classifier, fit_on: str = "train", train_only: bool = True) -> tuple[PipelineModel, DataFrame]:
     """Preparation plus a classifier as one PipelineModel; returns it and the split rows."""
     raw = read_table(spark, root, ECOM.table)
-    rows = sized(reliable(split_with_folds(raw, cv=None))) if train_only else raw.withColumn("split", F.lit("train"))
+    rows = train_test_split(raw) if train_only else raw.withColumn("split", F.lit("train"))
     median_rows = rows.where("split = 'train'") if fit_on == "train" else raw
     prep = Preparation.for_spec(ECOM).fit_parts(median_rows, raw)
     train = prep.transform(rows.where("split = 'train'"))

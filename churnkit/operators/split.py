@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from churnkit.functions.columns import col, seeded_hash
-from churnkit.plans.ranking import exclusive_offsets, expand_counts, overlap
+from churnkit.plans.ranking import HASH_BITS, exclusive_offsets, expand_counts, overlap
 from churnkit.spec import ECOM, read_table
 
 SEED = 42
@@ -79,9 +79,55 @@ def split_with_folds(df: DataFrame, key: str = "CustomerID", label: str = "Churn
     return trains.unionByName(tests)
 
 
+#: Keys near the boundary that are looked at one by one.
+NEAR_KEYS = 10_000
+
+
+def _boundary(order: DataFrame, position: int) -> tuple[int, object, int, int]:
+    """(hash, key, rows before, copies) of the key at ``position`` in (hash, key) order.
+
+    Counts by the leading bits of the hash lead to ever smaller ranges, 4,096 at a
+    time, until few keys are left.
+    """
+    before, shift = 0, HASH_BITS
+    while True:
+        shift -= 12
+        ranges = order.groupBy(F.shiftright("h", shift).alias("range")).agg(F.count("*").alias("n")).orderBy("range").collect()
+        for r in ranges:
+            if before + r["n"] > position:
+                break
+            before += r["n"]
+        order = order.where(F.shiftright("h", shift) == r["range"])
+        if r["n"] <= NEAR_KEYS or shift == 0:
+            break
+    for r in order.groupBy("h", "key").agg(F.count("*").alias("n")).orderBy("h", "key").toLocalIterator():
+        if before + r["n"] > position:
+            return r["h"], r["key"], before, r["n"]
+        before += r["n"]
+    raise ValueError(f"no row at position {position}")
+
+
 def train_test_split(df: DataFrame, key: str = "CustomerID", test_size: float = TEST_SIZE, seed: int = SEED) -> DataFrame:
-    """All rows with ``split``: the first ceil(test_size * n) in hash order are test."""
-    return split_with_folds(df, key, test_size=test_size, seed=seed, cv=None).drop("fold")
+    """All rows with ``split``: the first ceil(test_size * n) in hash order are test.
+
+    Only the key column is read to find where the test rows end; the rows are then
+    marked where they lie. A customer whose copies fall on both sides is the one
+    exception: its copies are counted and dealt out.
+    """
+    h = F.coalesce(seeded_hash(col(key), seed), F.lit(-1))
+    n_test = test_count(df.count(), test_size)
+    if n_test == 0:
+        return df.withColumn("split", F.lit("train"))
+    last_hash, last_key, before, copies = _boundary(df.select(h.alias("h"), col(key).alias("key")), n_test - 1)
+    here = (h == last_hash) & col(key).eqNullSafe(F.lit(last_key))
+    marked = df.withColumn("split", F.when((h < last_hash) | (h == last_hash) & (col(key) < last_key) | here, "test").otherwise("train"))
+    in_test = n_test - before
+    if in_test == copies:
+        return marked
+    units = df.where(here).groupBy(*[col(c) for c in df.columns]).agg(F.count("*").alias("_n"))
+    ranked = exclusive_offsets(units.withColumn("_h", F.lit(0).cast("long")), "_h", df.columns, "_n")
+    divided = expand_counts(ranked, "_n", "start", "_at").withColumn("split", F.when(F.col("_at") < in_test, "test").otherwise("train"))
+    return marked.where(~here).unionByName(divided.select(*[col(c) for c in df.columns], "split"))
 
 
 def balanced_split(df: DataFrame, key: str = "CustomerID", label: str = "Churn", test_size: float = TEST_SIZE,

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from churnkit.operators import drift, models
 from churnkit.operators.clean import training_rows
 from churnkit.operators.runs import ModelStore, best_runs, saved_model
-from churnkit.operators.split import head
+from churnkit.operators.split import head, train_test_split
 from churnkit.operators.stages import Preparation
 from churnkit.session import keep, new_work_dir
 from churnkit.sources.prediction_log import logged_features, read_log
@@ -153,8 +153,7 @@ def split_report(scored: DataFrame) -> DataFrame:
 
 
 def evaluate_on_splits(spark: SparkSession, root: str, model: PipelineModel, spec: DatasetSpec = ECOM) -> DataFrame:
-    rows = models.reliable(models.split_with_folds(training_rows(spark, root, spec), spec.key, spec.label, cv=None))
-    scored = model.transform(rows.drop("fold")).withColumn("prediction", F.col("prediction").cast("int"))
+    scored = model.transform(train_test_split(training_rows(spark, root, spec), spec.key)).withColumn("prediction", F.col("prediction").cast("int"))
     return split_report(scored)
 
 

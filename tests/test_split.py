@@ -25,7 +25,7 @@ def test_against_sql_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), duck(odd, sql))
 
 
-def test_split_sizes_follow_the_reference_rules(spark):
+def test_split_sizes_are_exact(spark):
     df = spark.createDataFrame([(i, i % 2) for i in range(5)], "CustomerID long, Churn long")
     counts = {r["split"]: r["count"] for r in split.train_test_split(df, test_size=0.3).groupBy("split").count().collect()}
     assert counts == {"train": 3, "test": 2}
@@ -55,3 +55,23 @@ def test_offsets_count_copies_before(spark):
     units = spark.createDataFrame([(1, 10, 3), (2, 20, 1), (3, 5, 2)], "k long, h long, n long")
     starts = {r["k"]: r["start"] for r in exclusive_offsets(units, "h", ["k"], "n").collect()}
     assert starts == {3: 0, 1: 2, 2: 5}
+
+
+@pytest.mark.parametrize("test_size", [0.01, 0.2, 0.5, 0.8, 0.99])
+def test_split_divides_the_copies_of_one_customer(spark, test_size):
+    ids = [i for i in range(300) for _ in range(1 + i % 3)] + [7] * 500
+    df = spark.createDataFrame([(i, "x") for i in ids], "CustomerID long, fold string").repartition(5)
+    order = [r["CustomerID"] for r in split.seeded_shuffle(df).orderBy("position").collect()]
+    n = split.test_count(len(ids), test_size)
+    found = split.train_test_split(df, test_size=test_size)
+    assert sorted(r["CustomerID"] for r in found.where("split = 'test'").collect()) == sorted(order[:n])
+    assert sorted(r["CustomerID"] for r in found.where("split = 'train'").collect()) == sorted(order[n:])
+
+
+def test_boundary_is_found_among_many_keys(spark, monkeypatch):
+    monkeypatch.setattr(split, "NEAR_KEYS", 3)
+    df = spark.range(20_000).withColumnRenamed("id", "CustomerID")
+    found = split.train_test_split(df).where("split = 'test'")
+    assert found.exceptAll(split.seeded_shuffle(df).where("position < 4000").select("CustomerID", F.lit("test").alias("split"))).count() == 0
+    assert found.count() == 4000
+    assert split.train_test_split(df.limit(0)).count() == 0
