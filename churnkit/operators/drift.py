@@ -238,7 +238,7 @@ def drift_categorical_job(spark: SparkSession, root: str) -> DataFrame:
 
 def drift_report_job(spark: SparkSession, root: str) -> DataFrame:
     """A drift category and alert per field of logged e-commerce requests."""
-    s = _sides(spark, root)
+    s = keep(_sides(spark, root), "log-sides")  # both tests read the typed fields, not the records
     return report(long_numeric(s, _numeric_names()), long_text(s, _text_names()), _numeric_names(), _text_names())
 
 

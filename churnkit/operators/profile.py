@@ -450,9 +450,9 @@ def explore(df: DataFrame, label: str = "Churn") -> DataFrame:
     )
 
 
-def approx_profile(records: DataFrame, schema: T.StructType, rsd: float = 0.01, accuracy: int = 1000) -> DataFrame:
-    """Sketch profile of typed records: exact counts, HLL distinct counts and
-    approximate quartiles (rank error about n / accuracy)."""
+def approx_profile(records: DataFrame, schema: T.StructType, accuracy: int = 1000) -> DataFrame:
+    """Sketch profile of typed records: exact counts, distinct counts (standard error 0.8 %)
+    and approximate quartiles (rank error about n / accuracy)."""
     structs = []
     for f in schema.fields:
         c = col(f.name)
@@ -463,7 +463,7 @@ def approx_profile(records: DataFrame, schema: T.StructType, rsd: float = 0.01,
             qs = [F.lit(None).cast("double").alias(x) for x in ("q25", "q50", "q75")]
         structs.append(
             F.struct(F.lit(f.name).alias("field"), F.count("*").alias("n"), F.count_if(c.isNull()).alias("n_null"),
-                     F.approx_count_distinct(c, rsd).alias("approx_distinct"), *qs)
+                     F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), F.lit(14))), F.lit(0)).alias("approx_distinct"), *qs)
         )
     return records.agg(F.array(*structs).alias("a")).select(F.explode("a").alias("s")).select("s.*")
 

@@ -284,7 +284,7 @@ def drift_from_table(log: DataFrame, model: PipelineModel, rows: DataFrame, spec
     fields = [F.col(f.name) for f in spec.feature_fields]
     reference = models.predict(model, rows).select(F.lit(drift.REFERENCE).alias("side"), F.col("prediction").cast("long").alias("prediction"), *fields)
     target = logged_features(log, spec).select(F.lit(drift.TARGET).alias("side"), F.col("prediction").cast("long").alias("prediction"), *fields)
-    both, nums = reference.unionByName(target), [*spec.numeric_features, "prediction"]
+    both, nums = keep(reference.unionByName(target), "drift-sides"), [*spec.numeric_features, "prediction"]
     return drift.report(drift.long_numeric(both, nums), drift.long_text(both, spec.string_features), nums, spec.string_features)
 
 

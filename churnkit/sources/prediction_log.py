@@ -72,11 +72,11 @@ def logged_features(log: DataFrame, spec: DatasetSpec) -> DataFrame:
     records themselves are not shuffled.
     """
     parsed = log.select("request_id", "ts", "log_id", "prediction", R.parse(F.col("record")).alias("v"))
-    read = parsed.select(
-        "request_id", "ts", "log_id", "prediction", R.key_count(F.col("v")).alias("_keys"), *R.typed_record(F.col("v"), T.StructType(spec.feature_fields)),
-    )
-    has_shape = F.col("_keys").isNotNull() & (R.route_dataset(F.col("_keys")) == spec.number)
-    return first_per_request(read).where(has_shape).drop("log_id", "_keys")
+    keyed = parsed.select("*", R.key_count(F.col("v")).alias("keys"))
+    has_shape = F.col("keys").isNotNull() & (R.route_dataset(F.col("keys")) == spec.number)
+    features = F.struct(*R.typed_record(F.col("v"), T.StructType(spec.feature_fields)))
+    read = keyed.select("request_id", "ts", "log_id", "prediction", F.when(has_shape, features).alias("features"))
+    return first_per_request(read).where("features IS NOT NULL").select("request_id", "ts", "prediction", "features.*")
 
 
 def scan(log: DataFrame) -> DataFrame:
