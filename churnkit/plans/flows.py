@@ -15,14 +15,16 @@ from multiprocessing.pool import ThreadPool
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from churnkit.functions.columns import seeded_hash
 from churnkit.operators import drift, models
 from churnkit.operators.clean import training_rows
 from churnkit.operators.runs import ModelStore, best_runs, saved_model
 from churnkit.operators.split import head, train_test_split
 from churnkit.operators.stages import Preparation
+from churnkit.plans.ranking import exclusive_offsets, expand_counts
 from churnkit.session import keep, new_work_dir
 from churnkit.sources.prediction_log import logged_features, read_log
 from churnkit.spec import ECOM, TELCO, DatasetSpec
@@ -227,6 +229,35 @@ def evaluate_promoted_model_job(spark: SparkSession, root: str) -> DataFrame:
     return evaluate_on_splits(spark, root, reloaded)
 
 
+def calibration(scored: DataFrame, key: str, label: str) -> DataFrame:
+    """Per decile of predicted ``probability``: rows, churned rows, mean prediction and observed rate.
+
+    Equal probabilities keep the seeded hash order. A tree gives as many
+    probabilities as it has leaves, so rows are numbered within each of these,
+    spread by their hash, and its start is added.
+    """
+    units = scored.groupBy(F.col(key), "probability", F.col(label).cast("int").alias("churned")).agg(F.count("*").alias("n"))
+    ranked = exclusive_offsets(units.withColumn("h", seeded_hash(F.col(key), models.SEED)), "h", [key, "churned"], "n", ["probability"])
+    before = Window.orderBy("probability").rowsBetween(Window.unboundedPreceding, -1)
+    starts = units.groupBy("probability").agg(F.sum("n").alias("size")).select("probability", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("first"))
+    rows = expand_counts(ranked, "n", "start", "place").join(F.broadcast(starts), "probability")  # one row per leaf
+    decile = F.floor(10 * (F.col("first") + F.col("place")) / F.lit(scored.count())) + 1
+    return rows.groupBy(decile.cast("int").alias("decile")).agg(
+        F.count("*").alias("n_rows"), F.sum("churned").alias("churned"), F.round(F.avg("probability"), 12).alias("mean_predicted"),
+        (F.sum("churned") / F.count("*")).alias("observed_rate"),
+    )
+
+
+def calibration_by_decile_job(spark: SparkSession, root: str) -> DataFrame:
+    """How well the churn probabilities of a model saved for promotion fit the test rows."""
+    model, rows = models.fit_pipeline(spark, root, DecisionTreeClassifier(maxDepth=5, seed=models.SEED))
+    folder = f"{new_work_dir(spark, 'candidate')}/model"
+    model.write().save(folder)
+    scored = PipelineModel.load(folder).transform(rows.where("split = 'test'"))
+    scored = keep(scored.select(ECOM.key, ECOM.label, vector_to_array("probability")[1].alias("probability")), "calibration")
+    return calibration(scored, ECOM.key, ECOM.label)
+
+
 def _reference_model(spark: SparkSession, root: str, spec: DatasetSpec = ECOM) -> tuple[PipelineModel, DataFrame]:
     raw = training_rows(spark, root, spec)
     prep = Preparation.for_spec(spec).fit(raw)
@@ -247,7 +278,6 @@ def drift_sensitivity_job(spark: SparkSession, root: str, n: int = 300, column:
     from [0, 0, 0, 1], re-score, and test the feature and the prediction."""
     from pyspark.ml.functions import array_to_vector
 
-    from churnkit.functions.columns import seeded_hash
     from churnkit.functions.stats import drift_category
 
     model, raw = _reference_model(spark, root)

@@ -1,3 +1,4 @@
+import hashlib
 import math
 
 import pytest
@@ -208,3 +209,23 @@ def test_reference_sample_is_the_first_rows_by_id(spark, sf01):
     ids = sorted(r["CustomerID"] for r in read_table(spark, sf01, ECOM.table).select("CustomerID").collect())[:300]
     assert [(r["position"], r["CustomerID"]) for r in rows] == list(enumerate(ids))
     assert all(len(r["features"]) == 18 and None not in r["features"] and r["prediction"] in (0, 1) for r in rows)
+
+
+def test_calibration_equals_brute_force(spark):
+    rows = [(i % 170, (i % 170) % 3 % 2, [0.1, 0.25, 0.25, 0.9][(i % 170) % 4]) for i in range(203)]
+    order = lambda r: (r[2], int(hashlib.md5(f"42:{r[0]}".encode()).hexdigest()[:15], 16))
+    want = {}
+    for at, r in enumerate(sorted(rows, key=order)):
+        want.setdefault(10 * at // len(rows) + 1, []).append(r)
+    found = {r["decile"]: r for r in flows.calibration(spark.createDataFrame(rows, "CustomerID long, Churn long, probability double"), "CustomerID", "Churn").collect()}
+    assert set(found) == set(want)
+    for decile, members in want.items():
+        r, churned = found[decile], sum(m[1] for m in members)
+        assert (r["n_rows"], r["churned"]) == (len(members), churned)
+        assert (r["observed_rate"], r["mean_predicted"]) == pytest.approx((churned / len(members), sum(m[2] for m in members) / len(members)))
+
+
+def test_calibration_covers_the_test_rows(spark, sf001):
+    rows = sorted(flows.calibration_by_decile_job(spark, sf001).collect(), key=lambda r: r["decile"])
+    assert sum(r["n_rows"] for r in rows) == math.ceil(read_table(spark, sf001, ECOM.table).count() / 5)
+    assert [r["mean_predicted"] for r in rows] == pytest.approx(sorted(r["mean_predicted"] for r in rows))
