@@ -8,20 +8,21 @@ pairs:
    in one band or in neighbouring ones, so a set near the lower end of the next
    band also takes part there. Within a band, linked sets differ in at most
    ``k`` elements, a bound that follows from the sizes.
-2. **Signatures.** The 64-bit feature domain is cut into more than ``k`` ranges.
-   Sets that differ in at most ``k`` elements agree on at least one range. Each
-   range's content is one signature. Sets with too many empty ranges to keep
-   that promise also sign with another arrangement of the domain, until it holds.
+2. **Signatures.** The 64-bit feature domain is cut into parts of three cells each.
+   Sets that differ in at most ``k`` elements have a part with at most one
+   difference among any ``k // 2 + 1`` of them, so they agree on two of its three
+   cells. Every pair of cells of a part is one signature. Parts with two empty cells
+   don't count towards the number needed; a set that runs out of parts also signs
+   with another arrangement of the domain.
 3. **Candidates.** One shuffle brings equal signatures together. Small groups
    give all their pairs. A large group (near copies, or texts that share a
    passage) gives links to its first member only.
 4. **Exact check** of each candidate pair on the real sets, then connected
    components. A large group whose members ended in one component is done.
-5. **Open groups.** Members of the other large groups are matched again by their
-   rarest shingles: linked sets share one of the rarest fifth, while a common
-   passage no longer brings texts together. Groups still open after that hold
-   near copies just under the threshold; they give the pairs between their
-   components.
+5. **Open groups.** Members of the other large groups are matched once more, by
+   their rarest shingles and their sizes, and only across components. How rare the
+   first common shingle is bounds the overlap, so near copies just under the threshold,
+   whose own edits are rare, give hardly any pairs.
 
 Exact copies share one representative before anything is compared.
 """
@@ -42,9 +43,9 @@ from churnkit.llm.shingles import WIDTH, mix, shingle_set, utf8
 from churnkit.session import keep
 from churnkit.spec import read_table
 
-#: Width ratio of a size band, and spare ranges per needed range. They set the
+#: Width ratio of a size band, and spare parts per needed part. They set the
 #: number of signatures, never the result.
-BAND_RATIO, SPARE = 1.6, 0.2
+BAND_RATIO, SPARE = 1.6, 0.05
 #: Groups of equal signatures up to this size give all their pairs at once.
 SMALL_GROUP = 8
 #: Ranges whose element counts rule out most pairs before their texts are compared.
@@ -79,19 +80,28 @@ def signatures(values: np.ndarray, percent: int, seed: int = 0) -> np.ndarray:
     own = bisect_right(_EDGES, n) - 1
     for band in (own, own + 1):
         low, high = _EDGES[band], _EDGES[band + 1] - 1
-        differing = 2 * high * (100 - percent) // (100 + percent)
-        if (band > own and 100 * n < percent * low) or not differing:
+        largest = min(high, 100 * n // percent)  # partner in this band
+        differing = (n + largest) * (100 - percent) // (100 + percent)
+        if largest < low or not differing:
             continue
-        spare = int(SPARE * (differing + 1)) + 2
-        ranges = differing + 1 + spare
+        needed = differing // 2 + 1
+        most = high * (100 - percent) // (100 + percent) + 1  # needed by the largest sets of the band
+        parts = most + int(SPARE * most) + 2
         turn = seed * 64
         while True:
             arranged = values if not turn else np.sort(mix(values + np.uint64(turn * 0x9E3779B97F4A7C15 & (1 << 64) - 1)))
-            place = ((arranged >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+            place = ((arranged >> np.uint64(32)) * np.uint64(3 * parts)) >> np.uint64(32)
             first = np.flatnonzero(np.concatenate(([True], place[1:] != place[:-1])))
-            content = np.add.reduceat(mix(arranged), first)
-            out.append(mix(content + mix(place[first] + np.uint64((band << 40) + (turn << 48)))))
-            if ranges - len(first) <= spare:
+            cells = np.zeros(3 * parts, dtype=np.uint64)
+            cells[place[first]] = np.add.reduceat(mix(arranged), first)
+            cells = cells.reshape(parts, 3)
+            full = np.flatnonzero((cells != 0).sum(axis=1) > 1)
+            enough = len(full) >= needed
+            cells = cells[: full[needed - 1] + 1] if enough else cells
+            following = np.roll(cells, -1, axis=1)
+            name = np.arange(cells.size, dtype=np.uint64).reshape(cells.shape) + np.uint64((band << 40) + (turn << 48))
+            out.append(mix(cells + mix(following + mix(name)))[(cells != 0) | (following != 0)])
+            if enough:
                 break
             turn += 1
     return np.concatenate(out).view(np.int64) if out else np.empty(0, dtype=np.int64)
@@ -103,12 +113,14 @@ def outline(values: np.ndarray) -> bytes:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compressed texts, which travel in half the space, and the outlines of their sets."""
+    """Compressed texts, which travel in half the space, with the keys and outlines of their sets."""
     for batch in batches:
         texts = utf8(batch["text"])
+        sets = [shingle_set(t) for t in texts]
         yield pa.record_batch({
-            "id": batch["id"], "text": pa.array([zstandard.compress(t, 3) for t in texts], pa.binary()),
-            "outline": pa.array([outline(shingle_set(t)) for t in texts], pa.binary()),
+            "id": batch["id"], "member": pa.array([set_key(s) for s in sets], pa.int64()),
+            "text": pa.array([zstandard.compress(t, 3) for t in texts], pa.binary()),
+            "outline": pa.array([outline(s) for s in sets], pa.binary()),
         })
 
 
@@ -205,13 +217,6 @@ def _pair_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _pairs_batch(first[large], member[large], group[large])
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Elements that several members have, with the number of members up to SMALL_GROUP + 1."""
-    for group, member, size, _ in _grouped(batches):
-        several = size > 1
-        yield pa.record_batch({"signature": group[several], "member": member[several], "n": size[several]})
-
-
 def _pairs_batch(a: np.ndarray, b: np.ndarray, group: np.ndarray | None) -> pa.RecordBatch:
     groups = pa.nulls(len(a), pa.int64()) if group is None else pa.array(group)
     return pa.record_batch({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64()), "signature": groups})
@@ -252,11 +257,11 @@ def _candidates(signed: DataFrame) -> DataFrame:
 
 
 def jaccard_components(docs: DataFrame, ids: str = "doc_id", text: str = "text", percent: int = 80) -> DataFrame:
-    """Each document's shingle count, component and number of different linked texts.
+    """Each document's shingle count and component.
 
     Returns ``ids``, ``n_shingles``, ``component_id`` (the smallest id reachable
-    by links, its own included) for every row of ``docs``, whose ids must be
-    unique integers. Null and empty texts have no shingles, link with nothing
+    by links, its own included) for every row of ``docs``. Ids are integers; they may
+    repeat, and a null id counts as the largest. Null and empty texts have no shingles, link with nothing
     and form their own component. Texts under five words link with their
     copies. Columns besides ``ids`` and ``text`` are ignored.
     """
@@ -266,19 +271,16 @@ def jaccard_components(docs: DataFrame, ids: str = "doc_id", text: str = "text",
 
     found = _candidates(docs.select("text").mapInArrow(_sign("text", percent), "signature long, member long"))
     wanted = found.select(F.explode(F.array("a", "b")).alias("member")).distinct().join(first, "member")
-    packed = docs.mapInArrow(_pack, "id long, text binary, outline binary")
-    texts = keep(packed.join(wanted, "id").select("member", "text", "n", "outline"), "jaccard-texts")
+    packed = docs.mapInArrow(_pack, "id long, member long, text binary, outline binary")
+    same = packed["id"].eqNullSafe(wanted["id"]) & (packed["member"] == wanted["member"])
+    texts = keep(packed.join(wanted, same).select(packed["member"], "text", "n", "outline"), "jaccard-texts")
     links = _linked(found, texts, percent)
     labels = connected_components(links, "a", "b")
     unsolved = _open_groups(found, labels)
     if not unsolved.isEmpty():
-        found = _candidates(_rarest(unsolved.select("member").distinct().join(texts, "member"), percent))
-        links = links.unionByName(_linked(found, texts, percent))
+        members = keep(unsolved.select("member", "component").distinct().join(texts, "member"), "jaccard-open")
+        links = links.unionByName(_linked(_across(members, percent), texts, percent))
         labels = connected_components(links, "a", "b")
-        unsolved = _open_groups(found, labels)
-        if not unsolved.isEmpty():
-            links = links.unionByName(_linked(_across(unsolved), texts, percent))
-            labels = connected_components(links, "a", "b")
 
     smallest = (
         first.join(labels.withColumnRenamed("node", "member"), "member", "left")
@@ -305,22 +307,6 @@ def _linked(found: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return keep(compared.mapInArrow(_verify(percent), "a long, b long"), "jaccard-links")
 
 
-def _rarest(members: DataFrame, percent: int) -> DataFrame:
-    """Each member's rarest shingles, as many as two linked sets can't both miss.
-
-    Elements of one member only come first and match nothing, so they are
-    counted, not moved on.
-    """
-    elements = members.select("member", "text").mapInArrow(_elements, "signature long, member long").repartition("signature")
-    shared = elements.sortWithinPartitions("signature", "member").mapInArrow(_shared, "signature long, member long, n long")
-    ordered = shared.groupBy("member").agg(F.array_sort(F.collect_list(F.struct("n", "signature"))).alias("shared"))
-    needed = F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - F.size("shared"))
-    chosen = ordered.join(members.select("member", "n"), "member").select("member", "shared", needed.cast("int").alias("needed"))
-    return chosen.where("needed > 0").select(F.explode(F.slice("shared", F.lit(1), F.col("needed"))).alias("e"), "member").select(
-        "e.signature", "member"
-    )
-
-
 def _open_groups(found: DataFrame, labels: DataFrame) -> DataFrame:
     """(signature, member, component) of large groups that span several components."""
     members = found.where("signature is not null").select("signature", F.col("b").alias("member"))
@@ -330,13 +316,41 @@ def _open_groups(found: DataFrame, labels: DataFrame) -> DataFrame:
         "jaccard-groups",
     )
     spread = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return keep(placed.join(spread, "signature").select("signature", "member", "component"), "jaccard-open")
+    return placed.join(spread, "signature").select("signature", "member", "component")
 
 
-def _across(groups: DataFrame) -> DataFrame:
-    """Pairs of group members that lie in different components."""
-    other = groups.select("signature", F.col("member").alias("b"), F.col("component").alias("other"))
-    return groups.withColumnRenamed("member", "a").join(other, "signature").where("component < other")
+def _across(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members in different components that may link, by their rarest common shingle.
+
+    All shingles are ordered from rare to frequent. If a set's first common shingle
+    with a partner is at place ``i``, they share at most ``n - i``, which limits the
+    partner's size. A shingle whose limit is below the smallest possible partner is
+    not matched. Of a shingle's members, those outside its largest component meet the
+    others; copies inside that component never meet each other.
+    """
+    elements = members.select("member", "text").mapInArrow(_elements, "signature long, member long")
+    shared = elements.join(elements.groupBy("signature").agg(F.count("*").alias("owners")).where("owners > 1"), "signature")
+    ordered = shared.groupBy("member").agg(F.array_sort(F.collect_list(F.struct("owners", "signature"))).alias("shared"))
+    placed = ordered.join(members.select("member", "component", "n"), "member").select(
+        "member", "component", "n", F.size("shared").alias("several"), F.posexplode("shared").alias("at", "element")
+    )
+    left = F.col("several") - F.col("at")  # shingles of one owner come first and match nothing
+    limit = F.floor(left * (100 + percent) / percent) - F.col("n")
+    posted = keep(
+        placed.select("element.signature", "member", "component", "n", limit.alias("limit")).where(F.col("limit") * 100 >= F.col("n") * percent),
+        "jaccard-rare",
+    )
+    sizes = posted.groupBy("signature", "component").agg(F.count("*").alias("size"))
+    mixed = sizes.groupBy("signature").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("kinds")).where("kinds > 1")
+    met = posted.join(mixed.select("signature", F.col("top.component").alias("main")), "signature")
+    outside = met.where("component != main").select(
+        "signature", F.col("member").alias("a"), F.col("component").alias("component_a"), F.col("n").alias("n_a"), F.col("limit").alias("limit_a")
+    )
+    return (
+        outside.join(met, "signature")
+        .where("component != component_a and n <= limit_a and n_a <= limit and (component = main or a < member)")
+        .select("a", F.col("member").alias("b"))
+    )
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,9 @@
 import random
 import re
 
-from churnkit.llm.jaccard_join import jaccard_components
+import numpy as np
+
+from churnkit.llm.jaccard_join import jaccard_components, signatures
 
 SCHEMA = "doc_id long, text string, n_shingles string"
 
@@ -58,5 +60,37 @@ def test_large_group_of_near_copies(spark):
     check(spark, [(i, edited(rng, base, i % 4)) for i in range(120)])
 
 
+def test_large_group_just_under_the_threshold(spark):
+    """Copies that each link with the original at most, and a pair that links only with each other."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(100)]
+    far = edited(rng, base, 6).split()
+    rows = [edited(rng, base, 3 + i % 3) for i in range(150)] + [" ".join(far), edited(rng, far, 1), " ".join(base)]
+    check(spark, list(enumerate(rows)))
+
+
+def test_repeated_and_null_ids(spark):
+    """Made-up rows: one id stands for different texts, others have none."""
+    rng = random.Random(4)
+    one, two = ([f"{c}{i}" for i in range(80)] for c in "ab")
+    rows = [(5, " ".join(one)), (5, " ".join(two)), (5, " ".join(two)), (3, edited(rng, one, 1)), (4, edited(rng, two, 1)),
+            (None, edited(rng, one, 1)), (None, "alone and without an id here")]
+    found = jaccard_components(spark.createDataFrame([(i, t, "clash") for i, t in rows], SCHEMA)).collect()
+    assert sorted((r[0] or 0, r[2] or 0) for r in found) == [(0, 0), (0, 3), (3, 3), (4, 4), (5, 3), (5, 4), (5, 4)]
+
+
+def test_signatures_of_linked_sets_meet():
+    """Every pair at or just above the threshold shares a signature, at all sizes."""
+    rng = np.random.default_rng(1)
+    for trial in range(3000):
+        size = int(rng.integers(4, 300))
+        both = rng.integers(0, 1 << 63, size, dtype=np.uint64) * np.uint64(2)
+        apart = size // 4
+        mine = int(rng.integers(0, apart + 1))
+        extra = rng.integers(0, 1 << 63, apart, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+        a, b = (signatures(np.sort(np.concatenate([both, e])), 80) for e in (extra[:mine], extra[mine:]))
+        assert not apart or len(np.intersect1d(a, b)), (size, mine)
+
+
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], SCHEMA)).collect() == []
