@@ -3,16 +3,18 @@
 CSV is written and read with a declared schema (no inference pass), keeping
 leading and trailing spaces and writing nulls as empty fields. Workbooks are
 read in parallel, one task per file: ``binaryFile`` hands each file's bytes to
-``mapInPandas``, which walks the sheet XML with the standard library and
-emits one row of cell texts per sheet row; Spark then maps header names to
+``mapInPandas``, which walks the sheet XML with the standard library, a row at
+a time, and emits one row of cell texts per sheet row; Spark then maps header names to
 positions and casts to the declared types.
 """
 
 from __future__ import annotations
 
 import io
+import itertools
 import re
 import zipfile
+from collections.abc import Iterator
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -36,6 +38,7 @@ DICTIONARY_SCHEMA = T.StructType([T.StructField("variable", T.StringType()), T.S
 
 DATA_SHEET = "E Comm"
 DICTIONARY_SHEET = "Data Dict"
+ROWS_AT_ONCE = 5_000
 
 
 # ---------------------------------------------------------------- CSV
@@ -102,8 +105,44 @@ def _text(node) -> str:
     return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
 
 
-def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
-    """Cell texts of one named sheet, row by row (missing cells as None)."""
+def _part(z: zipfile.ZipFile, name: str, tag: str) -> Iterator[ET.Element]:
+    """The ``tag`` elements of one part of a workbook, each dropped once the next is asked for."""
+    above = []
+    with z.open(name) as part:
+        for event, node in ET.iterparse(part, ("start", "end")):
+            if event == "start":
+                above.append(node)
+                continue
+            above.pop()
+            if node.tag == f"{{{_NS['m']}}}{tag}":
+                yield node
+                above[-1].clear()
+
+
+def _cells(row: ET.Element, shared: list[str]) -> list[str | None]:
+    cells: dict[int, str | None] = {}
+    for c in row.iter(f"{{{_NS['m']}}}c"):
+        m = _CELL_REF.match(c.get("r", ""))
+        idx = _column_index(m.group(1)) if m else len(cells)
+        kind = c.get("t")
+        v = c.find("m:v", _NS)
+        if kind == "s":
+            cells[idx] = shared[int(v.text)] if v is not None else None
+        elif kind == "inlineStr":
+            is_node = c.find("m:is", _NS)
+            cells[idx] = _text(is_node) if is_node is not None else ""
+        elif kind == "b":
+            cells[idx] = "TRUE" if v is not None and v.text == "1" else "FALSE"
+        else:
+            cells[idx] = v.text if v is not None else None
+    return [cells.get(i) for i in range(max(cells) + 1 if cells else 0)]
+
+
+def sheet_rows(content: bytes, sheet: str) -> Iterator[list[str | None]]:
+    """Cell texts of one named sheet, row by row (missing cells as None).
+
+    Holds one row at a time and the workbook's table of shared texts.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         wb = ET.fromstring(z.read("xl/workbook.xml"))
         rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
@@ -113,59 +152,37 @@ def sheet_rows(content: bytes, sheet: str) -> list[list[str | None]]:
             if s.get("name") == sheet:
                 rid = s.get(_REL)
         if rid is None:
-            return []
+            return
         target = targets[rid].lstrip("/")
         target = target if target.startswith("xl/") else f"xl/{target}"
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            shared = [_text(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{{{_NS['m']}}}si")]
-        root = ET.fromstring(z.read(target))
-    out = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.iter(f"{{{_NS['m']}}}c"):
-            m = _CELL_REF.match(c.get("r", ""))
-            idx = _column_index(m.group(1)) if m else len(cells)
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "s":
-                cells[idx] = shared[int(v.text)] if v is not None else None
-            elif kind == "inlineStr":
-                is_node = c.find("m:is", _NS)
-                cells[idx] = _text(is_node) if is_node is not None else ""
-            elif kind == "b":
-                cells[idx] = "TRUE" if v is not None and v.text == "1" else "FALSE"
-            else:
-                cells[idx] = v.text if v is not None else None
-        width = max(cells) + 1 if cells else 0
-        out.append([cells.get(i) for i in range(width)])
-    return out
-
-
-def _sheet_cells(sheet: str):
+        shared = [_text(si) for si in _part(z, "xl/sharedStrings.xml", "si")] if "xl/sharedStrings.xml" in z.namelist() else []
+        for row in _part(z, target, "row"):
+            yield _cells(row, shared)
+
+
+def _sheet_cells(sheet: str, n_rows: int | None):
     def run(batches):
         for pdf in batches:
-            rows = []
             for path, content in zip(pdf["path"], pdf["content"]):
                 name = path.rsplit("/", 1)[-1]
-                for i, cells in enumerate(sheet_rows(bytes(content), sheet)):
-                    rows.append((name, i, cells))
-            yield pd.DataFrame(rows, columns=["source", "row", "cells"])
+                rows = enumerate(itertools.islice(sheet_rows(content, sheet), n_rows))
+                while part := list(itertools.islice(rows, ROWS_AT_ONCE)):
+                    yield pd.DataFrame([(name, i, cells) for i, cells in part], columns=["source", "row", "cells"])
 
     return run
 
 
-def sheet_cells(spark: SparkSession, folder: str, sheet: str, glob: str = "*.xlsx") -> DataFrame:
-    """(source, row, cells) for one sheet of every workbook in ``folder``."""
+def sheet_cells(spark: SparkSession, folder: str, sheet: str, glob: str = "*.xlsx", n_rows: int | None = None) -> DataFrame:
+    """(source, row, cells) for one sheet of every workbook in ``folder``, or for its first ``n_rows`` rows."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
-    return files.mapInPandas(_sheet_cells(sheet), "source string, row int, cells array<string>")
+    return files.mapInPandas(_sheet_cells(sheet, n_rows), "source string, row int, cells array<string>")
 
 
-def typed_sheet(cells: DataFrame, schema: T.StructType) -> DataFrame:
-    """Data rows cast to ``schema``, columns found by header name per file."""
-    header = cells.where("row = 0").select("source", F.col("cells").alias("_header"))
+def typed_sheet(spark: SparkSession, folder: str, sheet: str, schema: T.StructType) -> DataFrame:
+    """Data rows of one sheet cast to ``schema``, columns found by header name per file."""
+    header = sheet_cells(spark, folder, sheet, n_rows=1).select("source", F.col("cells").alias("_header"))
     # One header row per file: a small, file-count-bounded broadcast.
-    data = cells.where("row > 0").join(F.broadcast(header), "source")
+    data = sheet_cells(spark, folder, sheet).where("row > 0").join(F.broadcast(header), "source")
     out = [F.col("source")]
     for f in schema.fields:
         pos = F.array_position(F.col("_header"), f.name).cast("int")
@@ -178,8 +195,8 @@ def typed_sheet(cells: DataFrame, schema: T.StructType) -> DataFrame:
 
 def scan_workbooks(spark: SparkSession, folder: str, schema: T.StructType = ECOM.schema) -> tuple[DataFrame, DataFrame]:
     """Data sheet rows (with ``source``) and the dictionary sheet of every workbook."""
-    data = typed_sheet(sheet_cells(spark, folder, DATA_SHEET), schema)
-    dictionary = typed_sheet(sheet_cells(spark, folder, DICTIONARY_SHEET), DICTIONARY_SCHEMA)
+    data = typed_sheet(spark, folder, DATA_SHEET, schema)
+    dictionary = typed_sheet(spark, folder, DICTIONARY_SHEET, DICTIONARY_SCHEMA)
     return data, dictionary
 
 
