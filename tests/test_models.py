@@ -229,3 +229,10 @@ def test_calibration_covers_the_test_rows(spark, sf001):
     rows = sorted(flows.calibration_by_decile_job(spark, sf001).collect(), key=lambda r: r["decile"])
     assert sum(r["n_rows"] for r in rows) == math.ceil(read_table(spark, sf001, ECOM.table).count() / 5)
     assert [r["mean_predicted"] for r in rows] == pytest.approx(sorted(r["mean_predicted"] for r in rows))
+
+
+def test_rows_for_fits_are_shared_by_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert models.sized(spark.range(0, 20_000 * cores, 1, 1)).rdd.getNumPartitions() == cores
+    assert models.sized(spark.range(0, 200_000 * cores, 1, 1)).rdd.getNumPartitions() == 2 * cores
+    assert models.sized(spark.range(0, 5_000, 1, 4)).rdd.getNumPartitions() == 1
