@@ -236,3 +236,9 @@ def test_rows_for_fits_are_shared_by_all_cores(spark):
     assert models.sized(spark.range(0, 20_000 * cores, 1, 1)).rdd.getNumPartitions() == cores
     assert models.sized(spark.range(0, 200_000 * cores, 1, 1)).rdd.getNumPartitions() == 2 * cores
     assert models.sized(spark.range(0, 5_000, 1, 4)).rdd.getNumPartitions() == 1
+
+
+def test_rows_for_fits_are_shared_equally(spark):
+    uneven = spark.range(0, 30_000, 1, 1).union(spark.range(0, 1_000, 1, 40))
+    sizes = [r["count"] for r in models.sized(uneven).groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 1.1 * min(sizes)
