@@ -113,3 +113,15 @@ def test_refresh_picks_up_a_new_version(spark, sf001, tmp_path):
     new_rows = {k: v for k, v in after.items() if k not in before}
     assert new_rows and all(v == top + 1 for d, v in new_rows.values() if d == 1)
     assert all(after[k][1] == v for k, v in before.items())
+
+
+def test_each_request_is_checked_once(spark, sf001, tmp_path, monkeypatch):
+    checked, problems = spark.sparkContext.accumulator(0), scoring.field_problems
+
+    @F.udf("string")
+    def noted(problem):
+        checked.add(1)
+        return problem
+
+    monkeypatch.setattr(scoring, "field_problems", lambda *args: noted(problems(*args)))
+    assert scoring.score_stream(spark, sf001, str(tmp_path)).count() == checked.value
