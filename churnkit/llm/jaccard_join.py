@@ -50,6 +50,8 @@ BAND_RATIO, SPARE = 1.6, 0.05
 SMALL_GROUP = 8
 #: Ranges whose element counts rule out most pairs before their texts are compared.
 OUTLINE = 64
+#: Signatures that a task holds before it passes them on; one text may go beyond.
+SIGNATURES_AT_ONCE = 1 << 17
 #: Sets remembered per task, so that copies do not send their signatures again.
 REMEMBERED = 1 << 18
 
@@ -144,8 +146,8 @@ def _describe(ids: str, text: str):
 def _sign(text: str, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        found, owner, held = [], [], 0
         for batch in batches:
-            found, owner = [], []
             for t in utf8(batch[text]):
                 values = shingle_set(t)
                 if len(values) and (key := set_key(values)) not in seen:
@@ -153,8 +155,12 @@ def _sign(text: str, percent: int):
                         seen.add(key)
                     found.append(signatures(values, percent))
                     owner.append(np.full(len(found[-1]), key))
-            if found:
-                yield pa.record_batch({"signature": np.concatenate(found), "member": np.concatenate(owner)})
+                    held += len(found[-1])
+                if held >= SIGNATURES_AT_ONCE:
+                    yield pa.record_batch({"signature": np.concatenate(found), "member": np.concatenate(owner)})
+                    found, owner, held = [], [], 0
+        if found:
+            yield pa.record_batch({"signature": np.concatenate(found), "member": np.concatenate(owner)})
 
     return run
 

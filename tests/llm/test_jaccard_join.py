@@ -2,8 +2,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
+from churnkit.llm import jaccard_join
 from churnkit.llm.jaccard_join import jaccard_components, signatures
+from churnkit.llm.shingles import shingle_set
 
 SCHEMA = "doc_id long, text string, n_shingles string"
 
@@ -94,3 +97,12 @@ def test_signatures_of_linked_sets_meet():
 
 def test_empty_table(spark):
     assert jaccard_components(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_signatures_leave_in_small_batches(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "SIGNATURES_AT_ONCE", 1000)
+    texts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(200)]
+    batch = pa.record_batch({"text": pa.array(texts)})
+    sizes = [b.num_rows for b in jaccard_join._sign("text", 80)(iter([batch, batch]))]
+    most = max(len(signatures(shingle_set(t), 80)) for t in jaccard_join.utf8(batch["text"]))
+    assert sum(sizes) >= 200 and max(sizes) < 1000 + most
