@@ -19,7 +19,10 @@ pairs:
    passage) gives links to its first member only.
 4. **Exact check** of each candidate pair on the real sets, then connected
    components. A large group whose members ended in one component is done.
-5. **Open groups.** Members of the other large groups are matched once more, by
+5. **Centres.** A first member is an arbitrary near copy, too far from some of the
+   others. The text that most open groups share is the one with the fewest edits of its
+   own, so members outside its component are compared with it.
+6. **Open groups.** Members of the groups still open are matched once more, by
    their rarest shingles and their sizes, and only across components. How rare the
    first common shingle is bounds the overlap, so near copies just under the threshold,
    whose own edits are rare, give hardly any pairs.
@@ -282,7 +285,11 @@ def jaccard_components(docs: DataFrame, ids: str = "doc_id", text: str = "text",
     texts = keep(packed.join(wanted, same).select(packed["member"], "text", "n", "outline"), "jaccard-texts")
     links = _linked(found, texts, percent)
     labels = connected_components(links, "a", "b")
-    unsolved = _open_groups(found, labels)
+    unsolved = _open_groups(found.where("signature is not null").select("signature", F.col("b").alias("member")), labels)
+    if not unsolved.isEmpty():
+        links = links.unionByName(_linked(_to_centres(unsolved), texts, percent))
+        labels = connected_components(links, "a", "b")
+        unsolved = _open_groups(unsolved.select("signature", "member"), labels)
     if not unsolved.isEmpty():
         members = keep(unsolved.select("member", "component").distinct().join(texts, "member"), "jaccard-open")
         links = links.unionByName(_linked(_across(members, percent), texts, percent))
@@ -313,9 +320,8 @@ def _linked(found: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return keep(compared.mapInArrow(_verify(percent), "a long, b long"), "jaccard-links")
 
 
-def _open_groups(found: DataFrame, labels: DataFrame) -> DataFrame:
-    """(signature, member, component) of large groups that span several components."""
-    members = found.where("signature is not null").select("signature", F.col("b").alias("member"))
+def _open_groups(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """(signature, member, component) of those groups of (signature, member) that span several components."""
     placed = keep(
         members.join(labels.withColumnRenamed("node", "member"), "member", "left")
         .select("signature", "member", F.coalesce("component", "member").alias("component")),
@@ -325,6 +331,17 @@ def _open_groups(found: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.join(spread, "signature").select("signature", "member", "component")
 
 
+def _to_centres(unsolved: DataFrame) -> DataFrame:
+    """(centre, member) pairs in different components: a group's centre is its member that most open groups share."""
+    shared = unsolved.groupBy("member").agg(F.count("*").alias("groups"))
+    centre = F.max(F.struct("groups", "member", "component")).alias("centre")
+    centres = unsolved.join(shared, "member").groupBy("signature").agg(centre)
+    return (
+        unsolved.join(centres, "signature").where("component != centre.component")
+        .select(F.col("centre.member").alias("a"), F.col("member").alias("b")).distinct()
+    )
+
+
 def _across(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of members in different components that may link, by their rarest common shingle.
 

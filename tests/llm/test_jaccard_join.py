@@ -106,3 +106,19 @@ def test_signatures_leave_in_small_batches(monkeypatch):
     sizes = [b.num_rows for b in jaccard_join._sign("text", 80)(iter([batch, batch]))]
     most = max(len(signatures(shingle_set(t), 80)) for t in jaccard_join.utf8(batch["text"]))
     assert sum(sizes) >= 200 and max(sizes) < 1000 + most
+
+
+def test_near_copies_meet_at_their_centre(spark, monkeypatch):
+    """Copies that link with the original only leave hardly any pairs for the last step."""
+    pairs, across = [], jaccard_join._across
+
+    def counted(members, percent):
+        found = across(members, percent)
+        pairs.append(found.distinct().count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_across", counted)
+    rng = random.Random(6)
+    base = [f"w{i}" for i in range(100)]
+    check(spark, list(enumerate([edited(rng, base, 2) for _ in range(200)] + [" ".join(base)])))
+    assert sum(pairs) < 20
