@@ -27,10 +27,10 @@ import numpy as np
 import sentencepiece
 
 SPACE = "▁"
-#: Words remembered by one worker process.
-REMEMBERED = 800_000
+#: Words after which a worker process forgets those it has not met since the last time. It holds twice as many at most.
+REMEMBERED = 150_000
 #: Pairs whose answer is remembered by one worker process.
-PAIRS_REMEMBERED = 2_000_000
+PAIRS_REMEMBERED = 250_000
 #: Appended to a model file, sets add_dummy_prefix (field 3 of the normalizer's settings, field 3) to false.
 NO_DUMMY_PREFIX = b"\x1a\x02\x18\x00"
 _NOTHING = -1  # stands before the first piece, and for characters outside the vocabulary
@@ -64,6 +64,7 @@ class PieceModel:
         # A unigram total is rounded along the whole text, so its ties depend on what came before.
         self.words_apart = not self.unigram and not any(re.search(f"[^{SPACE}]{SPACE}", self.texts[i]) for i in usable)
         self.words: dict[str, tuple[int, ...]] = {}
+        self.older_words: dict[str, tuple[int, ...]] = {}
         self.pairs: dict[int, bool] = {}
 
     def encode(self, text: str) -> list[int]:
@@ -110,8 +111,9 @@ class PieceModel:
                 yield from self._stream(word)
             else:
                 if len(words) >= REMEMBERED:
-                    words.clear()
-                words[word] = ids = self._word(word)
+                    self.older_words, self.words = words, {}
+                    words = self.words
+                words[word] = ids = self.older_words.get(word) or self._word(word)
                 yield ids
 
     def _stays(self, last: int, new: int) -> bool:

@@ -4,6 +4,7 @@ import struct
 import pytest
 import sentencepiece
 
+from churnkit.llm import pieces
 from churnkit.llm.pieces import PieceModel
 from churnkit.llm.tokens import count_tokens, decode_texts, encode_texts, read_model
 from churnkit.spec import read_table
@@ -54,3 +55,13 @@ def test_tables(spark):
     counts = sorted(map(tuple, count_tokens(docs, model).collect()))
     assert counts == sorted((r.doc_id, len(r.ids)) for r in encoded.collect())
     assert encode_texts(spark.createDataFrame([], schema), model).collect() == []
+
+
+def test_words_not_met_again_are_forgotten(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 50)
+    model = pieces.PieceModel(read_model())
+    for i in range(1000):
+        text = f"the number{i} of word{i}"
+        assert model.encode(text) == model.tokenizer.encode(text)
+        assert len(model.words) + len(model.older_words) <= 100
+    assert "▁the" in model.words | model.older_words
